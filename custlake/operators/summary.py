@@ -129,6 +129,10 @@ def preview(summary: DataFrame, n: int = 20) -> DataFrame:
                            F.col("name").asc_nulls_first()).limit(n)
 
 
+# Month used by the month-filtered summary when none is given.
+REPORT_MONTH = "202406"
+
+
 # Runners over a folder of raw extracts -------------------------------------------------
 
 
@@ -248,6 +252,6 @@ SELECT c.id AS customer_id, c.name, COUNT(o.order_id) AS order_count,
 FROM crm_customers c
 JOIN (SELECT *, {DUCKDB_PARSE_DATE.format(col='order_date')} AS d FROM shop_orders) o
   ON c.id = o.customer_id
-WHERE strftime(o.d, '%Y%m') = '{{yyyymm}}'
+WHERE strftime(o.d, '%Y%m') = '{REPORT_MONTH}'
 GROUP BY c.id, c.name
 """
