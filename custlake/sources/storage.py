@@ -65,7 +65,8 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
 def staging_path(target: str, tag: str = "staging") -> str:
     """A fresh hidden sibling of ``target``; Spark readers skip names starting with ``_``."""
     parent, _, name = target.rstrip("/").rpartition("/")
-    return f"{parent}/_{name}.{tag}-{uuid.uuid4().hex}"
+    # No "=" in the name: readers would take such a folder for a partition.
+    return f"{parent}/_{name.replace('=', '_')}.{tag}-{uuid.uuid4().hex}"
 
 
 def swap_into_place(spark: SparkSession, staged: str, target: str) -> None:
