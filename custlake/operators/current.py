@@ -168,6 +168,29 @@ def orders_current_state_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return orders_current_state(inputs.orders(spark, tables_dir))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in a fresh workspace, twice (a rerun changes nothing)."""
+    from custlake.sources.storage import new_workspace
+    from custlake.sources.tables import read_path, write_path
+
+    path = f"{new_workspace(df.sparkSession, name)}/dw/crm/{name}"
+    for _ in range(2):
+        write_path(df, path)
+    return read_path(df.sparkSession, path)
+
+
+def apply_customer_changes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    merged = apply_customer_changes(inputs.customers(spark, tables_dir),
+                                    inputs.changes(spark, tables_dir))
+    return _written(merged, "customers")
+
+
+def customer_history_scd2_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history = customer_history_scd2(inputs.customers(spark, tables_dir),
+                                    inputs.changes(spark, tables_dir))
+    return _written(history, "customer_history")
+
+
 def customer_view_changes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_view_changes(inputs.customers(spark, tables_dir),
                                  inputs.changes(spark, tables_dir),
