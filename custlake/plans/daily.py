@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from custlake.functions.dates import check_month
 from custlake.operators.profiles import (
@@ -38,8 +38,12 @@ from custlake.sources.extract import SourceSpec, extract
 from custlake.sources.storage import make_dirs, staging_path, swap_into_place
 from custlake.sources.tables import read_path, table_path, write_path
 
-REPORT_SCHEMA = StructType.fromDDL(
-    "segment string, order_count bigint, total_value decimal(28,2), yyyymm string")
+REPORT_SCHEMA = StructType([
+    StructField("segment", StringType(), True),
+    StructField("order_count", LongType(), True),
+    StructField("total_value", DecimalType(28, 2), True),
+    StructField("yyyymm", StringType(), True),
+])
 
 STAGES = ("extract", "validate", "publish_unified", "publish_report")
 

@@ -8,31 +8,48 @@ A folder holds one Parquet file (or folder) per extract, named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-CRM_CUSTOMERS_SCHEMA = StructType.fromDDL(
-    "id bigint, name string, city string, segment string, balance double, email string, "
-    "phone string, signup_date string, updated_at timestamp_ntz, notes string"
-)
-CRM_CHANGES_SCHEMA = StructType.fromDDL(
-    "change_id bigint, customer_id bigint, op string, name string, city string, "
-    "segment string, email string, balance double, changed_at timestamp_ntz, "
-    "source_system string"
-)
-SHOP_ORDERS_SCHEMA = StructType.fromDDL(
-    "order_id bigint, customer_id bigint, order_date string, amount double, status string, "
-    "channel string, coupon_code string, ship_address string, updated_at timestamp_ntz"
-)
-AD_CLICKS_SCHEMA = StructType.fromDDL(
-    "click_id bigint, customer_id bigint, campaign_id bigint, clicked_at timestamp_ntz, "
-    "ingested_at timestamp_ntz, channel string, device string, cost double, "
-    "landing_url string, user_agent string"
-)
-CAMPAIGNS_SCHEMA = StructType.fromDDL(
-    "campaign_id bigint, title string, channel string, start_date string, end_date string, "
-    "budget double, owner_team string"
+from pyspark.sql.types import (
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
 )
 
+_TYPES = {
+    "bigint": LongType(),
+    "string": StringType(),
+    "double": DoubleType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _schema(*fields: str) -> StructType:
+    """A schema from ``"name type"`` pairs, built without a running session."""
+    return StructType([StructField(f.split()[0], _TYPES[f.split()[1]], True) for f in fields])
+
+
+CRM_CUSTOMERS_SCHEMA = _schema(
+    "id bigint", "name string", "city string", "segment string", "balance double",
+    "email string", "phone string", "signup_date string", "updated_at timestamp_ntz",
+    "notes string")
+CRM_CHANGES_SCHEMA = _schema(
+    "change_id bigint", "customer_id bigint", "op string", "name string", "city string",
+    "segment string", "email string", "balance double", "changed_at timestamp_ntz",
+    "source_system string")
+SHOP_ORDERS_SCHEMA = _schema(
+    "order_id bigint", "customer_id bigint", "order_date string", "amount double",
+    "status string", "channel string", "coupon_code string", "ship_address string",
+    "updated_at timestamp_ntz")
+AD_CLICKS_SCHEMA = _schema(
+    "click_id bigint", "customer_id bigint", "campaign_id bigint", "clicked_at timestamp_ntz",
+    "ingested_at timestamp_ntz", "channel string", "device string", "cost double",
+    "landing_url string", "user_agent string")
+CAMPAIGNS_SCHEMA = _schema(
+    "campaign_id bigint", "title string", "channel string", "start_date string",
+    "end_date string", "budget double", "owner_team string")
+
 SCHEMAS = {
     "crm_customers": CRM_CUSTOMERS_SCHEMA,
     "crm_changes": CRM_CHANGES_SCHEMA,
