@@ -15,8 +15,9 @@ from custlake.operators.profiles import transform_customers, transform_orders
 from custlake.operators.quality import clean_validate
 from custlake.sources import inputs
 
-# Relative standard deviation for per-day distinct clickers (HyperLogLog++).
-CLICKERS_RSD = 0.02
+# log2 of HLL buckets for per-day distinct clickers (about 0.8 % error on large groups;
+# small groups stay in the sketch's exact list mode).
+CLICKERS_LG_K = 14
 # log2 of HLL buckets for the cross-source distinct count (about 0.4 % error).
 HLL_LG_K = 16
 # percentile_approx accuracy: rank error at most rows / accuracy.
@@ -24,12 +25,17 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_HITTERS = 20
 
 
-def approx_distinct_clickers(clicks: DataFrame, rsd: float = CLICKERS_RSD) -> DataFrame:
-    """Per (campaign, click date): exact distinct clicks, approximate distinct clickers."""
+def approx_distinct_clickers(clicks: DataFrame, lg_k: int = CLICKERS_LG_K) -> DataFrame:
+    """Per (campaign, click date): exact distinct clicks, approximate distinct clickers.
+
+    The clicker sketch grows with a group's distinct customers only up to a
+    fixed size, so the many small campaign-days cost a few bytes each.
+    """
     return clicks.where(F.col("customer_id").isNotNull()).groupBy(
         "campaign_id", F.to_date("clicked_at").alias("click_date")).agg(
         F.count_distinct("click_id").alias("clicks"),
-        F.approx_count_distinct("customer_id", rsd).alias("clickers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("bigint")
+        .alias("clickers_estimate"),
     )
 
 
