@@ -56,18 +56,25 @@ def last_touch_attribution(orders: DataFrame, clicks: DataFrame,
     runs in day chunks, so a customer with a huge share of clicks is spread
     over many tasks and no order is ever paired with more than one click.
     """
+    return _attribute(orders, clicks, window_days).drop("amount")
+
+
+def _attribute(orders: DataFrame, clicks: DataFrame,
+               window_days: int = ATTRIBUTION_DAYS) -> DataFrame:
+    """Attribution rows that also carry the order's current amount."""
     placed = attributable_orders(orders)
     click_rows = dedup_ad_clicks(clicks).where(F.col("customer_id").isNotNull())
     click_struct = "struct<clicked_at:timestamp_ntz,click_id:bigint,campaign_id:bigint>"
     order_events = placed.select(
         "customer_id", F.col("placed_at").alias("_ts"), F.lit(1).alias("_kind"),
-        "order_id", "placed_at", "status",
+        "order_id", "placed_at", "status", "amount",
         F.lit(None).cast(click_struct).alias("_click"))
     click_events = click_rows.select(
         "customer_id", F.col("clicked_at").alias("_ts"), F.lit(0).alias("_kind"),
         F.lit(None).cast("bigint").alias("order_id"),
         F.lit(None).cast("timestamp_ntz").alias("placed_at"),
         F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("double").alias("amount"),
         F.struct("clicked_at", "click_id", "campaign_id").alias("_click"))
     events = order_events.unionByName(click_events).withColumn("_day", day_number("_ts"))
     scanned = running_aggregate(events, "customer_id", ["_ts", "_kind"], "_day", "_click",
@@ -79,6 +86,7 @@ def last_touch_attribution(orders: DataFrame, clicks: DataFrame,
         F.when(ok, F.col("_latest.click_id")).alias("click_id"),
         F.when(ok, F.col("_latest.campaign_id")).alias("campaign_id"),
         F.when(ok, F.col("_latest.clicked_at")).alias("clicked_at"),
+        "amount",
     )
 
 
@@ -94,10 +102,9 @@ def campaign_performance(campaigns: DataFrame, clicks: DataFrame, orders: DataFr
         F.count_distinct("customer_id").alias("clickers"),
         F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"),
     )
-    attributed = last_touch_attribution(orders, clicks).where(
+    attributed = _attribute(orders, clicks).where(
         F.col("campaign_id").isNotNull() & ~F.col("status").isin("cancelled", "refunded"))
-    amounts = attributable_orders(orders).select("order_id", "amount")
-    revenue = attributed.join(amounts, "order_id").groupBy("campaign_id").agg(
+    revenue = attributed.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("attributed_orders"),
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("attributed_revenue"),
     )

@@ -130,7 +130,7 @@ def preview(summary: DataFrame, n: int = 20) -> DataFrame:
 
 
 # Month used by the month-filtered summary when none is given.
-REPORT_MONTH = "202406"
+REPORT_MONTH = "202506"
 
 
 # Runners over a folder of raw extracts -------------------------------------------------
