@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlake.functions.dates import month_key, parse_date_text
+from custlake.functions.text import normalise_status
 from custlake.functions.times import MICROS_PER_MINUTE, day_number, micros_between
 from custlake.operators.current import dedup_ad_clicks, orders_current_state
 from custlake.operators.ordered import previous_row, running_aggregate
@@ -151,6 +153,31 @@ def click_sessions(clicks: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     ).drop("_session")
 
 
+FUNNEL_STATUSES = ("placed", "paid", "shipped", "cancelled", "refunded")
+
+
+def order_status_funnel(orders: DataFrame) -> DataFrame:
+    """Per order month: orders that ever reached each status, and step-to-step shares.
+
+    Every version of an order counts towards the statuses it reached; the
+    month is that of the current version's parsed order date. Orders are
+    first reduced to one row of status flags each, then counted per month.
+    """
+    status = normalise_status("status")
+    per_order = orders.groupBy("order_id").agg(
+        F.max(F.struct("updated_at", "order_date")).alias("_cur"),
+        *[F.max((status == s).cast("int")).alias(s) for s in FUNNEL_STATUSES],
+    )
+    month = month_key(parse_date_text("_cur.order_date"))
+    per_month = per_order.where(month.isNotNull()).groupBy(month.alias("yyyymm")).agg(
+        F.count(F.lit(1)).alias("orders"), *[F.sum(s).alias(s) for s in FUNNEL_STATUSES])
+    return per_month.select(
+        "yyyymm", "orders", *FUNNEL_STATUSES,
+        F.when(F.col("placed") > 0, F.col("paid") / F.col("placed")).alias("paid_share"),
+        F.when(F.col("paid") > 0, F.col("shipped") / F.col("paid")).alias("shipped_share"),
+    )
+
+
 # Runners over a folder of raw extracts -------------------------------------------------
 
 
@@ -192,6 +219,10 @@ def running_customer_spend_from_tables(spark: SparkSession, tables_dir: str) ->
     return running_customer_spend(_current_orders(spark, tables_dir))
 
 
+def order_status_funnel_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_status_funnel(inputs.orders(spark, tables_dir))
+
+
 def click_sessions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return click_sessions(inputs.clicks(spark, tables_dir))
 
@@ -304,3 +335,25 @@ SELECT city, customer_id, total_value, rank FROM (
   FROM ({TRANSFORM_CUSTOMERS_SQL}) t JOIN ({CUSTOMER_VALUE_SQL}) v USING (customer_id))
 WHERE rank <= 3
 """
+
+ORDER_STATUS_FUNNEL_SQL = f"""
+WITH cur AS (
+  SELECT order_id, strftime(d, '%Y%m') AS yyyymm FROM (
+    SELECT order_id, {_DUCK_DATE.format(c='order_date')} AS d,
+           row_number() OVER (PARTITION BY order_id
+                              ORDER BY updated_at DESC, order_date DESC NULLS LAST) AS rn
+    FROM shop_orders) WHERE rn = 1),
+o AS (
+  SELECT order_id,
+         max(CASE WHEN lower(trim(status)) = 'placed' THEN 1 ELSE 0 END) AS placed,
+         max(CASE WHEN lower(trim(status)) = 'paid' THEN 1 ELSE 0 END) AS paid,
+         max(CASE WHEN lower(trim(status)) = 'shipped' THEN 1 ELSE 0 END) AS shipped,
+         max(CASE WHEN lower(trim(status)) = 'cancelled' THEN 1 ELSE 0 END) AS cancelled,
+         max(CASE WHEN lower(trim(status)) = 'refunded' THEN 1 ELSE 0 END) AS refunded
+  FROM shop_orders GROUP BY order_id)
+SELECT yyyymm, COUNT(*) AS orders, sum(placed) AS placed, sum(paid) AS paid,
+       sum(shipped) AS shipped, sum(cancelled) AS cancelled, sum(refunded) AS refunded,
+       CASE WHEN sum(placed) > 0 THEN sum(paid) / sum(placed) END AS paid_share,
+       CASE WHEN sum(paid) > 0 THEN sum(shipped) / sum(paid) END AS shipped_share
+FROM o JOIN cur USING (order_id) WHERE yyyymm IS NOT NULL GROUP BY yyyymm
+"""

@@ -24,7 +24,7 @@ CASES = [
     (analytics, "monthly_active_customers"), (analytics, "cohort_retention"),
     (analytics, "rfm_scores"), (analytics, "top_customers_by_city"),
     (analytics, "order_intervals"), (analytics, "running_customer_spend"),
-    (analytics, "click_sessions"),
+    (analytics, "click_sessions"), (analytics, "order_status_funnel"),
     (marketing, "last_touch_attribution"), (marketing, "campaign_performance"),
     (marketing, "campaign_active_clicks"), (marketing, "campaign_budget_pacing"),
     (marketing, "channel_rollup"), (marketing, "click_bursts"),
