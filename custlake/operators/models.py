@@ -62,7 +62,8 @@ def history_features(current_orders: DataFrame, clicks: DataFrame, cutoff: date)
         .alias("spend_90d"),
     )
     click_day = F.to_date("clicked_at")
-    per_click = clicks.where(F.col("customer_id").isNotNull() & (click_day < cut)) \
+    before_cut = F.col("clicked_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    per_click = clicks.where(F.col("customer_id").isNotNull() & before_cut) \
         .groupBy("customer_id").agg(
             F.count_if(click_day >= F.date_sub(cut, 30)).alias("clicks_30d"),
             F.count_if(click_day >= F.date_sub(cut, HORIZON_DAYS)).alias("clicks_90d"),
@@ -236,7 +237,9 @@ def purchase_propensity(clicks: DataFrame, orders: DataFrame,
         "_weekday": F.dayofweek("session_start").cast("double"),
     })
     last = feats.agg(F.max("session_end")).first()[0]
-    split = F.lit(last).cast("timestamp_ntz") - F.expr(f"INTERVAL {holdout_days} DAYS")
+    # The latest session end goes back as text so no time zone shifts it.
+    split = F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz") \
+        - F.expr(f"INTERVAL {holdout_days} DAYS")
     train = feats.where(F.col("session_end") < split - F.expr(f"INTERVAL {PROPENSITY_DAYS} DAYS"))
     pipeline = Pipeline(stages=[
         *_scaled_vector(["_clicks", "_campaigns", "_minutes", "_hour", "_weekday",

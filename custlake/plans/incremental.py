@@ -66,9 +66,15 @@ def read_merged(spark: SparkSession, table: str) -> DataFrame:
 
 def load_order_days(orders: DataFrame, table: str, first_day: date, last_day: date,
                     buckets: int = DEFAULT_BUCKETS) -> int:
-    """Merge order versions whose ``updated_at`` falls on ``first_day`` .. ``last_day``."""
-    day = F.to_date("updated_at")
-    rows = orders.where((day >= F.lit(first_day)) & (day <= F.lit(last_day)))
+    """Merge order versions whose ``updated_at`` falls on ``first_day`` .. ``last_day``.
+
+    The days become a half-open range on the raw timestamp, which Parquet
+    uses to skip row groups.
+    """
+    # Text literals cast to timestamp_ntz keep the bounds free of any time zone.
+    start = F.lit(first_day.isoformat()).cast("timestamp_ntz")
+    end = F.lit((last_day + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+    rows = orders.where((F.col("updated_at") >= start) & (F.col("updated_at") < end))
     return merge_latest(rows, table, "order_id", ["updated_at"], buckets)
 
 
