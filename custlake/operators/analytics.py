@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from custlake.functions.dates import month_key, parse_date_text
 from custlake.functions.text import normalise_status
-from custlake.functions.times import MICROS_PER_MINUTE, day_number, micros_between
-from custlake.operators.current import dedup_ad_clicks, orders_current_state
-from custlake.operators.ordered import previous_row, running_aggregate
+from custlake.functions.times import MICROS_PER_MINUTE, day_number, epoch_micros
+from custlake.operators.current import first_deliveries, orders_current_state
+from custlake.operators.ordered import gap_sessions, previous_row, running_aggregate
 from custlake.operators.profiles import (
     CUSTOMER_VALUE_SQL,
     TOTAL_TYPE,
@@ -20,7 +20,8 @@ from custlake.operators.profiles import (
     transform_orders,
 )
 from custlake.operators.quality import clean_validate
-from custlake.operators.ranking import count_beyond, range_bounds, top_k_with_ties
+from custlake.operators.ranking import beyond_table, range_bounds, top_k_with_ties
+from custlake.sources.storage import checkpoint_root
 from custlake.sources import inputs
 
 RFM_REFERENCE_DATE = "2025-06-30"
@@ -82,12 +83,19 @@ def rfm_scores(current_orders: DataFrame, reference_date: str = RFM_REFERENCE_DA
         F.count(F.lit(1)).alias("frequency"),
         exact_total(F.col("amount")).alias("monetary"),
     )
+    # Written once to the checkpoint folder: the quantile pass and the three
+    # rank tables all read it instead of recomputing it from the orders.
+    checkpoint_root(per_customer.sparkSession)
+    per_customer = per_customer.checkpoint()
     columns = ["recency_days", "frequency", "monetary"]
     bounds = range_bounds(per_customer, columns, negate=[True, False, False])
-    ranked = count_beyond(per_customer, "recency_days", "_r_beyond", larger=True,
-                          bounds=bounds[0], total_col="_n")
-    ranked = count_beyond(ranked, "frequency", "_f_beyond", bounds=bounds[1])
-    ranked = count_beyond(ranked, "monetary", "_m_beyond", bounds=bounds[2])
+    ranked = per_customer \
+        .join(beyond_table(per_customer, "recency_days", "_r_beyond", larger=True,
+                           bounds=bounds[0], total_col="_n"), "recency_days") \
+        .join(beyond_table(per_customer, "frequency", "_f_beyond", bounds=bounds[1]),
+              "frequency") \
+        .join(beyond_table(per_customer, "monetary", "_m_beyond", bounds=bounds[2]),
+              "monetary")
 
     def score(col: str):
         return (F.lit(1) + F.floor(F.lit(5) * F.col(col) / F.col("_n"))).cast("int")
@@ -134,17 +142,12 @@ def running_customer_spend(current_orders: DataFrame) -> DataFrame:
 
 def click_sessions(clicks: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions of each customer's first-delivery clicks split by gaps over ``gap_minutes``."""
-    rows = dedup_ad_clicks(clicks).where(F.col("customer_id").isNotNull()).select(
+    rows = first_deliveries(clicks, "customer_id", "campaign_id", "clicked_at") \
+        .where(F.col("customer_id").isNotNull()).select(
         "customer_id", "click_id", "campaign_id", "clicked_at",
-        day_number("clicked_at").alias("_day"))
-    prev = previous_row(rows, "customer_id", ["clicked_at", "click_id"], "_day", ["clicked_at"])
-    starts = prev.withColumn(
-        "_starts",
-        (F.col("prev_clicked_at").isNull()
-         | (micros_between("prev_clicked_at", "clicked_at") > gap_minutes * MICROS_PER_MINUTE))
-        .cast("int"))
-    numbered = running_aggregate(starts, "customer_id", ["clicked_at", "click_id"], "_day",
-                                 "_starts", "_session", how="sum")
+        epoch_micros("clicked_at").alias("_t"), day_number("clicked_at").alias("_day"))
+    numbered = gap_sessions(rows, "customer_id", "_t", ["_t", "click_id"], "_day",
+                            gap_minutes * MICROS_PER_MINUTE, out="_session")
     return numbered.groupBy("customer_id", "_session").agg(
         F.min("clicked_at").alias("session_start"),
         F.max("clicked_at").alias("session_end"),

@@ -41,6 +41,18 @@ def dedup_ad_clicks(clicks: DataFrame) -> DataFrame:
     return pick_per_key(clicks, "click_id", ["ingested_at"], latest=False)
 
 
+def first_deliveries(clicks: DataFrame, *columns: str) -> DataFrame:
+    """First delivery per click id, carrying only ``columns``.
+
+    Deliveries tied on ``(click_id, ingested_at)`` are identical copies, so
+    narrowing the columns before picking never changes the values kept, and
+    long texts that a job does not use never enter the shuffle.
+    """
+    wanted = ["click_id", "ingested_at", *[c for c in columns
+                                            if c not in ("click_id", "ingested_at")]]
+    return dedup_ad_clicks(clicks.select(*wanted))
+
+
 def orders_current_state(orders: DataFrame) -> DataFrame:
     """One row per order id: the version with the latest ``updated_at``, as stored."""
     return pick_per_key(orders, "order_id", ["updated_at"], latest=True)

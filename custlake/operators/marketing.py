@@ -16,7 +16,7 @@ from custlake.functions.times import (
     epoch_micros,
     micros_between,
 )
-from custlake.operators.current import dedup_ad_clicks
+from custlake.operators.current import dedup_ad_clicks, first_deliveries
 from custlake.operators.ordered import running_aggregate
 from custlake.operators.profiles import transform_customers, transform_orders
 from custlake.operators.quality import clean_validate
@@ -63,7 +63,8 @@ def _attribute(orders: DataFrame, clicks: DataFrame,
                window_days: int = ATTRIBUTION_DAYS) -> DataFrame:
     """Attribution rows that also carry the order's current amount."""
     placed = attributable_orders(orders)
-    click_rows = dedup_ad_clicks(clicks).where(F.col("customer_id").isNotNull())
+    click_rows = first_deliveries(clicks, "customer_id", "campaign_id", "clicked_at") \
+        .where(F.col("customer_id").isNotNull())
     click_struct = "struct<clicked_at:timestamp_ntz,click_id:bigint,campaign_id:bigint>"
     order_events = placed.select(
         "customer_id", F.col("placed_at").alias("_ts"), F.lit(1).alias("_kind"),
@@ -96,7 +97,7 @@ def campaign_performance(campaigns: DataFrame, clicks: DataFrame, orders: DataFr
     Clicks and attributed orders are reduced to one row per campaign before
     they meet the campaign list.
     """
-    first = dedup_ad_clicks(clicks)
+    first = first_deliveries(clicks, "campaign_id", "customer_id", "cost")
     click_stats = first.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count_distinct("customer_id").alias("clickers"),
@@ -124,7 +125,8 @@ def campaign_performance(campaigns: DataFrame, clicks: DataFrame, orders: DataFr
 
 
 def _daily_campaign_clicks(clicks: DataFrame) -> DataFrame:
-    return dedup_ad_clicks(clicks).where(F.col("campaign_id").isNotNull()).groupBy(
+    return first_deliveries(clicks, "campaign_id", "clicked_at", "cost") \
+        .where(F.col("campaign_id").isNotNull()).groupBy(
         "campaign_id", F.to_date("clicked_at").alias("click_date")).agg(
         F.count(F.lit(1)).alias("_clicks"), F.sum("cost").alias("_cost"))
 
@@ -165,7 +167,7 @@ def campaign_budget_pacing(campaigns: DataFrame, clicks: DataFrame) -> DataFrame
 
 def channel_rollup(clicks: DataFrame) -> DataFrame:
     """Clicks and cost per (channel, device), per channel and in total, in one pass."""
-    rolled = dedup_ad_clicks(clicks).rollup("channel", "device").agg(
+    rolled = first_deliveries(clicks, "channel", "device", "cost").rollup("channel", "device").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"),
         F.grouping_id().alias("_gid"),
@@ -186,7 +188,8 @@ def click_bursts(clicks: DataFrame, seconds: int = BURST_SECONDS,
     clicks are spread over as many tasks as it has busy minutes.
     """
     span = seconds * MICROS_PER_SECOND
-    rows = dedup_ad_clicks(clicks).where(F.col("customer_id").isNotNull()).select(
+    rows = first_deliveries(clicks, "customer_id", "clicked_at") \
+        .where(F.col("customer_id").isNotNull()).select(
         "customer_id", "clicked_at", epoch_micros("clicked_at").alias("_t"))
     rows = rows.withColumn("_bucket", F.floor(F.col("_t") / F.lit(span)).cast("bigint"))
     own = rows.withColumn("_own", F.lit(True))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from custlake.functions.times import MICROS_PER_DAY, day_number, epoch_micros
 from custlake.operators.analytics import RFM_REFERENCE_DATE, click_sessions
-from custlake.operators.current import dedup_ad_clicks
+from custlake.operators.current import first_deliveries
 from custlake.operators.marketing import attributable_orders
 from custlake.operators.ordered import running_aggregate
 from custlake.operators.profiles import transform_orders
@@ -144,7 +144,7 @@ def churn_prediction(current_orders: DataFrame, clicks: DataFrame,
     scores the features as of ``cutoff``.
     """
     train_cut = cutoff - timedelta(days=HORIZON_DAYS)
-    first_clicks = dedup_ad_clicks(clicks)
+    first_clicks = first_deliveries(clicks, "customer_id", "clicked_at")
     train = history_features(current_orders, first_clicks, train_cut).join(
         churn_labels(current_orders, train_cut), "customer_id")
     pipeline = Pipeline(stages=[
@@ -272,7 +272,7 @@ def customer_spend_forecast(current_orders: DataFrame, clicks: DataFrame,
     ``cutoff``; forecasts are never negative.
     """
     train_cut = cutoff - timedelta(days=HORIZON_DAYS)
-    first_clicks = dedup_ad_clicks(clicks)
+    first_clicks = first_deliveries(clicks, "customer_id", "clicked_at")
     train = history_features(current_orders, first_clicks, train_cut).join(
         spend_labels(current_orders, train_cut), "customer_id")
     model = fit_persisted(Pipeline(stages=[

@@ -36,19 +36,20 @@ def range_bounds(df: DataFrame, columns: Sequence[str], ranges: int = 64,
     return [sorted(set(b)) for b in found]
 
 
-def count_beyond(df: DataFrame, value: str, out: str, larger: bool = False,
+def beyond_table(df: DataFrame, value: str, out: str, larger: bool = False,
                  bounds: Sequence[float] | None = None, total_col: str | None = None,
                  ranges: int = 64) -> DataFrame:
-    """Add ``out``: the number of rows whose ``value`` is strictly smaller (or larger).
+    """``(value, out)`` per distinct value: rows with a strictly smaller (or larger) value.
 
     ``value`` must be numeric and never NULL. ``bounds`` (from
     :func:`range_bounds`) split the values into ranges; ``total_col``, when
-    given, also adds the total row count.
+    given, also carries the total row count.
     """
     if bounds is None:
         bounds = range_bounds(df, [value], ranges, [larger])[0]
-    keyed = df.withColumn("_v", -F.col(value) if larger else F.col(value))
-    counts = keyed.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
+    signed = -F.col(value) if larger else F.col(value)
+    counts = df.groupBy(F.col(value)).agg(F.count(F.lit(1)).alias("_c")) \
+        .withColumn("_v", signed)
     bound_array = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else \
         F.array().cast("array<double>")
     vd = F.col("_v").cast("double")
@@ -67,9 +68,16 @@ def count_beyond(df: DataFrame, value: str, out: str, larger: bool = False,
             Window.partitionBy("_r").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)))
     extra = [F.col("_all").cast("bigint").alias(total_col)] if total_col else []
-    ranked = within.join(F.broadcast(offsets), "_r").select(
-        "_v", (F.col("_offset") + F.col("_inside")).cast("bigint").alias(out), *extra)
-    return keyed.join(ranked, "_v", "inner").drop("_v")
+    return within.join(F.broadcast(offsets), "_r").select(
+        value, (F.col("_offset") + F.col("_inside")).cast("bigint").alias(out), *extra)
+
+
+def count_beyond(df: DataFrame, value: str, out: str, larger: bool = False,
+                 bounds: Sequence[float] | None = None, total_col: str | None = None,
+                 ranges: int = 64) -> DataFrame:
+    """Add ``out`` to every row: the rows whose ``value`` is strictly smaller (or larger)."""
+    table = beyond_table(df, value, out, larger, bounds, total_col, ranges)
+    return df.join(table, value, "inner")
 
 
 def top_k_with_ties(df: DataFrame, group: Sequence[str], value: str, k: int,

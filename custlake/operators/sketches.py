@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custlake.operators.current import dedup_ad_clicks
+from custlake.operators.current import first_deliveries
 from custlake.operators.profiles import transform_customers, transform_orders
 from custlake.operators.quality import clean_validate
 from custlake.sources import inputs
@@ -82,7 +82,7 @@ def click_heavy_hitters(clicks: DataFrame, k: int = HEAVY_HITTERS) -> DataFrame:
     task, and the top ``k`` is taken per task before the final merge; no
     step holds more than one counter per customer per task or ``k`` rows.
     """
-    counts = dedup_ad_clicks(clicks).where(F.col("customer_id").isNotNull()) \
+    counts = first_deliveries(clicks, "customer_id").where(F.col("customer_id").isNotNull()) \
         .groupBy("customer_id").agg(F.count(F.lit(1)).alias("clicks_estimate"))
     top = counts.orderBy(F.col("clicks_estimate").desc(), F.col("customer_id").asc()).limit(k)
     # At most k rows remain, so one ranking window over them is cheap.

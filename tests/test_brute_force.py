@@ -141,3 +141,23 @@ def test_top_k_with_ties_and_global_rank_counts(spark):
     values = [r[2] for r in rows]
     for customer, value in ((r[1], r[2]) for r in rows[::37]):
         assert beyond[customer] == sum(1 for v in values if v < value)
+
+
+def test_gap_sessions_cross_chunk_boundaries(spark):
+    # Made-up times in minutes; chunks are hours, so sessions span chunk borders.
+    minutes = {"a": [0, 10, 55, 70, 130, 161, 161, 300], "b": [5], "c": [59, 61, 90, 121]}
+    rows = [(k, m * 60_000_000, m // 60, i) for k, ms in minutes.items()
+            for i, m in enumerate(ms)]
+    df = spark.createDataFrame(rows, "key string, t long, chunk long, i int")
+    got = {(r.key, r.i): r.s for r in
+           ordered.gap_sessions(df, "key", "t", ["t", "i"], "chunk", 30 * 60_000_000, "s")
+           .collect()}
+    want = {}
+    for key, ms in minutes.items():
+        session, prev = 0, None
+        for i, m in enumerate(ms):
+            if prev is None or m - prev > 30:
+                session += 1
+            want[(key, i)] = session
+            prev = m
+    assert got == want
