@@ -230,7 +230,7 @@ def click_sessions_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     return click_sessions(inputs.clicks(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# The same results stated in DuckDB SQL, for the tests ---------------------------------
 
 _DUCK_DATE = (
     "CASE WHEN regexp_full_match(trim({c}), "

@@ -209,7 +209,7 @@ def customer_view_changes_from_tables(spark: SparkSession, tables_dir: str) -> D
                                  VIEW_CHANGES_T1, VIEW_CHANGES_T2)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# The same results stated in DuckDB SQL, for the tests ---------------------------------
 
 DEDUP_AD_CLICKS_SQL = """
 SELECT * EXCLUDE (rn) FROM (

@@ -302,7 +302,7 @@ def campaign_click_sample_from_tables(spark: SparkSession, tables_dir: str) -> D
     return campaign_click_sample(inputs.clicks(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# The same results stated in DuckDB SQL, for the tests ---------------------------------
 
 # First delivery of every click.
 _FIRST_CLICKS = """

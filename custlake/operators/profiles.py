@@ -172,7 +172,7 @@ def unified_customer_view_from_tables(spark: SparkSession, tables_dir: str) -> D
                                 inputs.clicks(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# The same results stated in DuckDB SQL, for the tests ---------------------------------
 
 _DUCK_DATE = (
     "CASE WHEN regexp_full_match(trim({c}), "

@@ -151,7 +151,7 @@ def duplicate_customer_report_from_tables(spark: SparkSession, tables_dir: str)
     return duplicate_customer_report(inputs.customers(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# The same results stated in DuckDB SQL, for the tests ---------------------------------
 
 # Date text rule in DuckDB (the same rule as the Spark column expression).
 _DUCK_DATE = (

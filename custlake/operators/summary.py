@@ -181,7 +181,7 @@ def preview_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview(customer_summary_from_tables(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) stating what the queries above return ----------------------------
+# The same results stated in DuckDB SQL, for the tests ---------------------------------stating what the queries above return ----------------------------
 
 # Date text rule in DuckDB: trimmed year-month-day, optional time, real date.
 DUCKDB_PARSE_DATE = (

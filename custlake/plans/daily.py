@@ -195,7 +195,7 @@ def publish_report_from_tables(spark: SparkSession, tables_dir: str,
                           transform_orders(orders), current_customers, root, run_month)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# The same results stated in DuckDB SQL, for the tests ---------------------------------
 
 EXTRACT_SOURCES_SQL = """
 SELECT 'customers' AS source, COUNT(*) AS row_count, 10 AS column_count FROM crm_customers

@@ -141,7 +141,7 @@ def archive_clicks_by_day_from_tables(spark: SparkSession, tables_dir: str) -> D
     return read_archive(spark, path)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# The same results stated in DuckDB SQL, for the tests ---------------------------------
 
 INCREMENTAL_ORDER_LOAD_SQL = """
 SELECT * EXCLUDE (rn) FROM (

@@ -56,7 +56,7 @@ def read_customer_table(spark: SparkSession, table: str) -> DataFrame:
     return read_merged(spark, table).where(F.col("op") != "D").select(*CUSTOMER_COLUMNS)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# The same results stated in DuckDB SQL, for the tests ---------------------------------
 
 STREAM_CUSTOMER_CHANGES_UPSERT_SQL = """
 SELECT customer_id, name, city, segment, balance, email, changed_at, change_id FROM (

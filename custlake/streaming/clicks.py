@@ -106,7 +106,7 @@ def read_hourly_campaign_clicks(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).select(*HOURLY_COLUMNS)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# The same results stated in DuckDB SQL, for the tests ---------------------------------
 
 STREAM_CLICK_INGEST_SQL = """
 SELECT * EXCLUDE (rn) FROM (

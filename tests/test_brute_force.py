@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions on small rows."""
+"""Queries without a DuckDB statement, checked against plain-Python versions on small rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL agrees with DuckDB on sf0.01 and on the odd tables."""
+"""Every query with a DuckDB statement of its result agrees with it on sf0.01 and the odd tables."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ EXTRA = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_query_matches_reference_sql(spark, folder, module, name):
+def test_query_matches_duckdb_statement(spark, folder, module, name):
     import os
 
     from conftest import data_root
@@ -59,7 +59,7 @@ def test_query_matches_reference_sql(spark, folder, module, name):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql", EXTRA, ids=[e[0] for e in EXTRA])
-def test_job_matches_reference_sql(spark, folder, name, fn, sql):
+def test_job_matches_duckdb_statement(spark, folder, name, fn, sql):
     import os
 
     from conftest import data_root
