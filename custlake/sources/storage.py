@@ -94,6 +94,25 @@ def swap_into_place(spark: SparkSession, staged: str, target: str) -> None:
         delete_own_folder(spark, replaced)
 
 
+def restore_interrupted_swap(spark: SparkSession, target: str) -> bool:
+    """Put back a table that a stopped swap left moved aside; True when restored.
+
+    Only writers call this (one writer per table): if ``target`` is missing
+    and exactly one moved-aside copy of it exists, that copy returns.
+    """
+    if path_exists(spark, target):
+        return False
+    parent, _, name = target.rstrip("/").rpartition("/")
+    if not path_exists(spark, parent):
+        return False
+    prefix = f"_{name.replace('=', '_')}.replaced-"
+    copies = [n for n, is_dir in list_children(spark, parent) if is_dir and n.startswith(prefix)]
+    if len(copies) != 1:
+        return False
+    rename(spark, f"{parent}/{copies[0]}", target)
+    return True
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -20,6 +20,7 @@ from custlake.sources.storage import (
     make_dirs,
     path_exists,
     qualify,
+    restore_interrupted_swap,
     staging_path,
     swap_into_place,
 )
@@ -84,6 +85,7 @@ def write_path(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT,
     the previous contents in place. The schema is replaced, never merged.
     """
     spark = df.sparkSession
+    restore_interrupted_swap(spark, path)
     staged = staging_path(path)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:

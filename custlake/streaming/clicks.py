@@ -7,6 +7,7 @@ stopped and every micro-batch is applied exactly once in effect.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +16,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 from custlake.functions.times import as_instant, as_local
 from custlake.operators.current import pick_per_key
 from custlake.sources import inputs
-from custlake.sources.storage import path_exists
+from custlake.sources.storage import list_children, path_exists
 
 CLICK_DATE = "click_date"
 LATENESS_HOURS = 2
+WRITERS_PER_DATE = 2
 HOURLY_COLUMNS = ("campaign_id", "window_start", "window_end", "clicks", "cost")
 
 
@@ -39,13 +41,29 @@ def read_clicks_table(spark: SparkSession, table: str) -> DataFrame:
 
 def _append_new_clicks(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         first = pick_per_key(batch, "click_id", ["ingested_at"], latest=False) \
-            .withColumn(CLICK_DATE, F.to_date("clicked_at"))
-        stored = read_clicks_table(batch.sparkSession, table).select(CLICK_DATE, "click_id")
-        # Joining on the partition column lets Spark prune the stored table to
-        # the dates present in this batch.
-        fresh = first.join(stored, [CLICK_DATE, "click_id"], "left_anti")
-        fresh.write.mode("append").partitionBy(CLICK_DATE).parquet(table)
+            .withColumn(CLICK_DATE, F.to_date("clicked_at")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Only the stored dates this batch touches are read (a micro-batch
+            # spans a few days of click time), never a listing of the whole table.
+            dates = [r[0] for r in first.select(CLICK_DATE).distinct().collect()]
+            present = {name for name, is_dir in list_children(spark, table) if is_dir}
+            stored = [f"{table}/{CLICK_DATE}={d.isoformat()}" for d in dates
+                      if d is not None and f"{CLICK_DATE}={d.isoformat()}" in present]
+            fresh = first
+            if stored:
+                seen = spark.read.schema(_clicks_table_schema()).option("basePath", table) \
+                    .parquet(*stored).select(CLICK_DATE, "click_id")
+                fresh = first.join(seen, [CLICK_DATE, "click_id"], "left_anti")
+            # A few writers per date: one file set per date instead of one per task,
+            # and the busiest date of a batch is still split.
+            spread = F.pmod(F.xxhash64("click_id"), F.lit(WRITERS_PER_DATE))
+            fresh.repartition(CLICK_DATE, spread).write.mode("append") \
+                .partitionBy(CLICK_DATE).parquet(table)
+        finally:
+            first.unpersist()
     return write
 
 

@@ -98,3 +98,18 @@ def test_extract_checks_declared_schema(spark, sf001):
     renamed = SourceSpec("campaigns", input_path(sf001, "campaigns"),
                          StructType.fromDDL("id bigint"), mapping={"id": "campaign_id"})
     assert extract(spark, [renamed])["campaigns"].columns == ["id"]
+
+
+def test_a_swap_stopped_between_renames_is_restored_by_the_next_write(spark, scratch):
+    from custlake.sources.storage import rename, staging_path
+
+    path = tables.table_path(scratch, "a", "b", "t")
+    spark.range(4).write.parquet(path)
+    # The state a writer leaves when it stops after moving the old table aside.
+    rename(spark, path, staging_path(path, "replaced"))
+    current = tables.read_path(spark, path) if os.path.exists(path) else None
+    assert current is None
+    tables.write_path(spark.range(2), path)
+    assert tables.read_path(spark, path).count() == 2
+    leftovers = [n for n in os.listdir(os.path.dirname(path)) if ".replaced-" in n]
+    assert leftovers == []
