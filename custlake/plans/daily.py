@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
@@ -102,6 +103,22 @@ def replace_partition(rows: DataFrame, table: str, column: str, value: str) -> N
     swap_into_place(rows.sparkSession, staged, target)
 
 
+def write_checked(checked: DataFrame, clean_table: str, quarantine_table: str) -> None:
+    """Write rows passing every rule to ``clean_table`` and the rest, with rule names,
+    to ``quarantine_table``.
+
+    The checked rows are kept (memory, then disk) for the two writes, so the
+    checks and their de-duplication run once; lost blocks are recomputed.
+    """
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, rejected = split_valid(checked)
+        write_path(valid, clean_table)
+        write_path(rejected, quarantine_table)
+    finally:
+        checked.unpersist()
+
+
 def read_report(spark: SparkSession, table: str) -> DataFrame:
     return read_path(spark, table, schema=REPORT_SCHEMA).select(
         "yyyymm", "segment", "order_count", "total_value")
@@ -138,29 +155,30 @@ def run_daily_job(spark: SparkSession, specs: Sequence[SourceSpec], root: str, r
     if stop_after == "extract":
         return read_path(spark, paths["unified_customers"])
 
-    customers_checked = clean_validate(frames["customers"])
-    valid_customers, rejected_customers = split_valid(customers_checked)
-    write_path(valid_customers, paths["clean_customers"])
-    write_path(rejected_customers, paths["quarantine_customers"])
-    orders_checked = validate_orders(frames["orders"], frames["customers"])
-    valid_orders, rejected_orders = split_valid(orders_checked)
-    write_path(valid_orders, paths["clean_orders"])
-    write_path(rejected_orders, paths["quarantine_orders"])
+    write_checked(clean_validate(frames["customers"]),
+                  paths["clean_customers"], paths["quarantine_customers"])
+    write_checked(validate_orders(frames["orders"], frames["customers"]),
+                  paths["clean_orders"], paths["quarantine_orders"])
     if stop_after == "validate":
         return read_path(spark, paths["unified_customers"])
 
     clean = read_path(spark, paths["clean_customers"]).withColumn(
         "failed_rules", F.array().cast("array<string>"))
     current_customers = transform_customers(clean)
-    current_orders = transform_orders(frames["orders"])
-    unified = unified_customer_view(current_customers, customer_value(current_orders),
-                                    transform_ad_clicks(frames["ad_clicks"]))
-    write_path(unified, paths["unified_customers"])
-    if stop_after == "publish_unified":
-        return read_path(spark, paths["unified_customers"])
-
-    report = monthly_segment_report(current_orders, current_customers, run_month)
-    replace_partition(report, paths["monthly_report"], "yyyymm", run_month)
+    # Current orders feed both the unified table and the report; they are kept
+    # (memory, then disk) between the two writes instead of being derived twice.
+    current_orders = transform_orders(frames["orders"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        unified = unified_customer_view(current_customers, customer_value(current_orders),
+                                        transform_ad_clicks(frames["ad_clicks"]))
+        write_path(unified, paths["unified_customers"])
+        if stop_after == "publish_unified":
+            return read_path(spark, paths["unified_customers"])
+
+        report = monthly_segment_report(current_orders, current_customers, run_month)
+        replace_partition(report, paths["monthly_report"], "yyyymm", run_month)
+    finally:
+        current_orders.unpersist()
     return read_path(spark, paths["unified_customers"])
 
 
