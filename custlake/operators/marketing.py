@@ -10,7 +10,6 @@ from custlake.functions.text import normalise_status
 from custlake.functions.times import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
-    MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
     day_number,
     epoch_micros,

@@ -7,7 +7,6 @@ import os
 import re
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from conftest import data_root
 from custlake.operators import current, identity, ordered

@@ -113,3 +113,44 @@ def test_preview_order_puts_null_names_first(spark):
                                  "first_order date")
     got = [tuple(r)[:2] for r in summary.preview(rows, 2).collect()]
     assert got == [(1, None), (1, "b")]
+
+
+def _python_rule(text):
+    """Plain-Python statement of the date rule, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
+                     r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?)?", t)
+    if not m:
+        return None
+    try:
+        return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+    except ValueError:
+        return None
+
+
+def test_date_rule_matches_a_plain_python_rule_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    parts = st.tuples(st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32),
+                      st.sampled_from(["", " 10:11:12", "T10:11", "T1:02:03.5", " x"]),
+                      st.sampled_from(["", " ", "  "]), st.booleans())
+
+    def render(p):
+        year, month, day, tail, pad, short = p
+        body = (f"{year:04d}-{month}-{day}" if short
+                else f"{year:04d}-{month:02d}-{day:02d}") + tail
+        return pad + body + pad
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(parts.map(render) | st.text(max_size=12), min_size=50, max_size=200))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = [r[0] for r in df.select(parse_date_text("t")).collect()]
+        assert got == [_python_rule(t) for t in texts]
+
+    check()

@@ -178,3 +178,18 @@ def test_cached_view_sees_appended_rows(spark, scratch):
         tables.insert_rows(session, "customers", ["id", "name"], [(9, "Zed")])
         assert session.table("vw_c").count() == 4
     assert not session.catalog.tableExists("vw_c")
+
+
+def test_two_statements_in_one_step_fail_that_step_only(spark, scratch):
+    session = _bound_session(spark, scratch)
+    bad = jobs.Step("TWO_IN_ONE", "SELECT 1 AS x; SELECT 2 AS y", output="vw_two")
+    good = jobs.Step("AFTER", "SELECT 3 AS z", output="vw_after")
+    results = jobs.run_all(session, jobs.Job("mixed", (bad, good)))
+    assert [r.ok for r in results] == [False, True]
+
+
+def test_semicolon_inside_a_literal_is_not_a_statement_break(spark, scratch):
+    session = _bound_session(spark, scratch)
+    job = jobs.Job("literal", (jobs.Step("SEMI", "SELECT 'a;b' AS x", output="vw_semi"),))
+    jobs.run_script(session, job)
+    assert session.table("vw_semi").first().x == "a;b"
