@@ -134,13 +134,54 @@ def duplicate_customer_report(customers: DataFrame) -> DataFrame:
 # Runners over a folder of raw extracts -------------------------------------------------
 
 
+def write_checked(checked: DataFrame, clean_table: str, quarantine_table: str) -> None:
+    """Write rows passing every rule to ``clean_table`` and the rest, with rule names,
+    to ``quarantine_table``.
+
+    The checked rows are kept (memory, then disk) for the two writes, so the
+    checks and their de-duplication run once; lost blocks are recomputed.
+    """
+    from pyspark import StorageLevel
+
+    from custlake.sources.tables import write_path
+
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, rejected = split_valid(checked)
+        write_path(valid, clean_table)
+        write_path(rejected, quarantine_table)
+    finally:
+        checked.unpersist()
+
+
+def _checked_tables(spark: SparkSession, checked: DataFrame, name: str) -> tuple[str, str]:
+    from custlake.sources.storage import new_workspace
+    from custlake.sources.tables import table_path
+
+    root = new_workspace(spark, f"{name}-checks")
+    clean = table_path(root, "dw", "clean", name)
+    quarantine = table_path(root, "dw", "quarantine", name)
+    write_checked(checked, clean, quarantine)
+    return clean, quarantine
+
+
 def clean_validate_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_validate(inputs.customers(spark, tables_dir))
+    """Writes the clean and quarantine customer tables; returns both read back."""
+    from custlake.sources.tables import read_path
+
+    clean, quarantine = _checked_tables(
+        spark, clean_validate(inputs.customers(spark, tables_dir)), "customers")
+    passed = read_path(spark, clean).withColumn("failed_rules", F.array().cast("array<string>"))
+    return passed.unionByName(read_path(spark, quarantine))
 
 
 def validate_orders_quarantine_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_orders_quarantine(inputs.orders(spark, tables_dir),
-                                      inputs.customers(spark, tables_dir))
+    """Writes the clean and quarantine order tables; returns the quarantine read back."""
+    from custlake.sources.tables import read_path
+
+    checked = validate_orders(inputs.orders(spark, tables_dir), inputs.customers(spark, tables_dir))
+    _, quarantine = _checked_tables(spark, checked, "orders")
+    return read_path(spark, quarantine)
 
 
 def column_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from custlake.operators.profiles import (
     transform_orders,
     unified_customer_view,
 )
-from custlake.operators.quality import clean_validate, split_valid, validate_orders
+from custlake.operators.quality import clean_validate, validate_orders, write_checked
 from custlake.operators.summary import REPORT_MONTH
 from custlake.sources import inputs
 from custlake.sources.extract import SourceSpec, extract
@@ -103,22 +103,6 @@ def replace_partition(rows: DataFrame, table: str, column: str, value: str) -> N
     swap_into_place(rows.sparkSession, staged, target)
 
 
-def write_checked(checked: DataFrame, clean_table: str, quarantine_table: str) -> None:
-    """Write rows passing every rule to ``clean_table`` and the rest, with rule names,
-    to ``quarantine_table``.
-
-    The checked rows are kept (memory, then disk) for the two writes, so the
-    checks and their de-duplication run once; lost blocks are recomputed.
-    """
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid, rejected = split_valid(checked)
-        write_path(valid, clean_table)
-        write_path(rejected, quarantine_table)
-    finally:
-        checked.unpersist()
-
-
 def read_report(spark: SparkSession, table: str) -> DataFrame:
     return read_path(spark, table, schema=REPORT_SCHEMA).select(
         "yyyymm", "segment", "order_count", "total_value")

@@ -18,6 +18,7 @@ parameter markers, never pasted into the text, and only Spark parses SQL.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 _PLACEHOLDER = re.compile(r"\{([A-Za-z_][A-Za-z0-9_]*)\}")
 _LINE = re.compile(r"line (\d+)")
+_LOG = logging.getLogger("custlake.jobs")
 
 
 @dataclass(frozen=True)
@@ -206,6 +208,22 @@ def run_script_text(spark: SparkSession, text: str,
     spark.sql(script, args=_bind(params, script))
 
 
+def report_lines(results: Sequence[StepResult]) -> list[str]:
+    """One line per step: status, published output and the relations it read."""
+    lines = []
+    for r in results:
+        status = "ok" if r.ok else f"failed: {r.error.splitlines()[0] if r.error else ''}"
+        flow = f" {r.output} <- {', '.join(r.inputs) or '-'}" if r.output else ""
+        lines.append(f"{r.step}: {status}{flow}")
+    return lines
+
+
+def log_report(results: Sequence[StepResult]) -> None:
+    """Log each step's status and lineage at INFO (failures at WARNING)."""
+    for r, line in zip(results, report_lines(results)):
+        _LOG.log(logging.INFO if r.ok else logging.WARNING, line)
+
+
 def lineage_edges(results: Sequence[StepResult]) -> list[tuple[str, str, str]]:
     """``(step, output, input)`` of each successful step that published an output."""
     return [(r.step, r.output, source) for r in results if r.ok and r.output

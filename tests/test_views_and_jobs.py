@@ -51,6 +51,9 @@ def test_run_all_continues_past_a_failed_step(spark, scratch):
     failed = [r.step for r in results if not r.ok]
     assert "LOAD_ORDERS" in failed
     assert results[-1].step == "INSERT_INTO" and results[-1].ok
+    lines = jobs.report_lines(results)
+    assert "LOAD_CUSTOMERS: ok vw_customers <- customers" in lines
+    assert any(line.startswith("LOAD_ORDERS: failed") for line in lines)
 
 
 def test_run_steps_by_name_caches_and_snapshots_before_the_append(spark, scratch):
