@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlake.functions.times import day_number, epoch_micros, from_epoch_micros
+from custlake.operators.ordered import running_aggregate
 from custlake.sources import inputs
 
 CUSTOMER_FIELDS = ("name", "city", "segment", "balance", "email")
@@ -63,7 +65,7 @@ def customer_events(customers: DataFrame, changes: DataFrame,
     """Snapshot rows and change events as one event stream per customer.
 
     Columns: ``customer_id, event_time, source_rank (0 snapshot, 1 change),
-    change_id, name, city, segment, balance, email, is_delete``. Events sort
+    change_id, name, city, segment, balance, email, is_delete, row_hash``. Events sort
     by ``(event_time, source_rank, change_id, name, city, segment, balance,
     email)``: at equal times snapshot rows come first, ordered by their
     values with NULL first, then changes by change id.
@@ -80,6 +82,9 @@ def customer_events(customers: DataFrame, changes: DataFrame,
         F.lit(None).cast("bigint").alias("change_id"),
         *[F.col(c) for c in CUSTOMER_FIELDS],
         F.lit(False).alias("is_delete"),
+        # Distinct snapshot rows can agree on every event field; the row hash
+        # gives them a fixed order among themselves.
+        F.xxhash64(*[F.col(c) for c in customers.columns]).alias("row_hash"),
     )
     change_events = chg.select(
         F.col("customer_id"),
@@ -88,6 +93,7 @@ def customer_events(customers: DataFrame, changes: DataFrame,
         F.col("change_id"),
         *[F.col(c) for c in CUSTOMER_FIELDS],
         (F.col("op") == F.lit("D")).alias("is_delete"),
+        F.lit(0).cast("bigint").alias("row_hash"),
     )
     return snap_events.unionByName(change_events)
 
@@ -116,27 +122,34 @@ def apply_customer_changes(customers: DataFrame, changes: DataFrame,
 def customer_history_scd2(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Dated history: one row per upsert event, valid until the customer's next event.
 
-    A customer's events are few, so one window per customer orders them;
-    the next event time and the running version number come from the same
-    window specification and are computed in one pass.
+    Versions are numbered by a running count of upserts in event order, and
+    each version ends at the time of the following event, found by a running
+    minimum over the events after it (a backward scan). Both scans run in day
+    chunks, so a customer with a huge number of events is spread over many
+    tasks.
     """
-    events = customer_events(customers, changes, distinct=True)
-    ordered = Window.partitionBy("customer_id").orderBy(*[F.col(c).asc_nulls_first()
-                                                          for c in EVENT_ORDER])
-    upsert = (~F.col("is_delete")).cast("int")
-    history = events.select(
-        "*",
-        F.lead("event_time").over(ordered).alias("valid_to"),
-        F.sum(upsert).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("version"),
-    ).where(~F.col("is_delete"))
-    return history.select(
+    events = customer_events(customers, changes, distinct=True).withColumns({
+        "_t": epoch_micros("event_time"),
+        "_day": day_number("event_time"),
+        "_back_day": -day_number("event_time"),
+        "_upsert": (~F.col("is_delete")).cast("int"),
+    })
+    order = [*EVENT_ORDER, "row_hash"]
+    forward = [F.col(c).asc_nulls_first() for c in order]
+    backward = [F.col(c).desc_nulls_last() for c in order]
+    numbered = running_aggregate(events, "customer_id", forward, "_day", "_upsert",
+                                 "version", how="sum")
+    ended = running_aggregate(numbered, "customer_id", backward, "_back_day", -F.col("_t"),
+                              "_next_neg", how="max", inclusive=False)
+    valid_to = F.when(F.col("_next_neg").isNotNull(), from_epoch_micros(-F.col("_next_neg")))
+    return ended.where(~F.col("is_delete")).select(
         "customer_id",
         F.col("version").cast("int").alias("version_no"),
         *CUSTOMER_FIELDS,
         "change_id",
         F.col("event_time").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
 
 

@@ -160,3 +160,31 @@ def test_gap_sessions_cross_chunk_boundaries(spark):
             want[(key, i)] = session
             prev = m
     assert got == want
+
+
+def test_history_of_a_busy_customer_spans_chunks(spark):
+    # Made-up snapshot and change rows: many events of one customer over several days,
+    # including equal times, a delete and identical snapshot values.
+    snapshot = spark.createDataFrame([
+        (1, "A", "c", "s", 1.0, "e", "p1", None, dt.datetime(2024, 1, 1, 9), None),
+        (1, "A", "c", "s", 1.0, "e", "p2", None, dt.datetime(2024, 1, 1, 9), None),
+        (2, "B", "c", "s", 2.0, "e", None, None, dt.datetime(2024, 1, 3, 0), None),
+    ], inputs.CRM_CUSTOMERS_SCHEMA)
+    changes = spark.createDataFrame([
+        (10, 1, "U", "A2", "c", "s", "e", 1.0, dt.datetime(2024, 1, 1, 9), "crm_web"),
+        (11, 1, "D", None, None, None, None, None, dt.datetime(2024, 1, 2, 23), "crm_web"),
+        (12, 1, "I", "A3", "c", "s", "e", 1.0, dt.datetime(2024, 1, 4, 1), "crm_web"),
+        (12, 1, "I", "A3", "c", "s", "e", 1.0, dt.datetime(2024, 1, 4, 1), "crm_web"),
+        (13, 1, "U", "A4", "c", "s", "e", 1.0, dt.datetime(2024, 1, 6, 5), "crm_web"),
+    ], inputs.CRM_CHANGES_SCHEMA)
+    got = sorted((r.customer_id, r.version_no, r.name, r.change_id, r.valid_from, r.valid_to,
+                  r.is_current) for r in current.customer_history_scd2(snapshot, changes).collect())
+    t = dt.datetime
+    assert got == [
+        (1, 1, "A", None, t(2024, 1, 1, 9), t(2024, 1, 1, 9), False),
+        (1, 2, "A", None, t(2024, 1, 1, 9), t(2024, 1, 1, 9), False),
+        (1, 3, "A2", 10, t(2024, 1, 1, 9), t(2024, 1, 2, 23), False),
+        (1, 4, "A3", 12, t(2024, 1, 4, 1), t(2024, 1, 6, 5), False),
+        (1, 5, "A4", 13, t(2024, 1, 6, 5), None, True),
+        (2, 1, "B", None, t(2024, 1, 3, 0), None, True),
+    ]
