@@ -131,7 +131,6 @@ def customer_history_scd2(customers: DataFrame, changes: DataFrame) -> DataFrame
     events = customer_events(customers, changes, distinct=True).withColumns({
         "_t": epoch_micros("event_time"),
         "_day": day_number("event_time"),
-        "_back_day": -day_number("event_time"),
         "_upsert": (~F.col("is_delete")).cast("int"),
     })
     order = [*EVENT_ORDER, "row_hash"]
@@ -139,8 +138,8 @@ def customer_history_scd2(customers: DataFrame, changes: DataFrame) -> DataFrame
     backward = [F.col(c).desc_nulls_last() for c in order]
     numbered = running_aggregate(events, "customer_id", forward, "_day", "_upsert",
                                  "version", how="sum")
-    ended = running_aggregate(numbered, "customer_id", backward, "_back_day", -F.col("_t"),
-                              "_next_neg", how="max", inclusive=False)
+    ended = running_aggregate(numbered, "customer_id", backward, "_day", -F.col("_t"),
+                              "_next_neg", how="max", inclusive=False, backward=True)
     valid_to = F.when(F.col("_next_neg").isNotNull(), from_epoch_micros(-F.col("_next_neg")))
     return ended.where(~F.col("is_delete")).select(
         "customer_id",
