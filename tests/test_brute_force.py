@@ -188,3 +188,21 @@ def test_history_of_a_busy_customer_spans_chunks(spark):
         (1, 5, "A4", 13, t(2024, 1, 6, 5), None, True),
         (2, 1, "B", None, t(2024, 1, 3, 0), None, True),
     ]
+
+
+def test_identity_clusters_on_a_long_chain(spark):
+    # Made-up contacts: ids 0..63 in a chain, each sharing an e-mail with the next,
+    # listed in shuffled order; plus a separate pair.
+    import random
+
+    rows = [(i, f"m{i}@x.test", None) for i in range(64)] + \
+        [(i + 1, f"m{i}@x.test", None) for i in range(63)] + \
+        [(100, "q@x.test", None), (101, None, "555-0000-111")] + \
+        [(102, None, "555 0000 111")]
+    random.Random(7).shuffle(rows)
+    df = spark.createDataFrame(rows, "id bigint, email string, phone string")
+    got = {r.customer_id: (r.cluster_id, r.cluster_size)
+           for r in identity.customer_identity_clusters(df).collect()}
+    want = {i: (0, 64) for i in range(64)}
+    want.update({100: (100, 1), 101: (101, 2), 102: (101, 2)})
+    assert got == want
