@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.functions.times import day_number, epoch_micros, from_epoch_micros
-from custlake.operators.ordered import running_aggregate
+from custlake.operators.ordered import count_and_next
 from custlake.sources import inputs
 
 CUSTOMER_FIELDS = ("name", "city", "segment", "balance", "email")
@@ -123,24 +123,19 @@ def customer_history_scd2(customers: DataFrame, changes: DataFrame) -> DataFrame
     """Dated history: one row per upsert event, valid until the customer's next event.
 
     Versions are numbered by a running count of upserts in event order, and
-    each version ends at the time of the following event, found by a running
-    minimum over the events after it (a backward scan). Both scans run in day
-    chunks, so a customer with a huge number of events is spread over many
-    tasks.
+    each version ends at the time of the following event. One pass in day
+    chunks finds both, so a customer with a huge number of events is spread
+    over many tasks.
     """
     events = customer_events(customers, changes, distinct=True).withColumns({
         "_t": epoch_micros("event_time"),
         "_day": day_number("event_time"),
         "_upsert": (~F.col("is_delete")).cast("int"),
     })
-    order = [*EVENT_ORDER, "row_hash"]
-    forward = [F.col(c).asc_nulls_first() for c in order]
-    backward = [F.col(c).desc_nulls_last() for c in order]
-    numbered = running_aggregate(events, "customer_id", forward, "_day", "_upsert",
-                                 "version", how="sum")
-    ended = running_aggregate(numbered, "customer_id", backward, "_day", -F.col("_t"),
-                              "_next_neg", how="max", inclusive=False, backward=True)
-    valid_to = F.when(F.col("_next_neg").isNotNull(), from_epoch_micros(-F.col("_next_neg")))
+    order = [F.col(c).asc_nulls_first() for c in (*EVENT_ORDER, "row_hash")]
+    ended = count_and_next(events, "customer_id", order, "_day", "_upsert", "_t",
+                           "version", "_next_t")
+    valid_to = F.when(F.col("_next_t").isNotNull(), from_epoch_micros("_next_t"))
     return ended.where(~F.col("is_delete")).select(
         "customer_id",
         F.col("version").cast("int").alias("version_no"),
