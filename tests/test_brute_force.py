@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from custlake.operators import current, identity, ordered
@@ -206,3 +207,18 @@ def test_identity_clusters_on_a_long_chain(spark):
     want = {i: (0, 64) for i in range(64)}
     want.update({100: (100, 1), 101: (101, 2), 102: (101, 2)})
     assert got == want
+
+
+def test_count_and_next_and_backward_scans(spark):
+    # Made-up rows: one key over three chunks, times non-decreasing in order.
+    rows = [("k", 1, 0, 1), ("k", 2, 0, 0), ("k", 5, 1, 1), ("k", 5, 1, 1), ("k", 9, 3, 0),
+            ("j", 4, 0, 1)]
+    df = spark.createDataFrame(rows, "key string, t int, chunk int, f int")
+    got = ordered.count_and_next(df, "key", ["t", "f"], "chunk", "f", "t", "n", "next_t")
+    assert sorted((r.key, r.t, r.n, r.next_t) for r in got.collect()) == [
+        ("j", 4, 1, None), ("k", 1, 1, 2), ("k", 2, 1, 5), ("k", 5, 2, 5), ("k", 5, 3, 9),
+        ("k", 9, 3, None)]
+    back = ordered.running_aggregate(df, "key", [F.col("t").desc()], "chunk", "t", "later_max",
+                                     how="max", inclusive=False, backward=True)
+    assert sorted((r.key, r.t, r.later_max) for r in back.collect()) == [
+        ("j", 4, None), ("k", 1, 9), ("k", 2, 9), ("k", 5, 9), ("k", 5, 9), ("k", 9, None)]
