@@ -196,3 +196,25 @@ def test_semicolon_inside_a_literal_is_not_a_statement_break(spark, scratch):
     job = jobs.Job("literal", (jobs.Step("SEMI", "SELECT 'a;b' AS x", output="vw_semi"),))
     jobs.run_script(session, job)
     assert session.table("vw_semi").first().x == "a;b"
+
+
+def test_the_three_job_modes_and_the_dataframe_api_agree(spark, tmp_path):
+    from custlake.operators import summary
+
+    outcomes = []
+    for mode in ("all", "steps", "script"):
+        session = _bound_session(spark, str(tmp_path / mode))
+        if mode == "all":
+            jobs.run_all(session, SUMMARY_JOB, PARAMS)
+            outcomes.append(_summary(session))
+        elif mode == "steps":
+            run_summary_steps(session, PARAMS)
+            outcomes.append(_summary(session))
+        else:
+            jobs.run_script(session, SUMMARY_JOB, PARAMS)
+            outcomes.append(_summary(session))
+    direct = summary.customer_summary(
+        session.table("customers").select("id", "name"), session.table("orders"))
+    outcomes.append(sorted((r.customer_id, r.name, r.order_count) for r in direct.collect()))
+    assert all(o == outcomes[0] for o in outcomes)
+    assert outcomes[0] == [(1, "Alice", 4), (2, "Bob", 1)]
