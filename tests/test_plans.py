@@ -61,3 +61,13 @@ def test_summary_aggregates_before_the_join(spark, sf001):
     # Both join inputs are aggregates (orders per customer, customers per (id, name)).
     assert plan.count("HashAggregate") >= 4
     assert "HashAggregate" in plan[join_at:]
+
+
+def test_click_jobs_never_carry_long_texts_they_do_not_use(spark, sf001):
+    from custlake.operators import analytics
+
+    for df in (analytics.click_sessions_from_tables(spark, sf001),
+               marketing.last_touch_attribution_from_tables(spark, sf001),
+               marketing.channel_rollup_from_tables(spark, sf001)):
+        plan = _plan(df)
+        assert "landing_url" not in plan and "user_agent" not in plan
