@@ -131,6 +131,42 @@ def duplicate_customer_report(customers: DataFrame) -> DataFrame:
         F.col("id").alias("customer_id"), "rows", "versions", "names")
 
 
+def contact_quality(customers: DataFrame) -> DataFrame:
+    """Per contact kind (email, phone): how usable and how shared contacts are.
+
+    Columns: ``contact_kind``, ``ids`` (distinct non-NULL customer ids),
+    ``ids_with_contact`` (ids with at least one usable contact of that kind,
+    normalised as for identity matching), ``share`` of such ids,
+    ``distinct_contacts``, ``shared_contacts`` (used by two or more ids) and
+    ``max_ids_per_contact``. Every step is a grouped aggregation.
+    """
+    from custlake.functions.text import normalise_email, normalise_phone
+
+    rows = customers.where(F.col("id").isNotNull())
+    links = rows.select("id", F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), normalise_email("email").alias("contact")),
+        F.struct(F.lit("phone").alias("kind"), normalise_phone("phone").alias("contact")),
+    )).alias("c")).select("id", "c.kind", "c.contact")
+    usable = links.where(F.col("contact").isNotNull()).distinct()
+    per_contact = usable.groupBy("kind", "contact").agg(F.count(F.lit(1)).alias("_ids"))
+    sharing = per_contact.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("distinct_contacts"),
+        F.count_if(F.col("_ids") >= 2).alias("shared_contacts"),
+        F.max("_ids").alias("max_ids_per_contact"))
+    covered = usable.select("kind", "id").distinct().groupBy("kind") \
+        .agg(F.count(F.lit(1)).alias("ids_with_contact"))
+    totals = links.select("kind", "id").distinct().groupBy("kind") \
+        .agg(F.count(F.lit(1)).alias("ids"))
+    joined = totals.join(covered, "kind", "left").join(sharing, "kind", "left")
+    return joined.select(
+        F.col("kind").alias("contact_kind"), "ids",
+        F.coalesce("ids_with_contact", F.lit(0).cast("bigint")).alias("ids_with_contact"),
+        (F.coalesce("ids_with_contact", F.lit(0)) / F.col("ids")).alias("share"),
+        F.coalesce("distinct_contacts", F.lit(0).cast("bigint")).alias("distinct_contacts"),
+        F.coalesce("shared_contacts", F.lit(0).cast("bigint")).alias("shared_contacts"),
+        "max_ids_per_contact")
+
+
 # Runners over a folder of raw extracts -------------------------------------------------
 
 
@@ -188,6 +224,10 @@ def column_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     return column_profile(inputs.customers(spark, tables_dir))
 
 
+def contact_quality_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contact_quality(inputs.customers(spark, tables_dir))
+
+
 def duplicate_customer_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_customer_report(inputs.customers(spark, tables_dir))
 
@@ -241,3 +281,26 @@ SELECT id AS customer_id, COUNT(*) AS rows,
 FROM crm_customers c WHERE id IS NOT NULL
 GROUP BY id HAVING COUNT(*) >= 2
 """
+
+CONTACT_QUALITY_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM crm_customers WHERE id IS NOT NULL),
+links AS (
+  SELECT DISTINCT id, 'email' AS kind, NULLIF(lower(trim(email)), '') AS contact
+  FROM crm_customers WHERE id IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT id, 'phone', CASE WHEN length(p) >= 7 THEN p END FROM (
+    SELECT id, CASE WHEN length(d) = 12 AND d LIKE '1%' THEN substr(d, 2) ELSE d END AS p
+    FROM (SELECT id, regexp_replace(phone, '[^0-9]', '', 'g') AS d
+          FROM crm_customers WHERE id IS NOT NULL))),
+usable AS (SELECT DISTINCT id, kind, contact FROM links WHERE contact IS NOT NULL),
+per_contact AS (SELECT kind, contact, COUNT(*) AS n FROM usable GROUP BY kind, contact),
+kinds AS (SELECT 'email' AS kind UNION ALL SELECT 'phone')
+SELECT k.kind AS contact_kind, (SELECT COUNT(*) FROM ids) AS ids,
+       (SELECT COUNT(DISTINCT id) FROM usable u WHERE u.kind = k.kind) AS ids_with_contact,
+       (SELECT COUNT(DISTINCT id) FROM usable u WHERE u.kind = k.kind)
+         / (SELECT COUNT(*) FROM ids) AS share,
+       (SELECT COUNT(*) FROM per_contact p WHERE p.kind = k.kind) AS distinct_contacts,
+       (SELECT COUNT(*) FROM per_contact p WHERE p.kind = k.kind AND n >= 2) AS shared_contacts,
+       (SELECT max(n) FROM per_contact p WHERE p.kind = k.kind) AS max_ids_per_contact
+FROM kinds k
+"""

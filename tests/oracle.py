@@ -6,8 +6,15 @@ import datetime as dt
 import decimal
 import math
 
+import os
+
 import duckdb
 
+def data_root() -> str:
+    """The folder holding the sf0.001, sf0.01 and sf0.1 extract folders."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 TABLES = ("crm_customers", "crm_changes", "shop_orders", "ad_clicks", "campaigns")
 
 

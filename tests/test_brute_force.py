@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from oracle import data_root
 from custlake.operators import current, identity, ordered
 from custlake.sources import inputs
 

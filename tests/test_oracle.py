@@ -16,7 +16,7 @@ CASES = [
     (current, "dedup_ad_clicks"), (current, "orders_current_state"),
     (current, "apply_customer_changes"), (current, "customer_history_scd2"),
     (quality, "clean_validate"), (quality, "validate_orders_quarantine"),
-    (quality, "duplicate_customer_report"),
+    (quality, "duplicate_customer_report"), (quality, "contact_quality"),
     (profiles, "transform_customers"), (profiles, "transform_orders"),
     (profiles, "transform_ad_clicks"), (profiles, "customer_tags"), (profiles, "customer_value"),
     (profiles, "unified_customer_view"),
@@ -50,7 +50,7 @@ EXTRA = [
 def test_query_matches_duckdb_statement(spark, folder, module, name):
     import os
 
-    from conftest import data_root
+    from oracle import data_root
 
     tables_dir = os.path.join(data_root(), folder)
     df = getattr(module, f"{name}_from_tables")(spark, tables_dir)
@@ -62,7 +62,7 @@ def test_query_matches_duckdb_statement(spark, folder, module, name):
 def test_job_matches_duckdb_statement(spark, folder, name, fn, sql):
     import os
 
-    from conftest import data_root
+    from oracle import data_root
 
     tables_dir = os.path.join(data_root(), folder)
     assert_same(fn(spark, tables_dir), tables_dir, sql)

@@ -8,7 +8,7 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from oracle import data_root
 from custlake.operators import marketing, sketches
 from custlake.operators.ranking import sample_bounds, stratified_sample
 
