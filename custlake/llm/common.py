@@ -16,7 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BREAK = r"[\x20\x09-\x0D]+"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-#: Lookup tables of at most this many rows are sent to every executor.
+#: Lookup tables of at most this many narrow rows (or array elements) are sent to every executor.
 BROADCAST_ROWS = 200_000
 
 
@@ -50,16 +50,18 @@ def saved(df: DataFrame) -> DataFrame:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], spread: list[str],
-                how: str = "left", salts: int = 16) -> DataFrame:
+                how: str = "left", elements: Column | None = None, salts: int = 16) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one narrow row per key.
 
-    ``lookup`` is counted first. Up to ``BROADCAST_ROWS`` rows it goes to
-    every executor and ``rows`` stay where they are. A larger one is repeated
+    ``lookup`` is counted first (by its ``elements`` where rows hold arrays).
+    Up to ``BROADCAST_ROWS`` it goes to every executor and ``rows`` stay where
+    they are. A larger one is repeated
     for each salt, and ``rows`` are dealt out by key and salt (a hash of the
     ``spread`` columns), so that a key with very many rows fills several tasks.
     """
     lookup = saved(lookup)
-    if lookup.count() <= BROADCAST_ROWS:
+    size = lookup.agg(F.sum(F.lit(1) if elements is None else elements)).first()[0] or 0
+    if size <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
     salted = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(salts)))
