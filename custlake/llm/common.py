@@ -30,8 +30,10 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def words(text: str | Column) -> Column:
     """The words of a text in order; an empty array for NULL."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.array_remove(F.split(F.coalesce(col, F.lit("")), BREAK), "")
+    col = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    for other in BREAKS[1:]:  # splitting at one plain character is several times faster than at a pattern
+        col = F.replace(col, F.lit(other), F.lit(" "))
+    return F.array_remove(F.split(col, " "), "")
 
 
 def lower_ascii(text: str | Column) -> Column:

@@ -111,7 +111,8 @@ def shingle_sets(texts: Iterable[str | None], size: int) -> Iterator[np.ndarray]
         windows = window_hashes(words, size)
         for start, end in zip(firsts[:-1], firsts[1:]):
             if end - start >= size:
-                yield np.unique(windows[start:end - size + 1])
+                found = np.sort(windows[start:end - size + 1])
+                yield found[np.append(True, found[1:] != found[:-1])]
             else:
                 yield window_hashes(words[start:end], end - start) if end > start else words[:0]
 
