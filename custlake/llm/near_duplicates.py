@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
@@ -35,13 +35,16 @@ BUCKET_BITS = 7
 MANTISSA_BITS = 10
 #: 32 bands of four registers: a pair at the minimum similarity is missed with probability 0.00001.
 BAND_REGISTERS = 4
-#: Signatures decide alone only this far below the minimum (five standard deviations)
-#: and only for sets that fill their buckets.
-SIGNATURE_MARGIN = 0.2
-FILLED_SET = 4 << BUCKET_BITS
+#: Signatures rule a pair out this far below the minimum (four standard deviations), and
+#: only if both sets have enough shingles for so many independent registers.
+SIGNATURE_MARGIN = 0.25
+ENOUGH_SHINGLES = 64
+#: Signatures at the minimum similarity differ in 16 of 128 last bits, seldom in over 35.
+MAX_DIFFERENT_BITS = 40
 
 _LENDING_ORDER = mix(np.arange(1, 1 + (1 << 2 * BUCKET_BITS), dtype=np.uint64)).reshape(1 << BUCKET_BITS, -1)
-SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, registers binary"
+SIGNATURE_SCHEMA = ("doc_id long, n_shingles long, set_a long, set_b long, registers binary, "
+                    "bits_a long, bits_b long")
 
 
 def hyper_min_hash(hashes: np.ndarray) -> np.ndarray:
@@ -68,18 +71,29 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc_id, hashes in zip(batch["doc_id"], shingle_sets(batch["text"], SHINGLE_WORDS)):
-            registers = hyper_min_hash(hashes).astype(">u2").tobytes() if len(hashes) else b""
-            rows.append((doc_id, len(hashes), *sequence_key(hashes), registers))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "registers"])
+            registers = hyper_min_hash(hashes) if len(hashes) else np.zeros(1 << BUCKET_BITS, dtype=np.uint16)
+            last_bits = np.packbits(registers & np.uint16(1)).view(np.int64)
+            rows.append((doc_id, len(hashes), *sequence_key(hashes), registers.astype(">u2").tobytes(), *last_bits))
+        yield pd.DataFrame(rows, columns=[
+            "doc_id", "n_shingles", "set_a", "set_b", "registers", "bits_a", "bits_b"])
 
 
 def _bands(classes: DataFrame) -> DataFrame:
-    """``(bucket, id)`` for each band of each class."""
+    """``(bucket, id)`` for each band of each class, with its size and last bits."""
     width = 2 * BAND_REGISTERS
     count = (2 << BUCKET_BITS) // width
     keys = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda n: F.xxhash64(
         n, F.substr("registers", n * width + 1, F.lit(width))))
-    return classes.select(F.explode(keys).alias("bucket"), "id")
+    return classes.select(F.explode(keys).alias("bucket"), "id", "n_shingles", "bits_a", "bits_b")
+
+
+def _may_match(x: str, y: str) -> Column:
+    """Whether sizes and last bits leave it possible that two bucket members are similar."""
+    smaller = F.least(f"{x}.n_shingles", f"{y}.n_shingles")
+    larger = F.greatest(f"{x}.n_shingles", f"{y}.n_shingles")
+    different = sum(F.bit_count(F.col(f"{x}.{bits}").bitwiseXOR(F.col(f"{y}.{bits}"))) for bits in ("bits_a", "bits_b"))
+    return (100 * smaller >= MIN_SIMILARITY * larger) & (
+        (smaller < ENOUGH_SHINGLES) | (different <= MAX_DIFFERENT_BITS))
 
 
 @F.pandas_udf(DoubleType())
@@ -107,7 +121,7 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     sized = pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(
         100 * F.least("n_a", "n_b") >= MIN_SIMILARITY * F.greatest("n_a", "n_b"))
     likely = common.saved(sized.where(
-        (F.least("n_a", "n_b") < FILLED_SET)
+        (F.least("n_a", "n_b") < ENOUGH_SHINGLES)
         | (estimated_similarity("r_a", "r_b") >= MIN_SIMILARITY / 100 - SIGNATURE_MARGIN)).select("a", "b"))
     needed = likely.select("a").union(likely.select("b")).distinct().withColumnRenamed("a", "id")
     texts = common.saved(
@@ -131,7 +145,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("_copies"))
     classes = common.saved(
         named.join(common.saved(same_set).select("id", "set_a", "set_b"), ["set_a", "set_b"])
-        .where("doc_id = id").select("id", "n_shingles", "registers").dropDuplicates(["id"]))
+        .where("doc_id = id").select("id", "n_shingles", "registers", "bits_a", "bits_b").dropDuplicates(["id"]))
 
     bands = _bands(classes)
     hubs = bands.groupBy("bucket").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members")) \
@@ -142,15 +156,15 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
 
     # Buckets of two are settled. In larger ones, compare what the first step left apart.
-    large = met.where("members > 2").join(groups, "id", "left").select(
-        "bucket", "id", "hub", F.coalesce("component", "id").alias("component"))
+    large = met.where("members > 2").join(groups, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
     hub_group = groups.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-    grouped = common.saved(large.join(hub_group, "hub", "left").withColumn(
-        "apart", F.col("component") != F.coalesce("hub_component", "hub")))
-    apart = grouped.where("apart").select("bucket", F.col("id").alias("b"), F.col("component").alias("group_b"))
-    others = grouped.where("id != hub").select(
-        "bucket", F.col("id").alias("a"), F.col("component").alias("group_a"), F.col("apart").alias("both"))
-    rest = others.join(apart, "bucket").where("group_a != group_b and (not both or a < b)").select("a", "b")
+    grouped = common.saved(large.join(hub_group, "hub", "left").where("id != hub").withColumn(
+        "apart", F.col("component") != F.coalesce("hub_component", "hub")).drop("hub", "members", "hub_component"))
+    x, y = grouped.alias("x"), grouped.where("apart").alias("y")
+    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
+                  & (~F.col("x.apart") | (F.col("x.id") < F.col("y.id"))) & _may_match("x", "y")) \
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     more = confirm(rest, classes, docs)
     joined = connected_components(common.saved(links.union(more)))
 
