@@ -17,7 +17,7 @@ BREAK = r"[\x20\x09-\x0D]+"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Lookup tables of at most this many narrow rows (or array elements) are sent to every executor.
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 500_000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def saved(df: DataFrame) -> DataFrame:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], spread: list[str],
-                how: str = "left", elements: Column | None = None, salts: int = 16) -> DataFrame:
+                how: str = "left", elements: Column | None = None, salts: int = 8) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one narrow row per key.
 
     ``lookup`` is counted first (by its ``elements`` where rows hold arrays).
@@ -68,3 +68,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], spread: lis
     salted = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(salts)))
     return dealt.join(salted, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_by_id(docs: DataFrame, lists: DataFrame, elements: Column, how: str = "left") -> DataFrame:
+    """Join documents to ``lists``, which has one row with an array for some of their ids.
+
+    Ids hardly repeat, so larger lists need no salt.
+    """
+    return join_lookup(docs, lists, ["doc_id"], ["doc_id"], how, elements, salts=1)

@@ -135,7 +135,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     removed = common.join_lookup(named, rules, ["a", "b"], ["doc_id"], "inner") \
         .where(F.col("near") | (place > F.col("first"))) \
         .groupBy("doc_id").agg(F.collect_set("line_no").alias("_removed"))
-    marked = common.join_lookup(docs, removed, ["doc_id"], ["doc_id"], "left", F.size("_removed"))
+    marked = common.join_by_id(docs, removed, F.size("_removed"))
 
     def left(split: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_removed"))

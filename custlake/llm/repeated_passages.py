@@ -104,7 +104,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .where("low < high").select("anchor")
     listed = common.join_lookup(anchors, shared, ["anchor"], ["doc_id"], "inner") \
         .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    searched = common.join_lookup(originals, listed, ["doc_id"], ["doc_id"], "inner", F.size("anchors"))
+    listed = common.saved(listed)
+    # Most documents share nothing; only the others are moved to their anchors.
+    searched = common.join_lookup(originals, listed.select("doc_id"), ["doc_id"], ["doc_id"], "left_semi") \
+        .join(listed, "doc_id")
     windows = common.saved(searched.mapInPandas(_window_rows, "doc_id long, start int, window long"))
     index = windows.groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")) \
         .where("source < last").drop("last")
@@ -156,8 +159,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     columns stay.
     """
     docs = docs.drop("n_words", "n_removed", "kept_text", "spans")
-    spanned = common.join_lookup(
-        docs, repeated_spans(docs), ["doc_id"], ["doc_id"], "left", F.size("spans"))
+    spanned = common.join_by_id(docs, repeated_spans(docs), F.size("spans"))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
