@@ -17,14 +17,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text: year-month-day, then optionally a space or T and a time of day.
+# The end is written as "no further character", since "$" also matches before a final line break.
 DATE_TEXT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-    r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?)?$"
+    r"(?s)^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+    r"([ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]{1,9})?)?)?(?!.)"
 )
 # The calendar part of an accepted text.
 DAY_PART_PATTERN = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
 
-_YYYYMM = re.compile(r"^[0-9]{4}(0[1-9]|1[0-2])$")
+ISO_DATE_PATTERN = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(?!.)"
+
+_YYYYMM = re.compile(r"[0-9]{4}(0[1-9]|1[0-2])")
 
 
 def _as_column(col: Column | str) -> Column:
@@ -35,9 +38,9 @@ def parse_date_text(col: Column | str) -> Column:
     """Date parsed from text by the accepted shape; NULL for anything else."""
     text = F.trim(_as_column(col))
     day_part = F.regexp_extract(text, DAY_PART_PATTERN, 1)
-    # try_to_date with a strict resolver rejects impossible dates such as
-    # 2024-02-30 instead of rolling them over.
-    return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(day_part, "yyyy-M-d"))
+    # The cast rejects impossible dates such as 2024-02-30 and, unlike parsing by a
+    # format, never passes through the session's time zone.
+    return F.when(text.rlike(DATE_TEXT_PATTERN), day_part.try_cast("date"))
 
 
 def parse_date_sql(column_name: str) -> str:
@@ -45,7 +48,7 @@ def parse_date_sql(column_name: str) -> str:
     text = f"trim({column_name})"
     return (
         f"CASE WHEN {text} RLIKE '{DATE_TEXT_PATTERN}' "
-        f"THEN try_to_date(regexp_extract({text}, '{DAY_PART_PATTERN}', 1), 'yyyy-M-d') END"
+        f"THEN try_cast(regexp_extract({text}, '{DAY_PART_PATTERN}', 1) AS DATE) END"
     )
 
 
@@ -61,7 +64,8 @@ def month_key(date_col: Column | str) -> Column:
 
 def iso_date_text(col: Column | str) -> Column:
     """Date from strict ``YYYY-MM-DD`` text (campaign calendars)."""
-    return F.try_to_date(F.trim(_as_column(col)), "yyyy-MM-dd")
+    text = F.trim(_as_column(col))
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def check_month(yyyymm: str | None) -> str:
@@ -69,7 +73,7 @@ def check_month(yyyymm: str | None) -> str:
     if yyyymm is None:
         raise ValueError("month parameter yyyymm is required")
     text = str(yyyymm)
-    if not _YYYYMM.match(text):
+    if not _YYYYMM.fullmatch(text):
         raise ValueError(f"month parameter must be six digits yyyymm, got {yyyymm!r}")
     return text
 

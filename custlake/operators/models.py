@@ -127,8 +127,8 @@ def customer_segments_kmeans(current_orders: DataFrame, k: int = SEGMENTS,
 
 def churn_labels(current_orders: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS
                  ) -> DataFrame:
-    """Per customer: 1 when no order falls in ``[cutoff, cutoff + horizon_days - 1]``."""
-    end = cutoff + timedelta(days=horizon_days - 1)
+    """Per customer: 1 when no order falls on ``cutoff`` or the ``horizon_days`` days after it."""
+    end = cutoff + timedelta(days=horizon_days)
     orders = _ordering_orders(current_orders)
     in_window = (F.col("order_date") >= F.lit(cutoff)) & (F.col("order_date") <= F.lit(end))
     return orders.groupBy("customer_id").agg(

@@ -1,10 +1,11 @@
 """Incremental loads: keyed merges into stored tables and date-partitioned archives.
 
-A keyed merge keeps, per key, the row with the latest ordering values. The
-stored table is partitioned by a hash bucket of the key, so a merge reads
-and rewrites only the buckets that the new rows touch (found from the new
-rows alone, at most one value per bucket), each replaced by a staged swap.
-Merging the same rows again changes nothing, so any run can be repeated.
+A keyed merge keeps, per key, the row with the latest ordering values. It only
+adds files: each run appends its own latest rows, and reading picks the latest
+row of each key. A small batch therefore writes little, whatever the table's
+size, a stopped run loses nothing that was stored, and a repeated run changes
+no result. :func:`compact` writes the current rows to a new table once many
+runs have piled up.
 """
 
 from __future__ import annotations
@@ -18,54 +19,27 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from custlake.operators.current import dedup_ad_clicks, pick_per_key
 from custlake.sources import inputs
-from custlake.sources.storage import make_dirs, path_exists, staging_path, swap_into_place
 from custlake.sources.tables import read_path
 
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
 ARCHIVE_PARTITION = "click_date"
 
 
-def key_bucket(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def merge_latest(updates: DataFrame, table: str, key: str, order: Sequence[str]) -> None:
+    """Merge ``updates`` into the table at ``table``: per key the latest row wins."""
+    pick_per_key(updates, key, list(order), latest=True).write.mode("append").parquet(table)
 
 
-def merge_latest(updates: DataFrame, table: str, key: str, order: Sequence[str],
-                 buckets: int = DEFAULT_BUCKETS, files_per_bucket: int = 2) -> int:
-    """Merge ``updates`` into the table at ``table``: per key the latest row wins.
+def read_merged(spark: SparkSession, table: str, key: str, order: Sequence[str]) -> DataFrame:
+    """The latest row of each key."""
+    return pick_per_key(read_path(spark, table), key, list(order), latest=True)
 
-    Returns the number of buckets rewritten. The table keeps the columns of
-    ``updates`` plus the bucket partition column.
-    """
-    spark = updates.sparkSession
-    staged_rows = updates.withColumn(BUCKET, key_bucket(key, buckets))
-    # One small value per touched bucket: bounded by `buckets`, whatever the data size.
-    touched = sorted(r[0] for r in staged_rows.select(BUCKET).distinct().collect())
-    if not touched:
-        return 0
-    combined = staged_rows
-    if path_exists(spark, table):
-        stored = read_path(spark, table).where(F.col(BUCKET).isin(touched))
-        combined = stored.select(*staged_rows.columns).unionByName(staged_rows)
-    merged = pick_per_key(combined, key, list(order), latest=True)
-    staged = staging_path(table)
-    # Each bucket is written by `files_per_bucket` tasks, never by one task alone.
-    spread = F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(files_per_bucket))
-    merged.repartition(BUCKET, spread).write.partitionBy(BUCKET) \
-        .mode("errorifexists").parquet(staged)
-    make_dirs(spark, table)
-    for bucket in touched:
-        swap_into_place(spark, f"{staged}/{BUCKET}={bucket}", f"{table}/{BUCKET}={bucket}")
-    return len(touched)
-
-
-def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return read_path(spark, table).drop(BUCKET)
-
-
-def load_order_days(orders: DataFrame, table: str, first_day: date, last_day: date,
-                    buckets: int = DEFAULT_BUCKETS) -> int:
+
+def compact(spark: SparkSession, table: str, target: str, key: str, order: Sequence[str]) -> None:
+    """Write the table's current rows to ``target``, a new table to go on with."""
+    read_merged(spark, table, key, order).write.mode("errorifexists").parquet(target)
+
+
+def load_order_days(orders: DataFrame, table: str, first_day: date, last_day: date) -> None:
     """Merge order versions whose ``updated_at`` falls on ``first_day`` .. ``last_day``.
 
     The days become a half-open range on the raw timestamp, which Parquet
@@ -75,13 +49,17 @@ def load_order_days(orders: DataFrame, table: str, first_day: date, last_day: da
     start = F.lit(first_day.isoformat()).cast("timestamp_ntz")
     end = F.lit((last_day + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
     rows = orders.where((F.col("updated_at") >= start) & (F.col("updated_at") < end))
-    return merge_latest(rows, table, "order_id", ["updated_at"], buckets)
+    merge_latest(rows, table, "order_id", ["updated_at"])
 
 
-def load_order_day(orders: DataFrame, table: str, day: date,
-                   buckets: int = DEFAULT_BUCKETS) -> int:
+def load_order_day(orders: DataFrame, table: str, day: date) -> None:
     """The daily run: merge the order versions recorded on ``day``."""
-    return load_order_days(orders, table, day, day, buckets)
+    load_order_days(orders, table, day, day)
+
+
+def read_orders(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of each loaded order."""
+    return read_merged(spark, table, "order_id", ["updated_at"])
 
 
 def archive_clicks_by_day(clicks: DataFrame, path: str, files_per_day: int = 4) -> None:
@@ -124,7 +102,7 @@ def incremental_order_load_from_tables(spark: SparkSession, tables_dir: str,
     for offset in range(DAILY_RUNS - 1, -1, -1):
         load_order_day(orders, table, end_date - timedelta(days=offset))
     load_order_day(orders, table, end_date)  # a rerun of the last day changes nothing
-    return read_merged(spark, table)
+    return read_orders(spark, table)
 
 
 def archive_clicks_by_day_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

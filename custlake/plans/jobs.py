@@ -11,7 +11,7 @@ parameter markers, never pasted into the text, and only Spark parses SQL.
   unknown name fails before anything runs.
 - :func:`run_script` runs the whole job as one SQL script; the first
   failing statement stops it and earlier effects stay.
-- With ``with_view=False`` no view is published: each step's DataFrame is
+- Without the parameter ``with_view`` no view is published: each step's DataFrame is
   handed straight to the steps that read it.
 - :func:`lineage_audit` reports each step's output and inputs with row counts.
 """
@@ -140,8 +140,12 @@ def run_step(spark: SparkSession, step: Step, params: Mapping[str, object] | Non
 
 
 def run_all(spark: SparkSession, job: Job, params: Mapping[str, object] | None = None,
-            with_view: bool = True, skip: Iterable[str] = ()) -> list[StepResult]:
-    """Run every step in order, continuing past failures; return each step's status."""
+            skip: Iterable[str] = ()) -> list[StepResult]:
+    """Run every step in order, continuing past failures; return each step's status.
+
+    Views are published only if the parameter ``with_view`` is true.
+    """
+    with_view = bool((params or {}).get("with_view", False))
     skipped = {s.upper() for s in skip}
     frames: dict[str, DataFrame] = {}
     results = []
@@ -162,6 +166,10 @@ def run_steps(spark: SparkSession, job: Job, names: Sequence[str],
     return [run_step(spark, step, params) for step in chosen]
 
 
+#: Session variable that holds the number of the script statement being run.
+_RUNNING = "custlake_running_statement"
+
+
 def script_text(job: Job) -> tuple[str, list[tuple[int, int, str]]]:
     """The job as one ``BEGIN ... END`` script and each statement's line span."""
     lines = ["BEGIN"]
@@ -170,6 +178,7 @@ def script_text(job: Job) -> tuple[str, list[tuple[int, int, str]]]:
         text = step.text().strip().rstrip(";")
         if step.output is not None:
             text = f"CREATE OR REPLACE TEMP VIEW `{step.output}` AS\n{text}"
+        lines.append(f"SET {_RUNNING} = {len(spans) + 1};")
         first = len(lines) + 1
         lines.extend(text.splitlines())
         lines[-1] = lines[-1] + ";"
@@ -188,9 +197,14 @@ def run_script(spark: SparkSession, job: Job, params: Mapping[str, object] | Non
     if not job.steps:
         raise ValueError(f"job {job.name} has no statements to run")
     text, spans = script_text(job)
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {_RUNNING} INT DEFAULT 0")
     try:
         spark.sql(text, args=_bind(params, text))
     except Exception as err:
+        running = spark.sql(f"SELECT {_RUNNING}").first()[0]
+        if running:
+            raise ScriptError(running, spans[running - 1][2], err) from err
+        # The script did not start: find the statement that could not be parsed.
         match = _LINE.search(str(err))
         line = int(match.group(1)) if match else None
         for index, (first, last, name) in enumerate(spans, start=1):

@@ -19,18 +19,11 @@ from custlake.sources import inputs
 JOB_VIEWS = ("vw_customer_summary", "vw_customer_orders", "vw_orders", "vw_customers")
 
 _JOIN_AND_ENRICH = f"""
-WITH joined AS (
-    SELECT c.id AS customer_id, c.name, o.order_id, o.order_date
-    FROM {{vw_customers}} c
-    JOIN {{vw_orders}} o ON c.id = o.customer_id
-),
-enriched AS (
-    SELECT *,
-           {parse_date_sql('order_date')} AS order_date_cast,
-           year({parse_date_sql('order_date')}) AS order_year
-    FROM joined
-)
-SELECT * FROM enriched
+SELECT purchases.customer_id, buyers.name, purchases.order_id, purchases.order_date,
+       {parse_date_sql('purchases.order_date')} AS order_date_cast,
+       year({parse_date_sql('purchases.order_date')}) AS order_year
+FROM {{vw_orders}} AS purchases
+INNER JOIN {{vw_customers}} AS buyers ON buyers.id = purchases.customer_id
 """
 
 _ORDERS_IN_MONTH = f"""
@@ -70,7 +63,7 @@ def bind_extracts(spark: SparkSession, customers: DataFrame, orders: DataFrame)
 def summary_without_views(spark: SparkSession, job: Job = SUMMARY_JOB,
                           params: dict | None = None) -> DataFrame:
     """Run the data steps with view publishing off; return the summarize step's result."""
-    results = run_all(spark, job.without("INSERT_INTO"), params, with_view=False)
+    results = run_all(spark, job.without("INSERT_INTO"), {**(params or {}), "with_view": False})
     failed = [r for r in results if not r.ok]
     if failed:
         raise RuntimeError(f"step {failed[0].step} failed: {failed[0].error}")
@@ -135,7 +128,7 @@ def job_view_toggle_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
 
 def job_lineage_audit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     session = _job_session(spark, tables_dir)
-    results = run_all(session, SUMMARY_JOB.without("INSERT_INTO"))
+    results = run_all(session, SUMMARY_JOB.without("INSERT_INTO"), {"with_view": True})
     return lineage_audit(session, results)
 
 

@@ -68,9 +68,8 @@ class ViewScope:
     ...     scope.register_temp_view(lambda: "SELECT 1 AS x", "vw_one")
     """
 
-    def __init__(self, spark: SparkSession, env: str = "dev"):
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.env = env
         self._views: list[tuple[str, str | None]] = []
         self._cached: list[str] = []
 

@@ -2,7 +2,7 @@
 
 Each micro-batch is reduced to the winning event per customer (latest
 ``changed_at``, then larger ``change_id``) and merged into a table keyed by
-customer id, touching only the hash buckets of the customers in the batch.
+customer id by appending the batch's own rows.
 Deletes are kept in the table as tombstones, so an older event arriving
 later can never bring a deleted customer back; readers see only live rows.
 The merge is idempotent, so a replayed batch after a restart changes
@@ -21,6 +21,7 @@ from custlake.sources import inputs
 
 CUSTOMER_COLUMNS = ("customer_id", "name", "city", "segment", "balance", "email",
                     "changed_at", "change_id")
+EVENT_ORDER = ("changed_at", "change_id")
 
 
 def change_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -36,16 +37,15 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return pick_per_key(rows, "customer_id", ["changed_at", "change_id"], latest=True)
 
 
-def _merge_batch(table: str, buckets: int):
+def _merge_batch(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(winning_changes(batch), table, "customer_id",
-                     ["changed_at", "change_id"], buckets)
+        merge_latest(winning_changes(batch), table, "customer_id", EVENT_ORDER)
     return write
 
 
 def start_customer_upsert(changes: DataFrame, table: str, checkpoint: str,
-                          buckets: int = 64, available_now: bool = True) -> StreamingQuery:
-    writer = changes.writeStream.foreachBatch(_merge_batch(table, buckets)) \
+                          available_now: bool = True) -> StreamingQuery:
+    writer = changes.writeStream.foreachBatch(_merge_batch(table)) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -53,7 +53,7 @@ def start_customer_upsert(changes: DataFrame, table: str, checkpoint: str,
 
 def read_customer_table(spark: SparkSession, table: str) -> DataFrame:
     """Live customers: rows whose winning event is an insert or update."""
-    return read_merged(spark, table).where(F.col("op") != "D").select(*CUSTOMER_COLUMNS)
+    return read_merged(spark, table, "customer_id", EVENT_ORDER).where(F.col("op") != "D").select(*CUSTOMER_COLUMNS)
 
 
 # The same results stated in DuckDB SQL, for the tests ---------------------------------

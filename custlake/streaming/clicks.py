@@ -103,10 +103,13 @@ def hourly_campaign_clicks(clicks: DataFrame, lateness_hours: int = LATENESS_HOU
                # watermark, so heartbeats still move event time forward.
                .where(F.when(F.col("_event").isNotNull(), F.col("click_id").isNotNull())
                       .otherwise(F.lit(False)))
-               .where(F.col("ingested_at") <= hour + F.expr(f"INTERVAL {lateness_hours + 1} HOURS"))
-               .dropDuplicatesWithinWatermark(["click_id"]))
-    grouped = counted.groupBy("campaign_id", F.window("_event", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("clicks"), F.sum("cost").alias("cost"))
+               .where(F.col("ingested_at") <= hour + F.expr(f"INTERVAL {lateness_hours + 1} HOURS")))
+    # Deliveries may reach the stream in any order, so the earliest is picked when the hour closes.
+    first = counted.groupBy("click_id", F.window("_event", "1 hour").alias("w")).agg(
+        F.min(F.struct("ingested_at", "campaign_id", "cost")).alias("first"))
+    grouped = first.select(F.window_time("w").alias("_hour"), "first.campaign_id", "first.cost") \
+        .groupBy("campaign_id", F.window("_hour", "1 hour").alias("w")).agg(
+            F.count(F.lit(1)).alias("clicks"), F.sum("cost").alias("cost"))
     return grouped.select("campaign_id", as_local("w.start").alias("window_start"),
                           as_local("w.end").alias("window_end"), "clicks", "cost")
 

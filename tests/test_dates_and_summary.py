@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from custlake.functions import dates
 from custlake.functions.dates import check_month, month_bounds, parse_date_sql, parse_date_text
 from custlake.operators import summary
 
@@ -154,3 +155,18 @@ def test_date_rule_matches_a_plain_python_rule_on_generated_text(spark):
         assert got == [_python_rule(t) for t in texts]
 
     check()
+
+
+def test_date_text_ends_at_its_end_and_ignores_the_time_zone(spark):
+    texts = ["2024-03-05\n", "2024-03-05 99:99", "2011-12-30", "2024-03-05 23:59:59"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Apia")
+        got = [r[0] for r in rows.select(dates.parse_date_text("t").cast("string")).collect()]
+        sql = [r[0] for r in rows.selectExpr(f"string({dates.parse_date_sql('t')})").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == sql == [None, None, "2011-12-30", "2024-03-05"]
+    with pytest.raises(ValueError):
+        dates.check_month("202506\n")

@@ -24,8 +24,8 @@ def test_merge_keeps_latest_version_and_reruns_change_nothing(spark, scratch):
     day2 = _orders(spark, [(1, "paid", "2024-01-02 09:00:00")])
     late_old = _orders(spark, [(2, "placed", "2023-12-31 23:00:00")])
     for batch in (day1, day2, day2, late_old):
-        incremental.merge_latest(batch, table, "order_id", ["updated_at"], buckets=4)
-    got = sorted((r.order_id, r.status) for r in incremental.read_merged(spark, table).collect())
+        incremental.merge_latest(batch, table, "order_id", ["updated_at"])
+    got = sorted((r.order_id, r.status) for r in incremental.read_orders(spark, table).collect())
     assert got == [(1, "paid"), (2, "placed")]
 
 
@@ -35,10 +35,10 @@ def test_daily_load_only_takes_that_day(spark, scratch):
                              (1, "paid", "2024-01-03 10:00:00")])
     incremental.load_order_day(orders, table, dt.date(2024, 1, 1))
     incremental.load_order_day(orders, table, dt.date(2024, 1, 2))
-    assert [r.status for r in incremental.read_merged(spark, table).collect()] == ["placed"]
+    assert [r.status for r in incremental.read_orders(spark, table).collect()] == ["placed"]
     incremental.load_order_day(orders, table, dt.date(2024, 1, 3))
     incremental.load_order_day(orders, table, dt.date(2024, 1, 3))
-    assert [r.status for r in incremental.read_merged(spark, table).collect()] == ["paid"]
+    assert [r.status for r in incremental.read_orders(spark, table).collect()] == ["paid"]
 
 
 def test_archive_replaces_only_written_dates(spark, scratch, tiny):

@@ -51,3 +51,12 @@ def test_spend_forecast_beats_a_constant_on_a_back_test(spark, sf001):
         F.avg((F.lit(mean) - F.col("spend_next_90d")) ** 2).alias("constant")).first()
     assert forecast.where(F.col("forecast_spend_90d") < 0).count() == 0
     assert errors.model < errors.constant
+
+
+def test_an_order_on_the_last_day_of_the_window_is_no_churn(spark):
+    orders = spark.createDataFrame(
+        [(1, 1, "2025-06-30"), (2, 2, "2025-07-01"), (3, 3, "2025-04-01")],
+        "order_id long, customer_id long, d string").selectExpr(
+        "order_id", "customer_id", "date(d) AS order_date", "'paid' AS status", "decimal(1) AS amount")
+    labels = models.churn_labels(orders, models.CHURN_CUTOFF)
+    assert {r.customer_id: r.churned for r in labels.collect()} == {1: 0, 2: 1, 3: 0}

@@ -28,7 +28,7 @@ def test_day_ranges_ignore_the_session_time_zone(spark, sf001, scratch):
             spark.conf.set("spark.sql.session.timeZone", zone)
             table = f"{scratch}/{zone.replace('/', '_')}"
             incremental.load_order_day(inputs.orders(spark, sf001), table, dt.date(2024, 1, 1))
-            counts.append(incremental.read_merged(spark, table).count())
+            counts.append(incremental.read_orders(spark, table).count())
             counts.append(marketing.click_bursts_from_tables(spark, sf001).count())
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)

@@ -81,7 +81,7 @@ def test_change_stream_upsert_handles_order_and_copies(spark, scratch):
 
     def run():
         changes.start_customer_upsert(changes.change_stream(spark, landing), table,
-                                      f"{scratch}/cp", buckets=4).awaitTermination()
+                                      f"{scratch}/cp").awaitTermination()
 
     run()
     _land(spark, older, CRM_CHANGES_SCHEMA, landing, "b", 1_700_000_100)

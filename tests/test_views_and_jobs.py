@@ -28,7 +28,7 @@ def _bound_session(spark, scratch):
     return session
 
 
-PARAMS = {"insert_id": 1, "insert_name": "Alice", "yyyymm": "202506"}
+PARAMS = {"insert_id": 1, "insert_name": "Alice", "yyyymm": "202506", "with_view": True}
 
 
 def _summary(session):
@@ -105,7 +105,7 @@ def test_missing_parameter_fails_the_step(spark, scratch):
 
 def test_view_toggle_off_publishes_nothing(spark, scratch):
     session = _bound_session(spark, scratch)
-    results = jobs.run_all(session, SUMMARY_JOB.without("INSERT_INTO"), with_view=False)
+    results = jobs.run_all(session, SUMMARY_JOB.without("INSERT_INTO"))
     assert all(r.ok for r in results)
     summary = [r for r in results if r.step == "SUMMARIZE_CUSTOMERS"][0].frame
     assert sorted((r.customer_id, r.order_count) for r in summary.collect()) == [(1, 2), (2, 1)]
@@ -114,7 +114,7 @@ def test_view_toggle_off_publishes_nothing(spark, scratch):
 
 def test_lineage_audit_counts_each_relation(spark, scratch):
     session = _bound_session(spark, scratch)
-    results = jobs.run_all(session, SUMMARY_JOB.without("INSERT_INTO"))
+    results = jobs.run_all(session, SUMMARY_JOB.without("INSERT_INTO"), {"with_view": True})
     rows = sorted(tuple(r) for r in jobs.lineage_audit(session, results).collect())
     assert rows == [
         ("LOAD_CUSTOMERS", "vw_customers", "customers", 3, 3),
@@ -187,7 +187,7 @@ def test_two_statements_in_one_step_fail_that_step_only(spark, scratch):
     session = _bound_session(spark, scratch)
     bad = jobs.Step("TWO_IN_ONE", "SELECT 1 AS x; SELECT 2 AS y", output="vw_two")
     good = jobs.Step("AFTER", "SELECT 3 AS z", output="vw_after")
-    results = jobs.run_all(session, jobs.Job("mixed", (bad, good)))
+    results = jobs.run_all(session, jobs.Job("mixed", (bad, good)), {"with_view": True})
     assert [r.ok for r in results] == [False, True]
 
 
@@ -218,3 +218,12 @@ def test_the_three_job_modes_and_the_dataframe_api_agree(spark, tmp_path):
     outcomes.append(sorted((r.customer_id, r.name, r.order_count) for r in direct.collect()))
     assert all(o == outcomes[0] for o in outcomes)
     assert outcomes[0] == [(1, "Alice", 4), (2, "Bob", 1)]
+
+
+def test_script_names_a_statement_that_raises_its_own_error(spark, scratch):
+    session = _bound_session(spark, scratch)
+    steps = (jobs.Step("FINE", "SELECT 1 AS x", output="vw_fine"),
+             jobs.Step("RAISES", "INSERT INTO {customers} (id, name) SELECT 5, raise_error('stop')", writes="customers"))
+    with pytest.raises(jobs.ScriptError) as err:
+        jobs.run_script(session, jobs.Job("raising", steps))
+    assert (err.value.index, err.value.step) == (2, "RAISES")
