@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.sources.inputs import read_input
-from custlake.sources.storage import checkpoint_root
+from custlake.sources.storage import checkpoint_root, new_workspace
 
 #: Characters between words: space, tab, line feed, vertical tab, form feed, carriage return.
 BREAKS = " \t\n\x0b\f\r"
@@ -51,6 +51,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as a Parquet table: much smaller than a checkpoint for long tables."""
+    folder = f"{new_workspace(df.sparkSession, 'table')}/rows"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], spread: list[str],
                 how: str = "left", elements: Column | None = None, salts: int = 8) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one narrow row per key.

@@ -108,7 +108,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # Most documents share nothing; only the others are moved to their anchors.
     searched = common.join_lookup(originals, listed.select("doc_id"), ["doc_id"], ["doc_id"], "left_semi") \
         .join(listed, "doc_id")
-    windows = common.saved(searched.mapInPandas(_window_rows, "doc_id long, start int, window long"))
+    windows = common.written(searched.mapInPandas(_window_rows, "doc_id long, start int, window long"))
     index = windows.groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")) \
         .where("source < last").drop("last")
     hits = common.join_lookup(windows, index, ["window"], ["doc_id"], "inner").where("source < doc_id")
