@@ -26,35 +26,41 @@ ADDED = ("n_lines", "n_removed_lines")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, a, b, words)`` for each line of at least five words.
+    """``(doc_id, line_no, words)`` for each line, in lower case."""
+    plain = F.lower("text")
+    for other in common.BREAKS.replace("\n", "")[1:]:
+        plain = F.replace(plain, F.lit(other), F.lit(" "))
+    split = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(plain, "\n")).alias("line_no", "line"))
+    return split.select("doc_id", "line_no", F.array_remove(F.split("line", " "), "").alias("words"))
 
-    ``a`` and ``b`` are two hashes of the words that together name the line.
-    """
-    split = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = split.select("doc_id", "line_no", common.words(F.lower("line")).alias("words")) \
-        .where(F.size("words") >= SHINGLE_WORDS)
-    return worded.select("doc_id", "line_no", F.xxhash64("words").alias("a"),
-                         F.xxhash64(F.lit(1), "words").alias("b"), "words")
+
+def _named(words: str) -> list[Column]:
+    """Two hashes that together name a line."""
+    return [F.xxhash64(words).alias("a"), F.xxhash64(F.lit(1), words).alias("b")]
 
 
 def _shingles(words: str) -> Column:
+    """The line's distinct shingles; none for fewer than five words."""
     def hashed(w: Column) -> Column:
-        return F.transform(F.slice(w, F.lit(1), F.size(w) - (SHINGLE_WORDS - 1)), lambda first, i: F.xxhash64(
+        count = F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0))
+        return F.transform(F.slice(w, F.lit(1), count), lambda first, i: F.xxhash64(
             first, *[F.get(w, i + n) for n in range(1, SHINGLE_WORDS)]))
     return F.array_distinct(common.let(F.col(words), hashed))
 
 
 def _group(shingle: Column) -> Column:
-    return F.pmod(shingle, F.lit(RARITY_GROUPS)).cast("int")
+    return shingle.bitwiseAND(F.lit(RARITY_GROUPS - 1)).cast("int")
 
 
 def _rarity(lines: DataFrame) -> DataFrame:
-    """One row: how many shingles of the corpus fall into each group."""
+    """One row with the rank of each group of shingles, the rarest first."""
     seen = lines.select(F.explode(_shingles("words")).alias("s")).groupBy(_group(F.col("s")).alias("g")).count()
     empty = lines.sparkSession.range(RARITY_GROUPS).select(F.col("id").cast("int").alias("g"), F.lit(0).cast("long"))
-    full = seen.union(empty).groupBy("g").agg(F.sum("count").alias("count"))
-    return common.saved(full.agg(F.transform(
-        F.array_sort(F.collect_list(F.struct("g", "count"))), lambda c: c["count"]).alias("counts")))
+    by_count = seen.union(empty).groupBy("g").agg(F.sum("count").alias("count")).agg(
+        F.array_sort(F.collect_list(F.struct("count", "g"))).alias("groups"))
+    ranked = by_count.select(F.posexplode("groups").alias("rank", "group"))
+    return common.saved(ranked.agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("group.g", "rank"))), lambda r: r["rank"].cast("long")).alias("ranks")))
 
 
 def _possible(x: str, y: str) -> Column:
@@ -65,52 +71,63 @@ def _possible(x: str, y: str) -> Column:
         & ((100 + MIN_SIMILARITY) * most >= MIN_SIMILARITY * (n_x + n_y))
 
 
-def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines ``(a, b)`` of ``pairs(x, y)`` whose full sets reach the similarity."""
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The places ``x`` of ``pairs(x, y)`` whose full sets reach the similarity."""
     pairs = common.saved(pairs.distinct())
-    needed = pairs.select("x.*").union(pairs.select("y.*")).distinct()
-    sets = common.saved(common.join_lookup(lines, needed, ["a", "b"], ["doc_id"], "inner")
-                        .dropDuplicates(["a", "b"]).select(F.struct("a", "b").alias("id"), _shingles("words").alias("set")))
+    needed = pairs.select("x.*").union(pairs.select("y.*")).distinct() \
+        .groupBy("doc_id").agg(F.collect_list("line_no").alias("_needed"))
+    holders = common.join_by_id(docs.select("doc_id", "text"), needed, F.size("_needed"), "inner")
+    sets = common.saved(
+        _lines(holders).join(pairs.select("x.*").union(pairs.select("y.*")).distinct(), ["doc_id", "line_no"])
+        .dropDuplicates(["doc_id", "line_no"])
+        .select(F.struct("doc_id", "line_no").alias("place"), _shingles("words").alias("set")))
     both = pairs.join(sets.toDF("x", "set_x"), "x").join(sets.toDF("y", "set_y"), "y")
     shared = F.size(F.array_intersect("set_x", "set_y"))
     return both.where(100 * shared >= MIN_SIMILARITY * (F.size("set_x") + F.size("set_y") - shared)) \
         .select("x.*").distinct()
 
 
-def near_repeats(lines: DataFrame, rarity: DataFrame) -> DataFrame:
-    """``(a, b)`` of each line that is similar to a different, earlier line.
+def _prefixes(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, n, prefix)`` for the first of equal lines: its set's size and rarest shingles.
+
+    A shingle is written as its group's rank, then 47 bits of its hash, so that numbers sort by rarity.
+    """
+    def prefix(ranks: Column) -> Column:
+        ordered = F.sort_array(F.transform(F.col("set"), lambda s: F.shiftleft(F.get(ranks, _group(s)), 47)
+                                           + s.bitwiseAND(F.lit((1 << 47) - 1))))
+        return F.slice(ordered, F.lit(1), F.size("set") - F.ceil(F.size("set") * MIN_SIMILARITY / 100).cast("int") + 1)
+
+    sized = lines.select("doc_id", "line_no", *_named("words"), _shingles("words").alias("set"))
+    short = sized.withColumn("_ranks", _rarity(lines).scalar()).select(
+        "doc_id", "line_no", "a", "b", F.size("set").alias("n"), common.let(F.col("_ranks"), prefix).alias("prefix"))
+    firsts = common.join_lookup(short, repeated, ["a", "b"], ["doc_id", "line_no"]) \
+        .where(F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "line_no")))
+    return common.written(firsts.select("doc_id", "line_no", "n", "prefix")).where("n > 0")
+
+
+def near_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``(doc_id, line_no)`` of each line that is similar to a different, earlier line.
 
-    Lines stand in order of document id and line number; a line's first
-    occurrence counts. The earlier line need not be kept itself.
+    Lines stand in order of document id and line number. ``repeated(a, b,
+    first)`` lists lines that occur more than once; only the first occurrence
+    is compared. The earlier line need not be kept itself.
     """
-    def prefix(counts: Column) -> Column:
-        ordered = F.sort_array(F.transform(F.col("set"), lambda s: F.struct(F.get(counts, _group(s)).alias("c"), s.alias("s"))))
-        kept = F.size("set") - F.ceil(F.size("set") * MIN_SIMILARITY / 100).cast("int") + 1
-        return F.transform(F.slice(ordered, F.lit(1), kept), lambda o: o["s"])
-
-    sized = lines.select("doc_id", "line_no", "a", "b", _shingles("words").alias("set"))
-    prefixed = common.saved(sized.withColumn("_counts", rarity.scalar()).select(
-        "a", "b", F.struct("doc_id", "line_no").alias("first"), F.size("set").alias("n"),
-        common.let(F.col("_counts"), prefix).alias("prefix")))
-    entries = prefixed.select("a", "b", "first", "n", F.posexplode("prefix").alias("i", "shingle"))
-    shared = entries.groupBy("shingle").agg(F.min("a").alias("low"), F.max("a").alias("high")) \
-        .where("low < high").select("shingle")
-    index = common.saved(
-        common.join_lookup(entries, shared, ["shingle"], ["a"], "inner")
-        .groupBy("shingle", "a", "b", "n", "i").agg(F.min("first").alias("first"))
-        .select("shingle", F.struct("first", "a", "b", "n", "i").alias("line")))
-    name = lambda line: F.struct(F.col(f"{line}.a").alias("a"), F.col(f"{line}.b").alias("b"))
+    entries = _prefixes(_lines(docs), repeated).select(
+        "doc_id", "line_no", "n", F.posexplode("prefix").alias("i", "shingle"))
+    shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
+    index = common.written(common.join_lookup(entries, shared, ["shingle"], ["doc_id", "line_no"], "inner")) \
+        .select("shingle", F.struct("doc_id", "line_no", "n", "i").alias("line"))
     earliest = index.groupBy("shingle").agg(F.min("line").alias("earliest"))
-    to_earliest = index.join(earliest, "shingle").where(F.col("line") > F.col("earliest")) \
-        .where(_possible("line", "earliest"))
-    found = common.saved(_confirmed(to_earliest.select(name("line").alias("x"), name("earliest").alias("y")), lines))
-
-    open_lines = index.select("shingle", "line", "line.a", "line.b").join(found, ["a", "b"], "left_anti") \
-        .select("shingle", "line")
-    others = index.join(earliest, "shingle").where(F.col("line") > F.col("earliest")) \
-        .select("shingle", F.col("line").alias("other"))
+    later = common.join_lookup(index, earliest, ["shingle"], ["line"]).where(F.col("line") > F.col("earliest"))
+    place = lambda line: F.struct(F.col(f"{line}.doc_id").alias("doc_id"), F.col(f"{line}.line_no").alias("line_no"))
+    found = common.saved(_confirmed(
+        later.where(_possible("line", "earliest")).select(place("line").alias("x"), place("earliest").alias("y")), docs))
+
+    others = later.select("shingle", F.col("line").alias("other"))
+    open_lines = later.select("shingle", "line", "line.doc_id", "line.line_no") \
+        .join(found, ["doc_id", "line_no"], "left_anti").select("shingle", "line")
     rest = open_lines.join(others, "shingle").where(F.col("other") < F.col("line")).where(_possible("line", "other"))
-    return found.union(_confirmed(rest.select(name("line").alias("x"), name("other").alias("y")), lines))
+    return found.union(_confirmed(rest.select(place("line").alias("x"), place("other").alias("y")), docs))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -124,16 +141,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     one document. Columns with added names are replaced; other columns stay.
     """
     docs = docs.drop(*ADDED)
-    lines = _lines(docs)
-    near = common.saved(near_repeats(lines, _rarity(lines)))
+    named = common.written(_lines(docs).select(
+        "doc_id", "line_no", F.size("words").alias("n_words"), *_named("words"))).where(F.col("n_words") >= SHINGLE_WORDS)
     place = F.struct("doc_id", "line_no")
-    named = lines.select("doc_id", "line_no", "a", "b")
-    repeated = named.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")) \
-        .where("copies > 1").select("a", "b", "first", F.lit(False).alias("near"))
-    rules = repeated.union(near.select("a", "b", F.lit(None).cast(repeated.schema["first"].dataType), F.lit(True))) \
-        .groupBy("a", "b").agg(F.max("first").alias("first"), F.max("near").alias("near"))
-    removed = common.join_lookup(named, rules, ["a", "b"], ["doc_id"], "inner") \
-        .where(F.col("near") | (place > F.col("first"))) \
+    repeated = common.saved(named.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+                            .where("copies > 1").drop("copies"))
+    near = common.saved(near_repeats(docs, repeated))
+    rules = repeated.join(near.select(place.alias("first"), F.lit(True).alias("near")), "first", "left")
+    copies = common.join_lookup(named, rules, ["a", "b"], ["doc_id", "line_no"], "inner") \
+        .where(F.col("near").isNotNull() | (place > F.col("first")))
+    removed = copies.select("doc_id", "line_no").union(near) \
         .groupBy("doc_id").agg(F.collect_set("line_no").alias("_removed"))
     marked = common.join_by_id(docs, removed, F.size("_removed"))
 
