@@ -21,7 +21,7 @@ from custlake.llm import common
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75
 #: Rarity is counted in this many groups of shingles, so the table of counts has a fixed size.
-RARITY_GROUPS = 1 << 16
+RARITY_GROUPS = 1 << 15
 ADDED = ("n_lines", "n_removed_lines")
 
 
@@ -53,14 +53,13 @@ def _group(shingle: Column) -> Column:
 
 
 def _rarity(lines: DataFrame) -> DataFrame:
-    """One row with the rank of each group of shingles, the rarest first."""
+    """One row with each group's level from 0 to 127: four for each doubling of its shingles in the corpus."""
     seen = lines.select(F.explode(_shingles("words")).alias("s")).groupBy(_group(F.col("s")).alias("g")).count()
     empty = lines.sparkSession.range(RARITY_GROUPS).select(F.col("id").cast("int").alias("g"), F.lit(0).cast("long"))
-    by_count = seen.union(empty).groupBy("g").agg(F.sum("count").alias("count")).agg(
-        F.array_sort(F.collect_list(F.struct("count", "g"))).alias("groups"))
-    ranked = by_count.select(F.posexplode("groups").alias("rank", "group"))
-    return common.saved(ranked.agg(F.transform(
-        F.array_sort(F.collect_list(F.struct("group.g", "rank"))), lambda r: r["rank"].cast("long")).alias("ranks")))
+    levels = seen.union(empty).groupBy("g").agg(
+        F.least(F.lit(127), F.round(4 * F.log2(1 + F.sum("count")))).cast("byte").alias("level"))
+    return common.saved(levels.agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("g", "level"))), lambda c: c["level"]).alias("levels")))
 
 
 def _possible(x: str, y: str) -> Column:
@@ -90,16 +89,16 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def _prefixes(lines: DataFrame, repeated: DataFrame) -> DataFrame:
     """``(doc_id, line_no, n, prefix)`` for the first of equal lines: its set's size and rarest shingles.
 
-    A shingle is written as its group's rank, then 47 bits of its hash, so that numbers sort by rarity.
+    A shingle is written as its group's level, then 56 bits of its hash, so that numbers sort by rarity.
     """
-    def prefix(ranks: Column) -> Column:
-        ordered = F.sort_array(F.transform(F.col("set"), lambda s: F.shiftleft(F.get(ranks, _group(s)), 47)
-                                           + s.bitwiseAND(F.lit((1 << 47) - 1))))
+    def prefix(levels: Column) -> Column:
+        ordered = F.sort_array(F.transform(F.col("set"), lambda s: F.shiftleft(F.get(levels, _group(s)).cast("long"), 56)
+                                           + s.bitwiseAND(F.lit((1 << 56) - 1))))
         return F.slice(ordered, F.lit(1), F.size("set") - F.ceil(F.size("set") * MIN_SIMILARITY / 100).cast("int") + 1)
 
     sized = lines.select("doc_id", "line_no", *_named("words"), _shingles("words").alias("set"))
-    short = sized.withColumn("_ranks", _rarity(lines).scalar()).select(
-        "doc_id", "line_no", "a", "b", F.size("set").alias("n"), common.let(F.col("_ranks"), prefix).alias("prefix"))
+    short = sized.withColumn("_levels", _rarity(lines).scalar()).select(
+        "doc_id", "line_no", "a", "b", F.size("set").alias("n"), common.let(F.col("_levels"), prefix).alias("prefix"))
     firsts = common.join_lookup(short, repeated, ["a", "b"], ["doc_id", "line_no"]) \
         .where(F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "line_no")))
     return common.written(firsts.select("doc_id", "line_no", "n", "prefix")).where("n > 0")
