@@ -26,8 +26,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without lines that repeat an earlier one."""
-    return _with_length(line_dedup.remove_repeated_lines(docs), docs.columns)
+    """The documents without lines that repeat an earlier one; those with nothing else go."""
+    left = line_dedup.remove_repeated_lines(docs).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    return _with_length(left, docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
