@@ -31,7 +31,8 @@ SESSION_GAP_MINUTES = 30
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Current orders whose non-NULL customer id names no CRM customer."""
     current = orders_current_state(orders).where(F.col("customer_id").isNotNull())
-    known = customers.where(F.col("id").isNotNull()).select("id").distinct()
+    # Repeated ids do no harm here; without an aggregate before the join, a hot customer can be split.
+    known = customers.where(F.col("id").isNotNull()).select("id")
     return current.join(known, current.customer_id == known.id, "left_anti").select(
         "order_id", "customer_id", "order_date", "amount", "status")
 

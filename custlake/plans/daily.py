@@ -37,7 +37,7 @@ from custlake.operators.summary import REPORT_MONTH
 from custlake.sources import inputs
 from custlake.sources.extract import SourceSpec, extract
 from custlake.sources.storage import make_dirs, staging_path, swap_into_place
-from custlake.sources.tables import read_path, table_path, write_path
+from custlake.sources.tables import TableNotFoundError, read_path, table_path, write_path
 
 REPORT_SCHEMA = StructType([
     StructField("segment", StringType(), True),
@@ -123,12 +123,20 @@ def publish_report(unified: DataFrame, current_orders: DataFrame, current_custom
     return read_report(spark, paths["monthly_report"]).where(F.col("yyyymm") == run_month)
 
 
+def _published(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return read_path(spark, table)
+    except TableNotFoundError:
+        return None
+
+
 def run_daily_job(spark: SparkSession, specs: Sequence[SourceSpec], root: str, run_month: str,
-                  stop_after: str | None = None) -> DataFrame:
+                  stop_after: str | None = None) -> DataFrame | None:
     """Run the daily job into warehouse ``root``; return the unified table read back.
 
     ``stop_after`` ends the run after the named stage (one of ``STAGES``),
-    which is how a run interrupted midway is reproduced.
+    which is how a run interrupted midway is reproduced. The result is None if
+    the run stops before any run has published the unified table.
     """
     run_month = check_month(run_month)
     if stop_after is not None and stop_after not in STAGES:
@@ -137,14 +145,14 @@ def run_daily_job(spark: SparkSession, specs: Sequence[SourceSpec], root: str, r
 
     frames = extract(spark, specs)
     if stop_after == "extract":
-        return read_path(spark, paths["unified_customers"])
+        return _published(spark, paths["unified_customers"])
 
     write_checked(clean_validate(frames["customers"]),
                   paths["clean_customers"], paths["quarantine_customers"])
     write_checked(validate_orders(frames["orders"], frames["customers"]),
                   paths["clean_orders"], paths["quarantine_orders"])
     if stop_after == "validate":
-        return read_path(spark, paths["unified_customers"])
+        return _published(spark, paths["unified_customers"])
 
     clean = read_path(spark, paths["clean_customers"]).withColumn(
         "failed_rules", F.array().cast("array<string>"))

@@ -71,7 +71,8 @@ def test_interrupted_daily_job_rerun_equals_one_clean_run(spark, scratch, tiny):
     specs = daily.source_specs(tiny)
     clean_root, rerun_root = f"{scratch}/clean", f"{scratch}/rerun"
     daily.run_daily_job(spark, specs, clean_root, "202406")
-    daily.run_daily_job(spark, specs, rerun_root, "202406", stop_after="publish_unified")
+    for stage in daily.STAGES:
+        daily.run_daily_job(spark, specs, rerun_root, "202406", stop_after=stage)
     daily.run_daily_job(spark, specs, rerun_root, "202406")
     for name, path in daily.warehouse_tables(clean_root).items():
         other = daily.warehouse_tables(rerun_root)[name]
