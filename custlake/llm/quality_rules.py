@@ -5,10 +5,8 @@ repeated three-word runs. The third looks across documents: a line that many
 documents of a host carry (a menu, a notice, a licence) is boilerplate. Its
 words are taken out, and a document of which little is left is rejected.
 
-Copies of one document must not turn its own lines into boilerplate. A line
-therefore counts once for each different text around it, recognised by the
-smallest line hash of the rest of the document, and it has to appear in
-different surroundings most of the time.
+Copies of one document must not turn its own lines into boilerplate. Documents
+of a host with the same lines therefore count as one.
 """
 
 from __future__ import annotations
@@ -86,17 +84,12 @@ def boilerplate_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     host has at most a hundred times as many as an average document has lines.
     """
     key = F.coalesce(F.concat(F.lit("="), host), F.lit("")).alias("_host")
-    hashes = F.sort_array(F.array_distinct(F.transform(
-        F.array_remove(plain_lines(F.col("text")), ""), lambda line: F.xxhash64(line))))
+    hashes = F.transform(F.array_remove(plain_lines(F.col("text")), ""), lambda line: F.xxhash64(line))
     lined = docs.select(key, hashes.alias("hashes"))
     sizes = docs.groupBy(key).agg(F.count(F.lit(1)).alias("documents"))
-    placed = lined.select("_host", F.get("hashes", F.lit(0)).alias("low"), F.get("hashes", F.lit(1)).alias("next"),
-                          F.explode("hashes").alias("line"))
-    rest = F.when(F.col("line") == F.col("low"), F.col("next")).otherwise(F.col("low"))
-    seen = placed.groupBy("_host", "line", rest.alias("rest")).agg(F.count(F.lit(1)).alias("copies"))
-    spread = seen.groupBy("_host", "line").agg(
-        F.count("rest").alias("different"), F.sum("copies").alias("copies")) \
-        .where((F.col("different") > MIN_LINE_DOCUMENTS) & (2 * F.col("different") > F.col("copies")))
+    seen = lined.select("_host", F.xxhash64("hashes").alias("whole"), F.explode("hashes").alias("line")).distinct()
+    spread = seen.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("different")) \
+        .where(F.col("different") > MIN_LINE_DOCUMENTS)
     return spread.join(sizes, "_host").where(F.col("different") > MAX_LINE_SHARE * F.col("documents")) \
         .groupBy("_host").agg(F.collect_list("line").alias("_boilerplate"))
 

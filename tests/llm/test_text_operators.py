@@ -128,6 +128,17 @@ def test_boilerplate_lines_need_different_documents(spark, no_docs):
     assert quality_rules.judge_documents(no_docs).count() == 0
 
 
+def test_pages_of_shared_lines_are_rejected(spark):
+    # Made-up pages: ten lines of a template and three of their own.
+    shared = [f"template line {chr(97 + k)} with some words for all pages" for k in range(10)]
+    own = lambda n: [f"own {chr(97 + n % 26)}{chr(97 + n // 26)} {chr(97 + k)}" for k in range(3)]
+    rows = [(n, "\n".join(shared + own(n)), "h") for n in range(200)]
+    out = quality_rules.judge_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), clean=True).collect()
+    assert {r.doc_id: r.text for r in out} == {n: "\n".join(own(n)) for n in range(200)}
+    assert all(not r.kept and r.n_words - r.n_boilerplate_words == 9 for r in out)
+
+
 def test_leaks_are_found_with_and_without_edits(spark, docs):
     item = "which of these invented planets has the longest day and why does it turn so slowly"
     rows = [(1, f"before {item} after"), (2, item.replace("longest", "longst").upper()), (3, item[:40]), (4, None)]
