@@ -19,9 +19,8 @@ from custlake.llm import common
 MIN_WORDS = 50
 #: Highest share (percent) of words that stand in repeated three-word runs.
 MAX_REPEATED = 50
-#: A line is boilerplate above this many different documents of its host and this share of them.
+#: A line is boilerplate above this many different documents of its host, however large the host is.
 MIN_LINE_DOCUMENTS = 20
-MAX_LINE_SHARE = 0.01
 #: A document is rejected if less than this share of its words is left.
 MIN_WORDS_LEFT = 0.2
 SYMBOL = "[#*$%&|<>]"
@@ -77,21 +76,24 @@ def _n_words(plain_line: Column) -> Column:
     return F.length(plain_line) - F.length(F.replace(plain_line, F.lit(" "))) + 1
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``(_host, _boilerplate)``: the hashes of each host's boilerplate lines.
+def _line_hashes(text: str) -> Column:
+    """The hashes of the plain lines that are not empty."""
+    return F.transform(F.array_remove(plain_lines(F.col(text)), ""), lambda line: F.xxhash64(line))
 
-    The list is short: a line needs one percent of a host's documents, so a
-    host has at most a hundred times as many as an average document has lines.
+
+def boilerplate_lines(hosted: DataFrame) -> DataFrame:
+    """``(_host, _whole, _boilerplate)``: the hashes of the boilerplate lines in documents that have any.
+
+    ``hosted`` has ``_host`` and ``text``. Documents of a host with the same
+    lines share one row, named by the hash ``_whole`` of all line hashes.
     """
-    key = F.coalesce(F.concat(F.lit("="), host), F.lit("")).alias("_host")
-    hashes = F.transform(F.array_remove(plain_lines(F.col("text")), ""), lambda line: F.xxhash64(line))
-    lined = docs.select(key, hashes.alias("hashes"))
-    sizes = docs.groupBy(key).agg(F.count(F.lit(1)).alias("documents"))
-    seen = lined.select("_host", F.xxhash64("hashes").alias("whole"), F.explode("hashes").alias("line")).distinct()
+    lined = hosted.select("_host", _line_hashes("text").alias("hashes"))
+    seen = common.written(lined.select(
+        "_host", F.xxhash64("hashes").alias("_whole"), F.explode("hashes").alias("line")).distinct())
     spread = seen.groupBy("_host", "line").agg(F.count(F.lit(1)).alias("different")) \
-        .where(F.col("different") > MIN_LINE_DOCUMENTS)
-    return spread.join(sizes, "_host").where(F.col("different") > MAX_LINE_SHARE * F.col("documents")) \
-        .groupBy("_host").agg(F.collect_list("line").alias("_boilerplate"))
+        .where(F.col("different") > MIN_LINE_DOCUMENTS).select("_host", "line")
+    return common.join_lookup(seen, spread, ["_host", "line"], ["_whole"], "inner") \
+        .groupBy("_host", "_whole").agg(F.collect_list("line").alias("_boilerplate"))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", clean: bool = False) -> DataFrame:
@@ -107,8 +109,8 @@ def judge_documents(docs: DataFrame, host: str = "source", clean: bool = False)
     """
     docs = docs.drop(*ADDED)
     hosted = docs.withColumn("_host", F.coalesce(F.concat(F.lit("="), host), F.lit("")))
-    known = common.join_lookup(hosted, boilerplate_lines(docs, host), ["_host"], ["text"],
-                               elements=F.size("_boilerplate"))
+    known = common.join_lookup(hosted.withColumn("_whole", F.xxhash64(_line_hashes("text"))), boilerplate_lines(hosted),
+                               ["_host", "_whole"], ["text"], elements=F.size("_boilerplate"))
     text = F.coalesce("text", F.lit(""))
     written = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(common.BREAKS)) != "")
     common_lines = F.coalesce("_boilerplate", F.array().cast("array<bigint>"))

@@ -139,6 +139,14 @@ def test_pages_of_shared_lines_are_rejected(spark):
     assert all(not r.kept and r.n_words - r.n_boilerplate_words == 9 for r in out)
 
 
+def test_boilerplate_limit_does_not_grow_with_the_host(spark):
+    # Made-up texts: a notice on 30 of 4,000 documents.
+    rows = [(n, f"text {chr(97 + n % 26)} {chr(97 + n // 26 % 26)} {chr(97 + n // 676)}" + "\nall rights reserved" * (n < 30), "h")
+            for n in range(4000)]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert judged.where("n_boilerplate_words = 3").count() == 30 == judged.where("n_boilerplate_words > 0").count()
+
+
 def test_leaks_are_found_with_and_without_edits(spark, docs):
     item = "which of these invented planets has the longest day and why does it turn so slowly"
     rows = [(1, f"before {item} after"), (2, item.replace("longest", "longst").upper()), (3, item[:40]), (4, None)]
