@@ -192,6 +192,15 @@ def test_main_text_follows_the_host(spark):
         **{i: f"T&{i}\n\nSome long text of page {i}\n\nMore text here" for i in range(3)}, 9: ""}
 
 
+def test_only_the_hidden_attribute_hides():
+    page = "<div {}><p>Some text</p></div>"
+    for shown in ('style="overflow:hidden"', 'aria-hidden="false"', "title='hidden places'", "data-hidden", "alt=a/hidden",
+                  'title="x class=menu"'):
+        assert html_text.extract(page.format(shown), None) == "Some text"
+    for left_out in ("hidden", 'id="a" HIDDEN=""', "class=menu", "data-x='1' role = 'navigation'"):
+        assert html_text.extract(page.format(left_out), None) == ""
+
+
 def test_forest_finds_held_out_secrets(spark, no_docs):
     draw = random.Random(5)
     # Made-up credentials and card numbers.
