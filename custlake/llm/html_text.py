@@ -1,9 +1,10 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
 Each page scores its containers (article, main, section, div, ...) by the
-text they hold outside links. Its best container votes for its generalised
-path: tags and classes from the root, with digits replaced, so that pages
-made from one template vote for the same path. Spark adds up the votes per
+text they hold outside links. The best one may be only a part of the text, so
+the article around it votes for its generalised path: tags and classes from
+the root, with digits replaced, so that pages made from one template vote for
+the same path. Spark adds up the votes per
 host, and every page is then read again at its host's winning path. A page
 without that path uses its own best container.
 """
@@ -42,6 +43,8 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 #: Elements in which an open paragraph or list item is not ended from inside.
 SCOPES = frozenset("article aside body blockquote div footer header main nav ol section table td th ul".split())
 CONTAINERS = frozenset("article blockquote body div main section table td".split())
+#: Containers that are a part of the text around them.
+PARTS = frozenset(("section", "blockquote"))
 #: Elements that never belong to the article.
 LEFT_OUT = frozenset(
     "nav footer aside form button select dialog menu svg object canvas audio video fieldset head".split())
@@ -154,8 +157,28 @@ def blocks(page: str) -> Iterator[Block]:
     yield from flush()
 
 
+def _tags(paths: tuple[str, ...]) -> list[str]:
+    return [path[len(outer) + 1:].split(".")[0] for outer, path in zip(("", *paths), paths)]
+
+
+def _whole_text(path: str, found: list[Block]) -> str:
+    """The path of the whole text that the container at ``path`` belongs to.
+
+    This is the outermost article, or the main element if it has text of its
+    own or no article. Without either, it is the outermost container that has
+    text of its own. Text in sections and quotes belongs to what is around them.
+    """
+    around = next(paths[:paths.index(path) + 1] for paths, _, _ in found if path in paths)
+    holders = {next((p for p, tag in zip(reversed(paths), reversed(_tags(paths))) if tag not in PARTS), "")
+               for paths in {paths for paths, text, links in found if len(text) > 2 * links}}
+    articles = [(p, tag) for p, tag in zip(around, _tags(around)) if tag in ("article", "main")]
+    if articles:
+        return next((p for p, tag in articles if tag == "article" or p in holders), articles[0][0])
+    return next((p for p in around if p in holders), path)
+
+
 def best_container(found: list[Block]) -> tuple[str, int]:
-    """The path with the highest score, and the score.
+    """The path of the text around the container with the highest score, and the score.
 
     A block gives its characters outside links to its innermost container and
     half of them to the next one, so that a container of many sections wins
@@ -169,7 +192,7 @@ def best_container(found: list[Block]) -> tuple[str, int]:
     if not scores:
         return "", 0
     path = min(scores, key=lambda p: (-scores[p], p.count("/"), p))
-    return path, int(scores[path])
+    return _whole_text(path, found), int(scores[path])
 
 
 def extract(page: str | None, path: str | None) -> str:

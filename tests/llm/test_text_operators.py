@@ -201,6 +201,19 @@ def test_only_the_hidden_attribute_hides():
         assert html_text.extract(page.format(left_out), None) == ""
 
 
+def test_main_text_keeps_title_and_lead_outside_the_longest_part():
+    long = "<p>" + "made up text " * 40 + "</p>"
+    start = "<h1>Title</h1><p>lead</p>"
+    for page in (f"<article>{start}<div class=content>{long}</div></article>",
+                 f"<main>{start}<article>{long}</article></main>",
+                 f"<main><div class=top>{start}</div><div class=w-1/2>{long}</div></main>",
+                 f"<article>{start}<section class=s>{long}</section><section class=s>{long}</section></article>",
+                 f"<div class=post>{start}<blockquote>{long}</blockquote></div>",
+                 f"<div class=post>{start}<table><tr><td>{long}</table></div>"):
+        text = html_text.extract(f"<body><div class=side><p>Elsewhere</p></div>{page}</body>", None)
+        assert text.startswith("Title\n\nlead\n\nmade up text") and "Elsewhere" not in text
+
+
 def test_forest_finds_held_out_secrets(spark, no_docs):
     draw = random.Random(5)
     # Made-up credentials and card numbers.
