@@ -1,6 +1,8 @@
 """Find passwords, tokens and keys in texts, with a random forest against false alarms.
 
-Candidates are long words with digits or many capitals. Each gets features of
+Candidates are long runs of letters and digits, keys of known formats, and
+whatever is assigned to a password or token. A word may hold several, as in
+JSON without spaces, query strings and connection URLs. Each gets features of
 the value (length, changes between kinds of characters, variety, how much of
 it common words cover), of the document's path and of the words around it. A
 random forest learns from labelled findings which candidates are secrets.
@@ -22,32 +24,61 @@ MIN_LENGTH = 12
 TRAINING_ROWS = 20_000
 #: The most frequent words of at least four letters serve as the dictionary.
 DICTIONARY_WORDS = 300
-VALUE = r"([A-Za-z0-9+/_.\-]{12,}={0,2})[^A-Za-z0-9+/_=\-]*$"
+KEY_FORMATS = r"(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,})"
+#: A name such as db_password with the sign that assigns a value to it.
+ASSIGNED = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api.?key)[\w.\-]{0,40}[\"'\]]{0,3}\s*(?:=>|:=|[=:])\s*[\"']?"
+#: What stands before a value in the same word: a name and sign, or the user in a URL.
+LEAD = rf"^(?:[\w.\-]{{0,60}}?{ASSIGNED}|://[^\s:/@]*:)"
+_RUN = r"[A-Za-z0-9+/_.\-]"
+CANDIDATE = "|".join((
+    rf"[\w.\-]{{0,60}}?{ASSIGNED}[^\s\"'&]+?(?=[.,;)\]}}>]*(?:[\s\"'&]|$)|[,;][\w.\-]+[:=])",
+    r"://[^\s:/@]*:[^\s/]+(?=@)",
+    rf"(?<![A-Za-z0-9]){KEY_FORMATS}(?![A-Za-z0-9])",
+    # A run from its start, unless it is a name that gets a value or holds a key of a known format.
+    rf"(?:(?<=//)|(?<!{_RUN}))(?!//|[A-Za-z_.\-]++[\"']?[:=]|{_RUN}*?(?<![A-Za-z0-9]){KEY_FORMATS}(?![A-Za-z0-9]))"
+    rf"{_RUN}{{11,}}[A-Za-z0-9+/_\-](?:={{1,2}}(?![A-Za-z0-9]))?"))
 SECRET_WORDS = r"(?i)pass(word|wd)?|pwd|secret|token|api.?key|auth|credential|private"
 HARMLESS_WORDS = r"(?i)sha\d*|md5|commit|checksum|uuid|isbn|phone|card|version|example"
 SAMPLE_PATHS = r"(?i)test|example|sample|fixture|docs?/"
 #: Keys of these formats are secrets whatever the model says.
-KNOWN_SECRET = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,})$"
+KNOWN_SECRET = f"^{KEY_FORMATS}$"
 KNOWN_HARMLESS = r"^[0-9.\-]+$|^[A-Za-z]+$|^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$|^(www\.|[a-z0-9.\-]+\.(com|org|net)\b)"
 FEATURES = ("length", "changes", "variety", "digits", "upper", "covered", "is_hex", "sample_path",
             "secret_near", "harmless_near")
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """``(doc_id, path, word_no, before, value, after)`` for each word that could be a secret."""
+    """``(doc_id, path, word_no, before, value, after)`` for each value that could be a secret.
+
+    A value has no white space; of a quoted passphrase the first word is found.
+    """
     def around(words: Column) -> Column:
-        placed = F.transform(words, lambda word, i: F.when(F.length(word) >= MIN_LENGTH, F.struct(
+        def possible(word: Column, i: Column) -> Column:
+            long = (F.length(word) >= MIN_LENGTH) & word.rlike("[0-9]|[A-Z]{8}")
+            sign = F.contains(word, F.lit("=")) | F.contains(word, F.lit(":")) \
+                | F.coalesce(F.right(F.get(words, i - 1), F.lit(1)).isin("=", ":", ">"), F.lit(False))
+            return long | (sign & F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1), word).rlike(f"{ASSIGNED}|://.*:.*@"))
+
+        placed = F.transform(words, lambda word, i: F.when(possible(word, i), F.struct(
             i.alias("word_no"), word.alias("word"),
             F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1)).alias("before"),
             F.coalesce(F.get(words, i + 1), F.lit("")).alias("after"))))
-        return F.filter(placed, lambda p: p.isNotNull() & p["word"].rlike("[0-9]|[A-Z]{8}"))
+        return F.filter(placed, lambda p: p.isNotNull())
+
     found = docs.select("doc_id", F.col(path).alias("path"),
                         F.inline(common.let(common.words("text"), around)))
-    value = F.regexp_extract("word", VALUE, 1)
-    return found.withColumn("value", value).where("value != ''").select(
-        "doc_id", "path", "word_no",
-        F.concat_ws(" ", "before", F.expr("left(word, greatest(0, instr(word, value) - 1))")).alias("before"),
-        "value", "after")
+    # A value may follow its name and sign as a word of its own; it is then read as if they stood in one word.
+    sign = F.regexp_extract("word", "^(?:=>|:=|[=:])?[\"']?", 0)
+    follows = F.concat_ws(" ", "before", sign).rlike(f"{ASSIGNED}$") & (F.length("word") > F.length(sign))
+    read = found.withColumn("_name", F.when(follows, F.lit("token=")).otherwise("")) \
+        .withColumn("_read", F.when(follows, F.concat(F.lit("token="), F.substr("word", F.length(sign) + 1))).otherwise(F.col("word"))) \
+        .withColumn("_sign", F.when(follows, sign).otherwise(""))
+    each = read.withColumn("_match", F.explode(F.array_distinct(F.regexp_extract_all("_read", F.lit(CANDIDATE), F.lit(0)))))
+    value = F.regexp_replace("_match", LEAD, "")
+    start = F.instr("_read", F.col("_match")) + F.length("_match") - F.length("value") - 1
+    left = F.concat("_sign", F.substr("_read", F.length("_name") + 1, F.greatest(F.lit(0), start - F.length("_name"))))
+    return each.withColumn("value", value).where("value != ''").select(
+        "doc_id", "path", "word_no", F.concat_ws(" ", "before", left).alias("before"), "value", "after")
 
 
 def frequent_words(docs: DataFrame) -> list[str]:
@@ -80,8 +111,10 @@ def add_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
 
 def label_known(found: DataFrame) -> DataFrame:
     """Findings of known formats with ``label`` 1.0 or 0.0; others are left out."""
-    assigned = F.col("before").rlike(r"(?i)(password|passwd|pwd|secret|token|api.?key)\s*[=:]\s*[\"']?$")
-    label = F.when(F.col("value").rlike(KNOWN_SECRET) | assigned, 1.0).when(F.col("value").rlike(KNOWN_HARMLESS), 0.0)
+    # A plain word after "password:" may be prose, so it teaches nothing.
+    assigned, plain = F.col("before").rlike(f"{ASSIGNED}$"), F.col("value").rlike("^[A-Za-z]+$")
+    label = F.when(F.col("value").rlike(KNOWN_SECRET) | (assigned & ~plain), 1.0) \
+        .when(F.col("value").rlike(KNOWN_HARMLESS) & ~assigned, 0.0)
     return found.withColumn("label", label).where("label is not null")
 
 

@@ -223,3 +223,22 @@ def test_forest_finds_held_out_secrets(spark, no_docs):
     found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert len(found) == 200 and sum(r.is_secret == bool(r.doc_id % 2) for r in found) >= 190
     assert secret_scan.scan_secrets(no_docs).count() == 0
+
+
+def test_every_value_in_a_word_is_a_candidate(spark):
+    # Made-up credentials.
+    key, code = "AKIA" + "ABCD1234" * 2, "0a1b2c3d" * 5
+    texts = {
+        f'{{"key":"{key}","region":"eu-west-1","password":"p!1"}}': {key, "p!1"},
+        f"see http://h/x?token={code}&v=1 there": {code},
+        "postgres://user:s3c@ret!@host/db": {"s3c@ret!"},
+        f"https://{key}@host/": {key},
+        'db_password = "a@b!c" and': {"a@b!c"},
+        '"api_key": "x9", next': {"x9"},
+        f'token = "{code}"': {code},
+        f"id {code}.": {code},
+        "no secret here": set(),
+    }
+    found = secret_scan.candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+                                   .withColumn("source", F.lit("s"))).collect()
+    assert {i: {r.value for r in found if r.doc_id == i} for i in range(len(texts))} == dict(enumerate(texts.values()))
