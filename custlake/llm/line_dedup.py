@@ -1,11 +1,13 @@
 """Remove lines that repeat an earlier line, exactly or nearly.
 
-Lines are compared as sets of five-word shingles; two lines match at a
-Jaccard similarity of 0.75. The search is an exact set-similarity join: with
-the shingles of every line in one order, rare ones first, two matching lines
-must share one within the first quarter of each. Only those prefixes are
-indexed. Set sizes and the place of the shared shingle rule out most
-remaining pairs before the full sets are compared.
+Lines are compared as sets of words; two lines match at a Jaccard similarity
+of 0.75. The search is an exact set-similarity join: with the words of every
+line in one order, rare ones first, two matching lines must share one within
+the first quarter of each, and two if the quarter is one word longer. Only
+those prefixes are indexed: by pairs of words for short lines, as single words
+are too common there, and by single words for long lines, which have too many
+pairs. Set sizes and the place of the shared words rule out most remaining
+pairs of lines before the full sets are compared.
 
 Groups of near copies are settled against their earliest line first. Only
 lines that do not match it are compared with the other earlier lines.
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 
 from custlake.llm import common
 
-SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75
-#: Rarity is counted in this many groups of shingles, so the table of counts has a fixed size.
+#: Lines of up to this many different words are indexed by pairs of words.
+PAIRED_WORDS = 40
+#: Rarity is counted in this many groups of words, so the table of counts has a fixed size.
 RARITY_GROUPS = 1 << 15
 ADDED = ("n_lines", "n_removed_lines")
 
@@ -39,22 +42,18 @@ def _named(words: str) -> list[Column]:
     return [F.xxhash64(words).alias("a"), F.xxhash64(F.lit(1), words).alias("b")]
 
 
-def _shingles(words: str) -> Column:
-    """The line's distinct shingles; none for fewer than five words."""
-    def hashed(w: Column) -> Column:
-        count = F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0))
-        return F.transform(F.slice(w, F.lit(1), count), lambda first, i: F.xxhash64(
-            first, *[F.get(w, i + n) for n in range(1, SHINGLE_WORDS)]))
-    return F.array_distinct(common.let(F.col(words), hashed))
+def _tokens(words: str) -> Column:
+    """The hashes of the line's distinct words."""
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
-def _group(shingle: Column) -> Column:
-    return shingle.bitwiseAND(F.lit(RARITY_GROUPS - 1)).cast("int")
+def _group(token: Column) -> Column:
+    return token.bitwiseAND(F.lit(RARITY_GROUPS - 1)).cast("int")
 
 
 def _rarity(lines: DataFrame) -> DataFrame:
-    """One row with each group's level from 0 to 127: four for each doubling of its shingles in the corpus."""
-    seen = lines.select(F.explode(_shingles("words")).alias("s")).groupBy(_group(F.col("s")).alias("g")).count()
+    """One row with each group's level from 0 to 127: four for each doubling of its words in the corpus."""
+    seen = lines.select(F.explode(_tokens("words")).alias("s")).groupBy(_group(F.col("s")).alias("g")).count()
     empty = lines.sparkSession.range(RARITY_GROUPS).select(F.col("id").cast("int").alias("g"), F.lit(0).cast("long"))
     levels = seen.union(empty).groupBy("g").agg(
         F.least(F.lit(127), F.round(4 * F.log2(1 + F.sum("count")))).cast("byte").alias("level"))
@@ -63,7 +62,7 @@ def _rarity(lines: DataFrame) -> DataFrame:
 
 
 def _possible(x: str, y: str) -> Column:
-    """Whether two lines can still match, given sizes and places of a shared prefix shingle."""
+    """Whether two lines can still match, given sizes and places of what their prefixes share."""
     n_x, n_y = F.col(f"{x}.n"), F.col(f"{y}.n")
     most = 1 + F.least(n_x - F.col(f"{x}.i") - 1, n_y - F.col(f"{y}.i") - 1)
     return (100 * F.least(n_x, n_y) >= MIN_SIMILARITY * F.greatest(n_x, n_y)) \
@@ -79,7 +78,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     sets = common.saved(
         _lines(holders).join(pairs.select("x.*").union(pairs.select("y.*")).distinct(), ["doc_id", "line_no"])
         .dropDuplicates(["doc_id", "line_no"])
-        .select(F.struct("doc_id", "line_no").alias("place"), _shingles("words").alias("set")))
+        .select(F.struct("doc_id", "line_no").alias("place"), _tokens("words").alias("set")))
     both = pairs.join(sets.toDF("x", "set_x"), "x").join(sets.toDF("y", "set_y"), "y")
     shared = F.size(F.array_intersect("set_x", "set_y"))
     return both.where(100 * shared >= MIN_SIMILARITY * (F.size("set_x") + F.size("set_y") - shared)) \
@@ -87,16 +86,16 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(lines: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, n, prefix)`` for the first of equal lines: its set's size and rarest shingles.
+    """``(doc_id, line_no, n, prefix)`` for the first of equal lines: its set's size and rarest words.
 
-    A shingle is written as its group's level, then 56 bits of its hash, so that numbers sort by rarity.
+    A word is written as its group's level, then 56 bits of its hash, so that numbers sort by rarity.
     """
     def prefix(levels: Column) -> Column:
         ordered = F.sort_array(F.transform(F.col("set"), lambda s: F.shiftleft(F.get(levels, _group(s)).cast("long"), 56)
                                            + s.bitwiseAND(F.lit((1 << 56) - 1))))
-        return F.slice(ordered, F.lit(1), F.size("set") - F.ceil(F.size("set") * MIN_SIMILARITY / 100).cast("int") + 1)
+        return F.slice(ordered, F.lit(1), F.size("set") - F.ceil(F.size("set") * MIN_SIMILARITY / 100).cast("int") + 2)
 
-    sized = lines.select("doc_id", "line_no", *_named("words"), _shingles("words").alias("set"))
+    sized = lines.select("doc_id", "line_no", *_named("words"), _tokens("words").alias("set"))
     short = sized.withColumn("_levels", _rarity(lines).scalar()).select(
         "doc_id", "line_no", "a", "b", F.size("set").alias("n"), common.let(F.col("_levels"), prefix).alias("prefix"))
     firsts = common.join_lookup(short, repeated, ["a", "b"], ["doc_id", "line_no"]) \
@@ -104,6 +103,21 @@ def _prefixes(lines: DataFrame, repeated: DataFrame) -> DataFrame:
     return common.written(firsts.select("doc_id", "line_no", "n", "prefix")).where("n > 0")
 
 
+def _keys(n: Column, prefix: Column) -> Column:
+    """What a line is indexed by, each with its place ``i``.
+
+    Lines that match have similar sizes, so both are indexed by pairs or both by single words.
+    """
+    # A pair's place is one before its second word: then as many words can still be shared as after a single one.
+    pairs = F.flatten(F.transform(prefix, lambda second, j: F.transform(
+        F.slice(prefix, F.lit(1), j), lambda first: F.struct((j - 1).alias("i"), F.xxhash64(first, second).alias("key")))))
+    singles = F.transform(F.slice(prefix, F.lit(1), F.greatest(F.lit(1), F.size(prefix) - 1)),
+                          lambda word, i: F.struct(i.alias("i"), word.alias("key")))
+    none = F.slice(singles, 1, 0)
+    return F.concat(F.when((n > 1) & (n <= PAIRED_WORDS), pairs).otherwise(none),
+                    F.when((n == 1) | (100 * n > MIN_SIMILARITY * PAIRED_WORDS), singles).otherwise(none))
+
+
 def near_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """``(doc_id, line_no)`` of each line that is similar to a different, earlier line.
 
@@ -112,28 +126,28 @@ def near_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     is compared. The earlier line need not be kept itself.
     """
     entries = _prefixes(_lines(docs), repeated).select(
-        "doc_id", "line_no", "n", F.posexplode("prefix").alias("i", "shingle"))
-    shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
-    index = common.written(common.join_lookup(entries, shared, ["shingle"], ["doc_id", "line_no"], "inner")) \
-        .select("shingle", F.struct("doc_id", "line_no", "n", "i").alias("line"))
-    earliest = index.groupBy("shingle").agg(F.min("line").alias("earliest"))
-    later = common.join_lookup(index, earliest, ["shingle"], ["line"]).where(F.col("line") > F.col("earliest"))
+        "doc_id", "line_no", "n", F.inline(_keys(F.col("n"), F.col("prefix"))))
+    shared = entries.groupBy("key").count().where("count > 1").select("key")
+    index = common.written(common.join_lookup(entries, shared, ["key"], ["doc_id", "line_no"], "inner")) \
+        .select("key", F.struct("doc_id", "line_no", "n", "i").alias("line"))
+    earliest = index.groupBy("key").agg(F.min("line").alias("earliest"))
+    later = common.join_lookup(index, earliest, ["key"], ["line"]).where(F.col("line") > F.col("earliest"))
     place = lambda line: F.struct(F.col(f"{line}.doc_id").alias("doc_id"), F.col(f"{line}.line_no").alias("line_no"))
     found = common.saved(_confirmed(
         later.where(_possible("line", "earliest")).select(place("line").alias("x"), place("earliest").alias("y")), docs))
 
-    others = later.select("shingle", F.col("line").alias("other"))
-    open_lines = later.select("shingle", "line", "line.doc_id", "line.line_no") \
-        .join(found, ["doc_id", "line_no"], "left_anti").select("shingle", "line")
-    rest = open_lines.join(others, "shingle").where(F.col("other") < F.col("line")).where(_possible("line", "other"))
+    others = later.select("key", F.col("line").alias("other"))
+    open_lines = later.select("key", "line", "line.doc_id", "line.line_no") \
+        .join(found, ["doc_id", "line_no"], "left_anti").select("key", "line")
+    rest = open_lines.join(others, "key").where(F.col("other") < F.col("line")).where(_possible("line", "other"))
     return found.union(_confirmed(rest.select(place("line").alias("x"), place("other").alias("y")), docs))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """All documents without the lines that repeat an earlier line; adds ``n_lines`` and ``n_removed_lines``.
 
-    Case and white space do not distinguish lines. Lines of fewer than five
-    words stay. Of equal lines the first one stays, in order of ``doc_id`` and
+    Case and white space do not distinguish lines. Lines without
+    a word stay. Of equal lines the first one stays, in order of ``doc_id`` and
     line number, unless it is similar to an earlier one. NULL texts stay NULL;
     a document that loses all lines keeps an empty text. Rows without a
     ``doc_id`` are neither changed nor compared; rows that repeat one count as
@@ -141,7 +155,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop(*ADDED)
     named = common.written(_lines(docs).select(
-        "doc_id", "line_no", F.size("words").alias("n_words"), *_named("words"))).where(F.col("n_words") >= SHINGLE_WORDS)
+        "doc_id", "line_no", F.size("words").alias("n_words"), *_named("words"))).where(F.col("n_words") > 0)
     place = F.struct("doc_id", "line_no")
     repeated = common.saved(named.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
                             .where("copies > 1").drop("copies"))

@@ -104,16 +104,31 @@ def test_repeated_passages_leave_the_first_document_whole(docs, no_docs):
     assert got[None].n_removed == 0 and repeated_passages.remove_repeats(no_docs).count() == 0
 
 
-def test_repeated_lines_go_and_short_lines_stay(spark, no_docs):
+def test_repeated_lines_go_whatever_their_length(spark, no_docs):
     long_line = " ".join(f"w{n}" for n in range(60))
     changed = long_line.replace("w30", "other")
     rows = [(1, f"{long_line}\nshort line"), (2, f"{changed}\nshort line\na b c d e"), (3, "A  b c d e"), (4, None), (None, long_line)]
     out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in out} == {
-        1: f"{long_line}\nshort line", 2: "short line\na b c d e", 3: "", 4: None, None: long_line}
+        1: f"{long_line}\nshort line", 2: "a b c d e", 3: "", 4: None, None: long_line}
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_lines_match_by_their_words(spark):
+    draw = random.Random(11)
+    lines = [[f"w{int(draw.paretovariate(0.7)) % 300}" for _ in range(draw.choice((1, 2, 4, 8, 20, 33, 45, 70)))] for _ in range(150)]
+    for _ in range(250):
+        copy = list(draw.choice(lines))
+        for _ in range(draw.randrange(1 + len(copy) // 5)):
+            copy[draw.randrange(len(copy))] = f"x{draw.randrange(99)}"
+        lines.append(copy)
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    sets = [set(line) for line in lines]
+    repeats = {i for i, a in enumerate(sets) if any(4 * len(a & b) >= 3 * len(a | b) for b in sets[:i])}
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in out if r.n_removed_lines} == repeats
+
+
 def test_boilerplate_lines_need_different_documents(spark, no_docs):
     body = lambda n: " ".join(f"d{n}x{k}" for k in range(60)).translate(str.maketrans("0123456789", "abcdefghij"))
     menu = "home about contact"
