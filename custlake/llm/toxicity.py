@@ -145,10 +145,23 @@ def add_features(texts: DataFrame, lexicon: dict[str, bool]) -> DataFrame:
         .drop("_measured", *[f"_{name}" for name in FEATURES])
 
 
+def training_sample(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``(text, label, fold)`` of at most ``TRAINING_ROWS`` labelled texts.
+
+    They are chosen among the narrow rows ``(doc_id, label, fold)`` of ``known``, so
+    that texts stay where they are.
+    """
+    known = common.saved(known)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    # A little more than the wanted share first: the exact cut then sorts a bounded number of rows.
+    share = min(1.0, 1.2 * TRAINING_ROWS / max(1, known.count()))
+    chosen = known.where(draw <= int(share * (1 << 40))).orderBy(draw, "doc_id").limit(TRAINING_ROWS)
+    return common.written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", "fold"))
+
+
 def train(labelled: DataFrame, seed: int = 11) -> tuple[dict[str, bool], PipelineModel | None]:
     """Lexicon and calibrated trees from ``(text, label, fold)``; no model unless both labels occur."""
-    sample = common.written(labelled.where("label is not null").orderBy(F.xxhash64("text", "label")).limit(TRAINING_ROWS))
-    taught, others = sample.where("fold != 1"), sample.where("fold = 1")
+    taught, others = labelled.where("fold != 1"), labelled.where("fold = 1")
     if taught.select("label").distinct().count() < 2:
         return {}, None
     lexicon = learn_lexicon(taught)
@@ -157,7 +170,9 @@ def train(labelled: DataFrame, seed: int = 11) -> tuple[dict[str, bool], Pipelin
     raw = fitted.transform(add_features(others, lexicon)).select(_trees_say().alias("trees"), "label")
     if others.select("label").distinct().count() < 2:
         return lexicon, PipelineModel([fitted])
-    calibrated = IsotonicRegression(featuresCol="trees", labelCol="label", predictionCol="score").fit(common.saved(raw))
+    # Trees give few different values; one weighted row for each says the same.
+    levels = common.saved(raw.groupBy("trees").agg(F.avg("label").alias("label"), F.count("label").cast("double").alias("texts")))
+    calibrated = IsotonicRegression(featuresCol="trees", labelCol="label", weightCol="texts", predictionCol="score").fit(levels)
     return lexicon, PipelineModel([fitted, calibrated])
 
 
@@ -177,7 +192,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS, F.lit(0))
     known = labels.select("doc_id", F.col("toxic").cast("double").alias("label"), fold.alias("fold")) \
         .where("fold != 0 and label in (0, 1)").groupBy("doc_id", "fold").agg(F.max("label").alias("label"))
-    lexicon, model = train(docs.select("doc_id", "text").join(known, "doc_id").select("text", "label", "fold"))
+    lexicon, model = train(training_sample(docs, known))
     rows = docs.select("doc_id", (fold == 0).alias("held_out"), "text")
     if model is None:
         scored = rows.withColumn("score", F.lit(0.0))
