@@ -5,7 +5,9 @@ deliver and, optionally, a mapping from delivered column names to stored
 ones. The stored schema is checked first (a file footer or catalog read,
 not a data scan): a missing or differently typed column is an error that
 names the source and the column, and extra stored columns are ignored. The
-data is then read with the declared schema, never an inferred one.
+data is then read with the declared schema, never an inferred one. CSV
+files have no stored types: their headers are checked, and a line that does
+not fit the declared types fails the extraction.
 """
 
 from __future__ import annotations
@@ -17,14 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-
-class SourceSchemaError(ValueError):
-    """A source does not deliver a declared column with the declared type."""
-
-    def __init__(self, source: str, column: str, problem: str):
-        super().__init__(f"source {source}: column {column} {problem}")
-        self.source = source
-        self.column = column
+from custlake.sources.exports import SOURCE_FILE, UNREADABLE_LINE, SourceSchemaError, read_exports
 
 
 @dataclass(frozen=True)
@@ -58,6 +53,11 @@ def check_source(spark: SparkSession, spec: SourceSpec) -> None:
 
 def read_source(spark: SparkSession, spec: SourceSpec) -> DataFrame:
     """Read one source with its declared schema and column mapping."""
+    if spec.format == "csv":
+        lines = read_exports(spark, spec.location, spec.schema, spec.mapping)
+        problem = F.concat(F.lit(f"source {spec.name}: unreadable line in "), F.col(SOURCE_FILE))
+        fits = F.when(F.col(UNREADABLE_LINE).isNull(), F.lit(True)).otherwise(F.raise_error(problem).cast("boolean"))
+        return lines.where(fits).select(*spec.schema.fieldNames())
     check_source(spark, spec)
     read_schema = StructType([
         StructField(spec.mapping.get(f.name, f.name), f.dataType, True) for f in spec.schema.fields

@@ -51,6 +51,16 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     ]
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 text file, without its end; empty for an empty file."""
+    io = _jvm(spark).java.io
+    stream = _fs(spark, path).open(_hadoop_path(spark, path))
+    try:
+        return io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     fs = _fs(spark, source)
     if not fs.rename(_hadoop_path(spark, source), _hadoop_path(spark, target)):

@@ -15,7 +15,8 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-TABLES = ("crm_customers", "crm_changes", "shop_orders", "ad_clicks", "campaigns")
+TABLES = ("crm_customers", "crm_changes", "shop_orders", "ad_clicks", "campaigns", "shop_order_lines",
+          "shop_products", "ad_conversions")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
