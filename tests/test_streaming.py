@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from custlake.sources.inputs import AD_CLICKS_SCHEMA, CRM_CHANGES_SCHEMA
-from custlake.streaming import changes, clicks
+from custlake.sources.inputs import AD_CLICKS_SCHEMA, CRM_CHANGES_SCHEMA, SHOP_ORDERS_SCHEMA
+from custlake.streaming import changes, clicks, orders
 
 
 def _t(text):
@@ -90,3 +90,36 @@ def test_change_stream_upsert_handles_order_and_copies(spark, scratch):
     got = [(r.customer_id, r.name, r.change_id)
            for r in changes.read_customer_table(spark, table).collect()]
     assert got == [(2, "B2", 5)]
+
+
+def test_unpaid_orders_raise_one_alert_each_across_restarts(spark, scratch):
+    def version(order, status, at, customer=5):
+        # Made-up order versions for the test.
+        return (order, customer, "2024-01-01", 9.5, status, "web", None, "a", _t(at))
+
+    batches = [
+        [version(1, " Placed", "2024-01-01 10:00:00"), version(1, " Placed", "2024-01-01 10:00:00"),
+         version(2, "placed", "2024-01-01 11:00:00"), version(3, "placed", "2024-01-01 12:00:00", None)],
+        # Paid exactly at its time: no alert. The same instant starts order 4.
+        [version(2, "paid", "2024-01-02 11:00:00"), version(4, "placed", "2024-01-02 11:00:00")],
+        [version(5, "placed", "2024-01-02 11:00:00"), version(3, "paid", "2024-01-02 12:00:01", None)],
+        [version(1, "placed", "2024-01-09 10:00:00"), version(6, "placed", "2024-01-09 10:00:00"),
+         version(4, "cancelled", "2024-01-10 10:00:00")],
+    ]
+    landing, output = f"{scratch}/landing", f"{scratch}/alerts"
+
+    def run():
+        orders.start_unpaid_order_alerts(orders.order_stream(spark, landing), output, f"{scratch}/cp").awaitTermination()
+        return sorted((r.order_id, r.customer_id, str(r.alert_at)) for r in spark.read.parquet(output).collect())
+
+    seen = []
+    for number, rows in enumerate(batches):
+        _land(spark, rows, SHOP_ORDERS_SCHEMA, landing, f"b{number}", 1_700_000_000 + number)
+        seen.append(run())
+    one = (1, 5, "2024-01-02 10:00:00")
+    three = (3, None, "2024-01-02 12:00:00")
+    assert seen[:3] == [[], [one], [one, three]]
+    assert seen[3] == [one, three, (4, 5, "2024-01-03 11:00:00"), (5, 5, "2024-01-03 11:00:00")]
+    log = spark.createDataFrame(sum(batches, []), SHOP_ORDERS_SCHEMA)
+    _land(spark, orders.end_of_orders(log).collect(), SHOP_ORDERS_SCHEMA, landing, "end", 1_700_000_100)
+    assert run() == [*seen[3], (6, 5, "2024-01-10 10:00:00")]
