@@ -2,7 +2,7 @@
 
 A folder holds one Parquet file (or folder) per extract, named
 ``<table>.parquet``: ``crm_customers``, ``crm_changes``, ``shop_orders``,
-``ad_clicks`` and ``campaigns``.
+``ad_clicks``, ``campaigns``, ``shop_order_lines`` and ``shop_products``.
 """
 
 from __future__ import annotations
@@ -86,3 +86,11 @@ def clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_input(spark, tables_dir, "campaigns")
+
+
+def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_input(spark, tables_dir, "shop_order_lines")
+
+
+def products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_input(spark, tables_dir, "shop_products")
