@@ -101,9 +101,8 @@ def customer_events(customers: DataFrame, changes: DataFrame,
 EVENT_ORDER = ("event_time", "source_rank", "change_id", *CUSTOMER_FIELDS)
 
 
-def apply_customer_changes(customers: DataFrame, changes: DataFrame,
-                           as_of: str | None = None) -> DataFrame:
-    """Merged customer table: the last event per id wins; deletes remove the id.
+def last_customer_events(customers: DataFrame, changes: DataFrame, as_of: str | None = None) -> DataFrame:
+    """The last event of each customer, deletions included.
 
     ``as_of`` keeps only events at or before that time (a timestamp text).
     Copies do not change which event is last, so no de-duplication pass is
@@ -112,7 +111,13 @@ def apply_customer_changes(customers: DataFrame, changes: DataFrame,
     events = customer_events(customers, changes, distinct=False)
     if as_of is not None:
         events = events.where(F.col("event_time") <= F.lit(as_of).cast("timestamp_ntz"))
-    last = pick_per_key(events, "customer_id", list(EVENT_ORDER), latest=True)
+    return pick_per_key(events, "customer_id", list(EVENT_ORDER), latest=True)
+
+
+def apply_customer_changes(customers: DataFrame, changes: DataFrame,
+                           as_of: str | None = None) -> DataFrame:
+    """Merged customer table: the last event per id (up to ``as_of``) wins; deletes remove the id."""
+    last = last_customer_events(customers, changes, as_of)
     return last.where(~F.col("is_delete")).select(
         "customer_id", *CUSTOMER_FIELDS,
         F.col("event_time").alias("updated_at"), "change_id",
@@ -241,7 +246,7 @@ SELECT customer_id, changed_at, 1, change_id, name, city, segment, balance, emai
 FROM (SELECT DISTINCT * FROM crm_changes)
 """
 
-_EVENT_ORDER_SQL = ("event_time, source_rank, change_id NULLS FIRST, name COLLATE C NULLS FIRST, "
+EVENT_ORDER_SQL = ("event_time, source_rank, change_id NULLS FIRST, name COLLATE C NULLS FIRST, "
                     "city COLLATE C NULLS FIRST, segment COLLATE C NULLS FIRST, "
                     "balance NULLS FIRST, email COLLATE C NULLS FIRST")
 
@@ -266,6 +271,6 @@ FROM (
     lead(event_time) OVER w AS valid_to,
     sum(CASE WHEN is_delete THEN 0 ELSE 1 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version
   FROM ({CUSTOMER_EVENTS_SQL}) e
-  WINDOW w AS (PARTITION BY customer_id ORDER BY {_EVENT_ORDER_SQL}))
+  WINDOW w AS (PARTITION BY customer_id ORDER BY {EVENT_ORDER_SQL}))
 WHERE NOT is_delete
 """

@@ -15,7 +15,7 @@ from custlake.functions.times import (
     epoch_micros,
     micros_between,
 )
-from custlake.operators.current import dedup_ad_clicks, first_deliveries
+from custlake.operators.current import DEDUP_AD_CLICKS_SQL, dedup_ad_clicks, first_deliveries
 from custlake.operators.ordered import running_aggregate
 from custlake.operators.profiles import transform_customers, transform_orders
 from custlake.operators.quality import clean_validate
@@ -205,6 +205,22 @@ def click_bursts(clicks: DataFrame, seconds: int = BURST_SECONDS,
     return per_customer.where(F.col("max_clicks_60s") >= min_clicks)
 
 
+def campaign_overlap(campaigns: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per campaign and week: its clickers, and those who also clicked another campaign of its channel.
+
+    A customer's campaigns of one channel and week form one small set (at most
+    all campaigns); its size tells whether they share. Customers are never paired.
+    """
+    rows = first_deliveries(clicks, "customer_id", "campaign_id", "clicked_at").where("customer_id is not null").join(
+        campaigns.select("campaign_id", F.col("channel").alias("_channel")), "campaign_id")
+    week = F.to_date(F.date_trunc("week", "clicked_at")).alias("week_start")
+    sets = rows.groupBy("customer_id", "_channel", week).agg(F.collect_set("campaign_id").alias("_campaigns"))
+    counted = sets.select("week_start", F.size("_campaigns").alias("_size"), F.explode("_campaigns").alias("campaign_id")) \
+        .groupBy("campaign_id", "week_start").agg(
+            F.count(F.lit(1)).alias("clickers"), F.count_if(F.col("_size") > 1).alias("shared_clickers"))
+    return counted.withColumn("shared_ratio", F.col("shared_clickers") / F.col("clickers"))
+
+
 def late_arrival_report(clicks: DataFrame) -> DataFrame:
     """Per click date: deliveries, clicks, redeliveries, late and very late clicks."""
     per_click = clicks.groupBy("click_id", F.to_date("clicked_at").alias("click_date")).agg(
@@ -287,6 +303,10 @@ def click_bursts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return click_bursts(inputs.clicks(spark, tables_dir))
 
 
+def campaign_overlap_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaign_overlap(inputs.campaigns(spark, tables_dir), inputs.clicks(spark, tables_dir))
+
+
 def late_arrival_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrival_report(inputs.clicks(spark, tables_dir))
 
@@ -398,3 +418,15 @@ SELECT click_date, sum(d) AS deliveries, COUNT(*) AS clicks, sum(d) - COUNT(*) A
        CAST(floor(max(epoch_us(fi) - epoch_us(ca)) / 1000000) AS BIGINT) AS max_delay_seconds
 FROM k GROUP BY click_date
 """
+
+CAMPAIGN_OVERLAP_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT k.campaign_id, a.channel, customer_id, CAST(date_trunc('week', clicked_at) AS DATE) AS week_start
+  FROM ({DEDUP_AD_CLICKS_SQL}) k JOIN campaigns a ON a.campaign_id = k.campaign_id WHERE customer_id IS NOT NULL),
+f AS (
+  SELECT *, EXISTS (SELECT 1 FROM c o WHERE o.customer_id = c.customer_id AND o.channel = c.channel
+                    AND o.week_start = c.week_start AND o.campaign_id <> c.campaign_id) AS shared FROM c)
+SELECT campaign_id, week_start, count(*) AS clickers, count(*) FILTER (shared) AS shared_clickers,
+       count(*) FILTER (shared) / count(*) AS shared_ratio
+FROM f GROUP BY campaign_id, week_start
+"""
