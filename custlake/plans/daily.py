@@ -36,7 +36,7 @@ from custlake.operators.quality import clean_validate, validate_orders, write_ch
 from custlake.operators.summary import REPORT_MONTH
 from custlake.sources import inputs
 from custlake.sources.extract import SourceSpec, extract
-from custlake.sources.storage import make_dirs, staging_path, swap_into_place
+from custlake.sources.storage import checkpoint_root, delete_own_folder, make_dirs, staging_path, swap_into_place
 from custlake.sources.tables import TableNotFoundError, read_path, table_path, write_path
 
 REPORT_SCHEMA = StructType([
@@ -73,20 +73,26 @@ def source_specs(tables_dir: str) -> list[SourceSpec]:
     ]
 
 
-def monthly_segment_report(current_orders: DataFrame, current_customers: DataFrame,
-                           run_month: str) -> DataFrame:
-    """Per segment: orders in ``run_month`` and the exact value of kept ones.
+def segment_report(current_orders: DataFrame, current_customers: DataFrame) -> DataFrame:
+    """Per month and segment: orders and the exact value of kept ones.
 
     Orders of unknown customers, or of customers without a segment, fall in
-    the NULL segment.
+    the NULL segment; orders without a date fall in no month. Orders are totalled
+    per customer and month before they are joined, so a customer with very many
+    orders is one row a month by then.
     """
-    month_orders = current_orders.where(F.col("yyyymm") == F.lit(run_month))
-    segments = current_customers.select("customer_id", "segment")
-    joined = month_orders.join(segments, "customer_id", "left")
-    return joined.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        exact_total(kept_amount()).alias("total_value"),
-    ).select("segment", "order_count", "total_value", F.lit(run_month).alias("yyyymm"))
+    per_customer = current_orders.where(F.col("yyyymm").isNotNull()).groupBy("yyyymm", "customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"), exact_total(kept_amount()).alias("total_value"))
+    joined = per_customer.join(current_customers.select("customer_id", "segment"), "customer_id", "left")
+    return joined.groupBy("yyyymm", "segment").agg(
+        F.sum("order_count").alias("order_count"), exact_total(F.col("total_value")).alias("total_value"),
+    ).select("segment", "order_count", "total_value", "yyyymm")
+
+
+def monthly_segment_report(current_orders: DataFrame, current_customers: DataFrame,
+                           run_month: str) -> DataFrame:
+    """The segment report of one month."""
+    return segment_report(current_orders.where(F.col("yyyymm") == F.lit(run_month)), current_customers)
 
 
 def replace_partition(rows: DataFrame, table: str, column: str, value: str) -> None:
@@ -103,6 +109,40 @@ def replace_partition(rows: DataFrame, table: str, column: str, value: str) -> N
     swap_into_place(rows.sparkSession, staged, target)
 
 
+def replace_partitions(rows: DataFrame, table: str, column: str, values: Sequence[str]) -> None:
+    """Replace the partitions of all ``values``; those without ``rows`` become empty.
+
+    All new partitions are written beside the table first and then swapped in
+    one by one. A stopped run leaves each partition either old or new.
+    """
+    spark = rows.sparkSession
+    staged = staging_path(f"{table}/_{column}")
+    rows.where(F.col(column).isin(*values)).repartition(column).write.partitionBy(column).parquet(staged)
+    for value in values:
+        make_dirs(spark, f"{staged}/{column}={value}")
+        swap_into_place(spark, f"{staged}/{column}={value}", f"{table}/{column}={value}")
+    delete_own_folder(spark, staged)
+
+
+def refresh_stale_months(report: DataFrame, table: str) -> list[str]:
+    """Replace the months of the stored report that differ from ``report``; return them.
+
+    A month differs if a segment appears or disappears or a figure changes.
+    All other partitions stay untouched, so a second run replaces nothing.
+    """
+    spark = report.sparkSession
+    checkpoint_root(spark)
+    fresh = report.select(*REPORT_SCHEMA.fieldNames()).checkpoint()
+    stored = read_path(spark, table, schema=REPORT_SCHEMA)
+    # Rows that only one side has; one row a month and segment on each.
+    sides = fresh.withColumn("_side", F.lit(1)).unionByName(stored.withColumn("_side", F.lit(-1)))
+    changed = sides.groupBy(*REPORT_SCHEMA.fieldNames()).agg(F.sum("_side").alias("_side")).where("_side != 0")
+    months = [row.yyyymm for row in changed.select("yyyymm").distinct().orderBy("yyyymm").collect()]
+    if months:
+        replace_partitions(fresh, table, "yyyymm", months)
+    return months
+
+
 def read_report(spark: SparkSession, table: str) -> DataFrame:
     return read_path(spark, table, schema=REPORT_SCHEMA).select(
         "yyyymm", "segment", "order_count", "total_value")
