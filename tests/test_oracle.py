@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from custlake.operators import analytics, current, marketing, profiles, quality, summary
-from custlake.plans import daily, incremental, summary_job
+from custlake.operators import analytics, current, journeys, marketing, products, profiles, quality, sales, summary
+from custlake.plans import daily, erasure, incremental, summary_job
 from oracle import assert_same
 
 CASES = [
@@ -33,6 +33,9 @@ CASES = [
     (summary_job, "bind_source"), (summary_job, "drop_views"),
     (summary_job, "job_lineage_audit"),
     (daily, "extract_sources"),
+    (sales, "sales_fact_table"), (journeys, "conversion_journeys"),
+    (marketing, "campaign_overlap"), (products, "product_affinity"),
+    (erasure, "erase_deleted_customers"),
     (incremental, "incremental_order_load"), (incremental, "archive_clicks_by_day"),
 ]
 
