@@ -11,8 +11,9 @@ parameter markers, never pasted into the text, and only Spark parses SQL.
   unknown name fails before anything runs.
 - :func:`run_script` runs the whole job as one SQL script; the first
   failing statement stops it and earlier effects stay.
-- Without the parameter ``with_view`` no view is published: each step's DataFrame is
-  handed straight to the steps that read it.
+- Without the parameter ``with_view`` no mode publishes a view: each step's DataFrame is
+  handed straight to the steps that read it. A script, which is one text, knows its
+  results under private names that are gone when it ends.
 - :func:`lineage_audit` reports each step's output and inputs with row counts.
 """
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -59,9 +61,9 @@ class Step:
                 out.append(part.replace("{", "{{").replace("}", "}}"))
         return "".join(out)
 
-    def text(self) -> str:
-        """The SQL with relation placeholders replaced by their session names."""
-        return _PLACEHOLDER.sub(lambda m: f"`{m.group(1)}`", self.sql)
+    def text(self, names: Mapping[str, str] | None = None) -> str:
+        """The SQL with relation placeholders replaced by their session names (``names``, where given)."""
+        return _PLACEHOLDER.sub(lambda m: f"`{(names or {}).get(m.group(1), m.group(1))}`", self.sql)
 
 
 @dataclass
@@ -111,6 +113,11 @@ def _bind(params: Mapping[str, object] | None, sql: str) -> dict[str, object]:
     return {k: v for k, v in params.items() if re.search(rf":{k}\b", sql)}
 
 
+def publishes_views(params: Mapping[str, object] | None) -> bool:
+    """The switch ``with_view`` of a run; a missing one is off."""
+    return bool((params or {}).get("with_view", False))
+
+
 def run_step(spark: SparkSession, step: Step, params: Mapping[str, object] | None = None,
              with_view: bool = True,
              frames: dict[str, DataFrame] | None = None) -> StepResult:
@@ -145,7 +152,7 @@ def run_all(spark: SparkSession, job: Job, params: Mapping[str, object] | None =
 
     Views are published only if the parameter ``with_view`` is true.
     """
-    with_view = bool((params or {}).get("with_view", False))
+    with_view = publishes_views(params)
     skipped = {s.upper() for s in skip}
     frames: dict[str, DataFrame] = {}
     results = []
@@ -160,24 +167,33 @@ def run_all(spark: SparkSession, job: Job, params: Mapping[str, object] | None =
 
 
 def run_steps(spark: SparkSession, job: Job, names: Sequence[str],
-              params: Mapping[str, object] | None = None) -> list[StepResult]:
-    """Run the named steps in the caller's order; every step of a repeated name runs."""
+              params: Mapping[str, object] | None = None,
+              frames: dict[str, DataFrame] | None = None) -> list[StepResult]:
+    """Run the named steps in the caller's order; every step of a repeated name runs.
+
+    Views are published only if the parameter ``with_view`` is true. Otherwise
+    ``frames`` keeps the results by name, for steps that a later call runs.
+    """
     chosen = [step for name in names for step in job.find(name)]
-    return [run_step(spark, step, params) for step in chosen]
+    frames = {} if frames is None else frames
+    return [run_step(spark, step, params, publishes_views(params), frames) for step in chosen]
 
 
 #: Session variable that holds the number of the script statement being run.
 _RUNNING = "custlake_running_statement"
 
 
-def script_text(job: Job) -> tuple[str, list[tuple[int, int, str]]]:
-    """The job as one ``BEGIN ... END`` script and each statement's line span."""
+def script_text(job: Job, names: Mapping[str, str] | None = None) -> tuple[str, list[tuple[int, int, str]]]:
+    """The job as one ``BEGIN ... END`` script and each statement's line span.
+
+    ``names`` gives other session names for relations of the job.
+    """
     lines = ["BEGIN"]
     spans = []
     for step in job.steps:
-        text = step.text().strip().rstrip(";")
+        text = step.text(names).strip().rstrip(";")
         if step.output is not None:
-            text = f"CREATE OR REPLACE TEMP VIEW `{step.output}` AS\n{text}"
+            text = f"CREATE OR REPLACE TEMP VIEW `{(names or {}).get(step.output, step.output)}` AS\n{text}"
         lines.append(f"SET {_RUNNING} = {len(spans) + 1};")
         first = len(lines) + 1
         lines.extend(text.splitlines())
@@ -187,16 +203,30 @@ def script_text(job: Job) -> tuple[str, list[tuple[int, int, str]]]:
     return "\n".join(lines), spans
 
 
-def run_script(spark: SparkSession, job: Job, params: Mapping[str, object] | None = None) -> None:
-    """Run the whole job as one SQL script with bound parameters.
+def run_script(spark: SparkSession, job: Job, params: Mapping[str, object] | None = None) -> DataFrame | None:
+    """Run the whole job as one SQL script with bound parameters; return its last output.
 
-    A job without statements raises ``ValueError``. On a failing statement
-    the script stops, :class:`ScriptError` names that statement (1-based)
-    and earlier statements keep their effects.
+    Views are published only if the parameter ``with_view`` is true. A job
+    without statements raises ``ValueError``. On a failing statement the script
+    stops, :class:`ScriptError` names that statement (1-based) and earlier
+    statements keep their effects.
     """
     if not job.steps:
         raise ValueError(f"job {job.name} has no statements to run")
-    text, spans = script_text(job)
+    outputs = list(dict.fromkeys(step.output for step in job.steps if step.output is not None))
+    run = uuid.uuid4().hex
+    names = {name: name if publishes_views(params) else f"_{run}_{name}" for name in outputs}
+    try:
+        _run_statements(spark, *script_text(job, names), params)
+        return spark.table(names[outputs[-1]]) if outputs else None
+    finally:
+        if not publishes_views(params):
+            for name in names.values():
+                spark.catalog.dropTempView(name)
+
+
+def _run_statements(spark: SparkSession, text: str, spans: list[tuple[int, int, str]],
+                    params: Mapping[str, object] | None) -> None:
     spark.sql(f"DECLARE OR REPLACE VARIABLE {_RUNNING} INT DEFAULT 0")
     try:
         spark.sql(text, args=_bind(params, text))

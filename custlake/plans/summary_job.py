@@ -9,12 +9,24 @@ customer row to the stored customers table. The job reads the session names
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custlake.functions.dates import check_month, parse_date_sql
-from custlake.plans.jobs import Job, Step, lineage_audit, run_all, run_step
+from custlake.plans.jobs import (
+    Job,
+    Step,
+    StepResult,
+    lineage_audit,
+    publishes_views,
+    run_all,
+    run_script,
+    run_step,
+    run_steps,
+)
 from custlake.plans.views import ViewScope, bind_source, drop_views, session_views, sql_view
-from custlake.operators.summary import REPORT_MONTH
+from custlake.operators.summary import CUSTOMER_SUMMARY_SQL, REPORT_MONTH
 from custlake.sources import inputs
+from custlake.sources.storage import checkpoint_root
 
 JOB_VIEWS = ("vw_customer_summary", "vw_customer_orders", "vw_orders", "vw_customers")
 
@@ -78,28 +90,66 @@ def run_summary_steps(spark: SparkSession, params: dict,
     After the summarize step the summary is written to the checkpoint
     folder (so it stays as computed before the append), up to
     ``preview_rows`` rows are shown, and later steps (the append) follow.
-    The cache is released when the run ends. Returns the step results and
-    the summary as computed before the append.
+    The cache is released when the run ends. Views are published only if the
+    parameter ``with_view`` is true. Returns the step results and the summary as
+    computed before the append.
     """
-    from custlake.plans.jobs import run_steps
-    from custlake.sources.storage import checkpoint_root
 
     for name in names:
         SUMMARY_JOB.find(name)  # an unknown name fails before anything runs
     checkpoint_root(spark)
     results: list = []
-    summary = None
+    frames: dict[str, DataFrame] = {}
+    customers = summary = None
     with ViewScope(spark) as scope:
-        for name in names:
-            results.extend(run_steps(spark, SUMMARY_JOB, [name], params))
-            if name.strip().upper() == "LOAD_CUSTOMERS" and results[-1].ok:
-                scope.cache("vw_customers")
-            if name.strip().upper() == "SUMMARIZE_CUSTOMERS" and results[-1].ok:
-                summary = spark.table("vw_customer_summary").checkpoint()
-                summary.show(preview_rows)
+        try:
+            for name in names:
+                results.extend(run_steps(spark, SUMMARY_JOB, [name], params, frames))
+                if name.strip().upper() == "LOAD_CUSTOMERS" and results[-1].ok:
+                    if publishes_views(params):
+                        scope.cache("vw_customers")
+                    else:
+                        customers = results[-1].frame.persist()
+                if name.strip().upper() == "SUMMARIZE_CUSTOMERS" and results[-1].ok:
+                    summary = results[-1].frame.checkpoint()
+                    summary.show(preview_rows)
+        finally:
+            if customers is not None:
+                customers.unpersist()
     return results, summary
 
 
+def summary_job_modes(spark: SparkSession) -> DataFrame:
+    """Run the job in every mode, with and without views, and report what each run returns and leaves.
+
+    Per mode and setting: the summary's rows, their orders, and the job's views
+    that exist after the run. The append is left out, and published views are
+    dropped again.
+    """
+    job = SUMMARY_JOB.without("INSERT_INTO")
+    modes = {
+        "run_all": lambda params: run_all(spark, job, params)[-1],
+        "run_steps": lambda params: run_steps(spark, job, DATA_STEPS, params)[-1],
+        "run_script": lambda params: run_script(spark, job, params),
+    }
+    report = None
+    for mode, run in modes.items():
+        for with_view in (True, False):
+            drop_views(spark, list(JOB_VIEWS))
+            result = run({"with_view": with_view})
+            if isinstance(result, StepResult):
+                if not result.ok:
+                    raise RuntimeError(f"step {result.step} failed: {result.error}")
+                result = result.frame
+            views = sorted(view for view in JOB_VIEWS if spark.catalog.tableExists(view))
+            row = result.agg(F.count(F.lit(1)).alias("summary_rows"), F.coalesce(F.sum("order_count"), F.lit(0)).alias("order_rows")) \
+                .select(F.lit(mode).alias("mode"), F.lit(with_view).alias("with_view"), "*",
+                        F.array(*map(F.lit, views)).cast("array<string>").alias("views"))
+            report = row if report is None else report.unionAll(row)
+    drop_views(spark, list(JOB_VIEWS))
+    return report
+
+
 # Runners over a folder of raw extracts -------------------------------------------------
 # Each runs in its own session (same cluster, separate session views), so the
 # job's view names never collide with the caller's.
@@ -126,6 +176,10 @@ def job_view_toggle_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return summary
 
 
+def summary_job_modes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summary_job_modes(_job_session(spark, tables_dir))
+
+
 def job_lineage_audit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     session = _job_session(spark, tables_dir)
     results = run_all(session, SUMMARY_JOB.without("INSERT_INTO"), {"with_view": True})
@@ -164,8 +218,6 @@ def scoped_views_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transform_view_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     session = spark.newSession()
     clicks = inputs.clicks(session, tables_dir)
     with ViewScope(session) as scope:
@@ -219,3 +271,10 @@ SELECT * FROM (
   UNION ALL SELECT 'SUMMARIZE_CUSTOMERS', 'vw_customer_summary', 'vw_customer_orders',
          joined, summary FROM n)
 """
+
+SUMMARY_JOB_MODES_SQL = f"""
+SELECT mode, with_view, summary_rows, order_rows,
+       CASE WHEN with_view THEN ['vw_customer_orders', 'vw_customer_summary', 'vw_customers', 'vw_orders'] ELSE [] END AS views
+FROM (SELECT unnest(['run_all', 'run_steps', 'run_script']) AS mode), (SELECT unnest([true, false]) AS with_view),
+     (SELECT count(*) AS summary_rows, CAST(coalesce(sum(order_count), 0) AS BIGINT) AS order_rows FROM ({CUSTOMER_SUMMARY_SQL}))
+"""

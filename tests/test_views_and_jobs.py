@@ -87,7 +87,7 @@ def test_run_script_stops_at_the_failing_statement(spark, scratch):
         jobs.Step("THREE", "SELECT 1 AS x", output="vw_three"),
     ))
     with pytest.raises(jobs.ScriptError) as err:
-        jobs.run_script(session, broken)
+        jobs.run_script(session, broken, {"with_view": True})
     assert err.value.index == 2 and err.value.step == "TWO"
     assert session.catalog.tableExists("vw_one")
     assert not session.catalog.tableExists("vw_three")
@@ -194,7 +194,7 @@ def test_two_statements_in_one_step_fail_that_step_only(spark, scratch):
 def test_semicolon_inside_a_literal_is_not_a_statement_break(spark, scratch):
     session = _bound_session(spark, scratch)
     job = jobs.Job("literal", (jobs.Step("SEMI", "SELECT 'a;b' AS x", output="vw_semi"),))
-    jobs.run_script(session, job)
+    jobs.run_script(session, job, {"with_view": True})
     assert session.table("vw_semi").first().x == "a;b"
 
 
@@ -227,3 +227,20 @@ def test_script_names_a_statement_that_raises_its_own_error(spark, scratch):
     with pytest.raises(jobs.ScriptError) as err:
         jobs.run_script(session, jobs.Job("raising", steps))
     assert (err.value.index, err.value.step) == (2, "RAISES")
+
+
+def test_no_mode_publishes_views_unless_told(spark, scratch):
+    session = _bound_session(spark, scratch)
+    params = {**PARAMS, "with_view": False}
+    results, summary = run_summary_steps(session, params)
+    assert all(r.ok for r in results) and summary.count() == 2
+    after = jobs.run_script(session, SUMMARY_JOB, params)
+    assert after.columns == ["customer_id", "name", "order_count", "first_order"] and after.count() == 2
+    names = [table.name for table in session.catalog.listTables()]
+    assert not [name for name in names if "vw_" in name]
+    with pytest.raises(jobs.ScriptError) as err:
+        jobs.run_script(session, jobs.Job("broken", (
+            jobs.Step("ONE", "SELECT id FROM {customers}", output="vw_one"),
+            jobs.Step("TWO", "SELECT nothing FROM {vw_one}", output="vw_two"))))
+    assert err.value.step == "TWO"
+    assert not [table.name for table in session.catalog.listTables() if "vw_" in table.name]
