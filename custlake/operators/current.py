@@ -152,29 +152,26 @@ def customer_history_scd2(customers: DataFrame, changes: DataFrame) -> DataFrame
     )
 
 
-def _differs(a: Column, b: Column) -> Column:
-    return ~a.eqNullSafe(b)
-
-
 def customer_view_changes(customers: DataFrame, changes: DataFrame,
                           t1: str, t2: str) -> DataFrame:
-    """Customers added, removed or changed between the merged states at ``t1`` and ``t2``."""
-    before = apply_customer_changes(customers, changes, as_of=t1).alias("a")
-    after = apply_customer_changes(customers, changes, as_of=t2).alias("b")
-    joined = before.join(after, F.col("a.customer_id") == F.col("b.customer_id"), "full_outer")
-    in_a = F.col("a.customer_id").isNotNull()
-    in_b = F.col("b.customer_id").isNotNull()
+    """Customers added, removed or changed between the merged states at ``t1`` and ``t2``.
+
+    One aggregation finds each customer's last event up to either time.
+    """
+    events = customer_events(customers, changes, distinct=False)
+    event = F.struct(*EVENT_ORDER, "is_delete")
+
+    def state(at: str) -> Column:
+        return F.max(F.when(F.col("event_time") <= F.lit(at).cast("timestamp_ntz"), event))
+
+    states = events.groupBy("customer_id").agg(state(t1).alias("a"), state(t2).alias("b"))
+    in_a, in_b = (F.coalesce(~F.col(f"{side}.is_delete"), F.lit(False)) for side in "ab")
     diffs = F.array_compact(F.array(*[
-        F.when(_differs(F.col(f"a.{c}"), F.col(f"b.{c}")), F.lit(c)) for c in CUSTOMER_FIELDS
-    ]))
-    change_type = (F.when(in_a & in_b, F.lit("changed"))
-                   .when(in_b, F.lit("added")).otherwise(F.lit("removed")))
-    result = joined.select(
-        F.coalesce(F.col("a.customer_id"), F.col("b.customer_id")).alias("customer_id"),
-        change_type.alias("change_type"),
-        F.when(in_a & in_b, diffs).otherwise(F.array().cast("array<string>"))
-        .alias("changed_columns"),
-    )
+        F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in CUSTOMER_FIELDS]))
+    result = states.where(in_a | in_b).select(
+        "customer_id",
+        F.when(in_a & in_b, F.lit("changed")).when(in_b, F.lit("added")).otherwise(F.lit("removed")).alias("change_type"),
+        F.when(in_a & in_b, diffs).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
     return result.where((F.col("change_type") != "changed") | (F.size("changed_columns") > 0))
 
 
@@ -193,14 +190,12 @@ def orders_current_state_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a table in a fresh workspace, twice (a rerun changes nothing)."""
+    """``df`` written as a table in a fresh workspace and read back."""
     from custlake.sources.storage import new_workspace
     from custlake.sources.tables import read_path, write_path
 
     path = f"{new_workspace(df.sparkSession, name)}/dw/crm/{name}"
-    for _ in range(2):
-        write_path(df, path)
-    return read_path(df.sparkSession, path)
+    return read_path(df.sparkSession, write_path(df, path))
 
 
 def apply_customer_changes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

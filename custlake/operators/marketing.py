@@ -55,15 +55,14 @@ def last_touch_attribution(orders: DataFrame, clicks: DataFrame,
     runs in day chunks, so a customer with a huge share of clicks is spread
     over many tasks and no order is ever paired with more than one click.
     """
-    return _attribute(orders, clicks, window_days).drop("amount")
+    return _attribute(orders, first_deliveries(clicks, "customer_id", "campaign_id", "clicked_at"), window_days).drop("amount")
 
 
-def _attribute(orders: DataFrame, clicks: DataFrame,
+def _attribute(orders: DataFrame, first: DataFrame,
                window_days: int = ATTRIBUTION_DAYS) -> DataFrame:
-    """Attribution rows that also carry the order's current amount."""
+    """Attribution rows that also carry the order's current amount; ``first`` holds first deliveries."""
     placed = attributable_orders(orders)
-    click_rows = first_deliveries(clicks, "customer_id", "campaign_id", "clicked_at") \
-        .where(F.col("customer_id").isNotNull())
+    click_rows = first.where(F.col("customer_id").isNotNull())
     click_struct = "struct<clicked_at:timestamp_ntz,click_id:bigint,campaign_id:bigint>"
     order_events = placed.select(
         "customer_id", F.col("placed_at").alias("_ts"), F.lit(1).alias("_kind"),
@@ -94,15 +93,16 @@ def campaign_performance(campaigns: DataFrame, clicks: DataFrame, orders: DataFr
     """Per campaign: clicks, clickers, cost, attributed orders and revenue, ROAS.
 
     Clicks and attributed orders are reduced to one row per campaign before
-    they meet the campaign list.
+    they meet the campaign list. Both use the same de-duplicated clicks, which
+    are read and shuffled once.
     """
-    first = first_deliveries(clicks, "campaign_id", "customer_id", "cost")
+    first = first_deliveries(clicks, "customer_id", "campaign_id", "clicked_at", "cost")
     click_stats = first.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count_distinct("customer_id").alias("clickers"),
         F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"),
     )
-    attributed = _attribute(orders, clicks).where(
+    attributed = _attribute(orders, first).where(
         F.col("campaign_id").isNotNull() & ~F.col("status").isin("cancelled", "refunded"))
     revenue = attributed.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("attributed_orders"),
@@ -268,8 +268,12 @@ def customer_nested_profile(current_customers: DataFrame, current_orders: DataFr
 
 def campaign_click_sample(clicks: DataFrame, fraction: float = SAMPLE_FRACTION,
                           seed: int = SAMPLE_SEED) -> DataFrame:
-    """A fixed share of each campaign's first-delivery clicks, reproducible from ``seed``."""
-    return stratified_sample(dedup_ad_clicks(clicks), "campaign_id", fraction, seed, "click_id")
+    """A fixed share of each campaign's first-delivery clicks, reproducible from ``seed``.
+
+    Clicks are chosen among narrow rows; only the chosen ones carry all columns.
+    """
+    chosen = stratified_sample(first_deliveries(clicks, "campaign_id"), "campaign_id", fraction, seed, "click_id")
+    return dedup_ad_clicks(clicks.join(chosen.select("click_id"), "click_id", "left_semi"))
 
 
 # Runners over a folder of raw extracts -------------------------------------------------

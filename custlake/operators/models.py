@@ -125,10 +125,9 @@ def customer_segments_kmeans(current_orders: DataFrame, k: int = SEGMENTS,
         F.col("segment").cast("int").alias("segment"))
 
 
-def churn_labels(current_orders: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS
-                 ) -> DataFrame:
-    """Per customer: 1 when no order falls on ``cutoff`` or the ``horizon_days`` days after it."""
-    end = cutoff + timedelta(days=horizon_days)
+def churn_labels(current_orders: DataFrame, cutoff: date, end: date | None = None) -> DataFrame:
+    """Per customer: 1 when no order falls on the days from ``cutoff`` to ``end`` (90 days later)."""
+    end = end or cutoff + timedelta(days=HORIZON_DAYS)
     orders = _ordering_orders(current_orders)
     in_window = (F.col("order_date") >= F.lit(cutoff)) & (F.col("order_date") <= F.lit(end))
     return orders.groupBy("customer_id").agg(
@@ -140,13 +139,13 @@ def churn_prediction(current_orders: DataFrame, clicks: DataFrame,
     """Churn probability at ``cutoff`` for customers who ordered before it.
 
     A logistic regression is fitted one horizon earlier (features before
-    ``cutoff - 90 days``, labels from the 90 days up to ``cutoff``) and
+    ``cutoff - 90 days``, labels from there to the day before ``cutoff``) and
     scores the features as of ``cutoff``.
     """
     train_cut = cutoff - timedelta(days=HORIZON_DAYS)
     first_clicks = first_deliveries(clicks, "customer_id", "clicked_at")
     train = history_features(current_orders, first_clicks, train_cut).join(
-        churn_labels(current_orders, train_cut), "customer_id")
+        churn_labels(current_orders, train_cut, cutoff - timedelta(days=1)), "customer_id")
     pipeline = Pipeline(stages=[
         *_scaled_vector(HISTORY_FEATURES),
         LogisticRegression(featuresCol="features", labelCol="churned", maxIter=50, regParam=0.01),

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from custlake.functions.dates import parse_date_text
 from custlake.functions.text import clean_text_columns, normalise_status
+from custlake.operators.lookups import join_spread
 from custlake.sources import inputs
 
 Rule = tuple[str, Column]
@@ -66,15 +67,13 @@ def validate_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct order rows, each with the names of the rules it fails.
 
     ``customer_known`` needs a lookup of the customer id; the ids are
-    reduced to distinct values first and joined to the orders. Spark picks
-    broadcast or shuffle join from the measured size of that id list, and
-    adaptive skew handling splits a customer with very many orders.
+    reduced to distinct values first and joined to the orders, of which a
+    customer with very many is spread over several tasks.
     """
-    ids = (customers.where(F.col("id").isNotNull()).select(F.col("id").alias("_known_id"))
-           .distinct())
-    rows = orders.dropDuplicates()
-    joined = rows.join(ids, rows.customer_id == ids._known_id, "left")
-    marked = joined.withColumn("_customer_known", F.col("_known_id").isNotNull())
+    ids = customers.where(F.col("id").isNotNull()).select(F.col("id").alias("customer_id")).distinct() \
+        .withColumn("_known", F.lit(True))
+    joined = join_spread(orders.dropDuplicates(), ids, "customer_id", ["order_id", "updated_at"])
+    marked = joined.withColumn("_customer_known", F.col("_known").isNotNull())
     marked = marked.withColumn("failed_rules", failed_rules(order_rules()))
     return marked.select(*orders.columns, "failed_rules")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlake.operators.current import first_deliveries
+from custlake.operators.lookups import join_spread
 from custlake.operators.profiles import transform_customers, transform_orders
 from custlake.operators.quality import clean_validate
 from custlake.sources import inputs
@@ -29,14 +30,16 @@ def approx_distinct_clickers(clicks: DataFrame, lg_k: int = CLICKERS_LG_K) -> Da
     """Per (campaign, click date): exact distinct clicks, approximate distinct clickers.
 
     The clicker sketch grows with a group's distinct customers only up to a
-    fixed size, so the many small campaign-days cost a few bytes each.
+    fixed size, so the many small campaign-days cost a few bytes each. The
+    exact count runs apart: together, Spark would build a sketch for each click.
     """
-    return clicks.where(F.col("customer_id").isNotNull()).groupBy(
-        "campaign_id", F.to_date("clicked_at").alias("click_date")).agg(
-        F.count_distinct("click_id").alias("clicks"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("bigint")
-        .alias("clickers_estimate"),
-    )
+    day = F.to_date("clicked_at").alias("click_date")
+    known = clicks.where(F.col("customer_id").isNotNull())
+    exact = known.groupBy("campaign_id", day).agg(F.count_distinct("click_id").alias("clicks"))
+    sketched = known.groupBy(F.col("campaign_id").alias("_campaign"), day.alias("_day")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("bigint").alias("clickers_estimate"))
+    same = F.col("campaign_id").eqNullSafe(F.col("_campaign")) & (F.col("click_date") == F.col("_day"))
+    return exact.join(sketched, same).select("campaign_id", "click_date", "clicks", "clickers_estimate")
 
 
 def approx_distinct_customers_total(clicks: DataFrame, orders: DataFrame, customers: DataFrame,
@@ -63,9 +66,8 @@ def approx_distinct_customers_total(clicks: DataFrame, orders: DataFrame, custom
 def approx_order_amount_quantiles(current_orders: DataFrame, current_customers: DataFrame,
                                   accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per customer segment: exact order count and approximate p50, p90, p99 of amounts."""
-    priced = current_orders.where(F.col("amount").isNotNull()).select("customer_id", "amount")
-    segments = current_customers.select("customer_id", "segment")
-    joined = priced.join(segments, "customer_id", "left")
+    priced = current_orders.where(F.col("amount").isNotNull()).select("order_id", "customer_id", "amount")
+    joined = join_spread(priced, current_customers.select("customer_id", "segment"), "customer_id", ["order_id"])
     return joined.groupBy("segment").agg(
         F.count(F.lit(1)).alias("orders"),
         F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy)

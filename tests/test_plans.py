@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from custlake.operators import current, marketing, profiles, summary
+from pyspark.sql import functions as F
+
+from custlake.operators import current, lookups, marketing, profiles, summary
 from custlake.plans import incremental
 from custlake.sources import inputs
 
@@ -71,3 +73,25 @@ def test_click_jobs_never_carry_long_texts_they_do_not_use(spark, sf001):
                marketing.channel_rollup_from_tables(spark, sf001)):
         plan = _plan(df)
         assert "landing_url" not in plan and "user_agent" not in plan
+
+
+def test_campaign_performance_reads_the_click_log_once(spark, sf001):
+    df = marketing.campaign_performance_from_tables(spark, sf001)
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert final.count("ad_clicks.parquet") == 1 and "ReusedExchange" in final
+
+
+def test_a_customer_with_most_orders_is_joined_in_several_tasks(spark):
+    # Made-up orders: four in five belong to one customer.
+    orders = spark.range(5000).select("id", F.when(F.col("id") % 5 > 0, 7).otherwise(F.col("id")).alias("customer_id"))
+    names = spark.range(5000).select(F.col("id").alias("customer_id"), F.lit("x").alias("name"))
+    joined = lookups.join_spread(orders, names.hint("shuffle_merge"), "customer_id", ["id"])
+    assert joined.count() == 5000 and joined.where("name is null").count() == 0
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = joined.where("customer_id = 7").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert len(tasks) >= 3 and max(r["count"] for r in tasks) < 3000
