@@ -4,166 +4,229 @@ Lines are compared as sets of words; two lines match at a Jaccard similarity
 of 0.75. The search is an exact set-similarity join: with the words of every
 line in one order, rare ones first, two matching lines must share one within
 the first quarter of each, and two if the quarter is one word longer. Only
-those prefixes are indexed: by pairs of words for short lines, as single words
-are too common there, and by single words for long lines, which have too many
-pairs. Set sizes and the place of the shared words rule out most remaining
-pairs of lines before the full sets are compared.
+those prefixes are indexed, rare words one by one and common words in pairs. Set
+sizes, the place of the shared word and a small bit signature of the set rule out
+most other pairs of lines before the full sets are compared.
 
-Groups of near copies are settled against their earliest line first. Only
-lines that do not match it are compared with the other earlier lines.
+Groups of near copies are settled first: a line is compared with the earliest of
+those that share a minimum hash with it. Only lines that this does not
+remove look for other earlier lines, so groups do not cost all their pairs.
+
+Words are hashed and sorted with numpy, on Arrow batches; counting, joining and
+comparing are Spark's.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.llm import common
+from custlake.llm.word_hashes import hashed_texts, mix
 
 MIN_SIMILARITY = 75
-#: Lines of up to this many different words are indexed by pairs of words.
-PAIRED_WORDS = 40
 #: Rarity is counted in this many groups of words, so the table of counts has a fixed size.
-RARITY_GROUPS = 1 << 15
+RARITY_GROUPS = 1 << 17
+#: Words of groups with more words than this are common: they are indexed in pairs.
+COMMON_WORDS = 100_000
+#: Minimum hashes by which groups of near copies are found.
+MINIMA = 2
+#: Lines of up to this many words have the first half of the signature only.
+HALF_SIGNED = 56
 ADDED = ("n_lines", "n_removed_lines")
 
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, words)`` for each line, in lower case."""
-    plain = F.lower("text")
-    for other in common.BREAKS.replace("\n", "")[1:]:
-        plain = F.replace(plain, F.lit(other), F.lit(" "))
-    split = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(plain, "\n")).alias("line_no", "line"))
-    return split.select("doc_id", "line_no", F.array_remove(F.split("line", " "), "").alias("words"))
-
-
-def _named(words: str) -> list[Column]:
-    """Two hashes that together name a line."""
-    return [F.xxhash64(words).alias("a"), F.xxhash64(F.lit(1), words).alias("b")]
+_LINE_SCHEMA = ("doc_id long, line_no int, a long, b long, n int, s long, t long, rare int, "
+                "prefix array<int>, minima array<int>")
 
 
-def _tokens(words: str) -> Column:
-    """The hashes of the line's distinct words."""
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
-
-
-def _group(token: Column) -> Column:
-    return token.bitwiseAND(F.lit(RARITY_GROUPS - 1)).cast("int")
-
-
-def _rarity(lines: DataFrame) -> DataFrame:
-    """One row with each group's level from 0 to 127: four for each doubling of its words in the corpus."""
-    seen = lines.select(F.explode(_tokens("words")).alias("s")).groupBy(_group(F.col("s")).alias("g")).count()
-    empty = lines.sparkSession.range(RARITY_GROUPS).select(F.col("id").cast("int").alias("g"), F.lit(0).cast("long"))
-    levels = seen.union(empty).groupBy("g").agg(
-        F.least(F.lit(127), F.round(4 * F.log2(1 + F.sum("count")))).cast("byte").alias("level"))
-    return common.saved(levels.agg(F.transform(
-        F.array_sort(F.collect_list(F.struct("g", "level"))), lambda c: c["level"]).alias("levels")))
+def _line_sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids and numbers of the lines with words, a few at a time, with their distinct words.
 
+    Words come as hashes, sorted within each line, and with the place of their line.
+    """
+    texts = [(text or "").lower().split("\n") for text in batch.column("text").to_pylist()]
+    counts = [len(lines) for lines in texts]
+    ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), counts)
+    numbers = np.concatenate([np.arange(count, dtype=np.int32) for count in counts] or [np.empty(0, np.int32)])
+    start = 0
+    for words, firsts in hashed_texts(line for lines in texts for line in lines):
+        line = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+        order = np.lexsort((words, line))
+        words, line = words[order], line[order]
+        new = np.append(True, (words[1:] != words[:-1]) | (line[1:] != line[:-1]))[:len(words)]
+        filled, place = np.unique(line[new], return_inverse=True)
+        if len(filled):
+            yield ids[start + filled], numbers[start + filled], words[new], place
+        start += len(firsts) - 1
+
+
+def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(RARITY_GROUPS, dtype=np.int64)
+    for batch in batches:
+        for _, _, words, _ in _line_sets(batch):
+            counts += np.bincount(words.astype(np.int64) & (RARITY_GROUPS - 1), minlength=RARITY_GROUPS)
+    found = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["word_group", "words"])
+
+
+def _rarity(docs: DataFrame) -> np.ndarray:
+    """The number of words in each group, over all documents; a table of fixed size."""
+    counts = np.zeros(RARITY_GROUPS, dtype=np.int64)
+    for group, words in docs.mapInArrow(_count_groups, "word_group long, words long") \
+            .groupBy("word_group").agg(F.sum("words")).collect():
+        counts[group] = words
+    return counts
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+
+
+def _parities(bits: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
+    """For each line, the parity of its words at each of 64 places."""
+    found = np.zeros(lines, dtype=np.uint64)
+    np.bitwise_xor.at(found, line, np.uint64(1) << (bits & np.uint64(63)))
+    return found
+
+
+def _describe(rarity: np.ndarray):
+    """A function that turns documents into one row for each line: what finds its repeats."""
+    level = np.minimum(255, np.round(4 * np.log2(1 + rarity))).astype(np.uint8)
+    common_level = round(4 * np.log2(1 + COMMON_WORDS))
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, numbers, words, line in _line_sets(batch):
+                sizes = np.bincount(line)
+                starts = np.cumsum(sizes) - sizes
+                total = lambda values: np.add.reduceat(values, starts).view(np.int64)
+                names = [total(mix(words)), total(mix(words * np.uint64(3) + np.uint64(1)))]
+                s, t = (_parities(words >> np.uint64(shift), line, len(sizes)) for shift in (40, 50))
+                t[sizes <= HALF_SIGNED] = 0
+                minima = [np.minimum.reduceat(mix(words + np.uint64(seed)) >> np.uint64(33), starts) for seed in range(2, 2 + MINIMA)]
+                levels = level[words.astype(np.int64) & (RARITY_GROUPS - 1)]
+                order = np.lexsort((words, levels, line))
+                # Sorted by line first, so lines stay where they are.
+                kept = np.arange(len(words)) - starts[line] < (sizes - -(-MIN_SIMILARITY * sizes // 100) + 2)[line]
+                prefix = words[order][kept].astype(np.uint32).view(np.int32)
+                rare = np.add.reduceat((levels[order] <= common_level) & kept, starts, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(ids, pa.int64()), pa.array(numbers), *map(pa.array, names), pa.array(sizes, pa.int32()),
+                    pa.array(s.view(np.int64)), pa.array(t.view(np.int64)), pa.array(rare), _lists(prefix, np.bincount(line[kept])),
+                    _lists(np.stack(minima, axis=1).astype(np.int32).ravel(), np.full(len(sizes), MINIMA)),
+                ], names=[field.split()[0] for field in _LINE_SCHEMA.split(", ")])
+    return described
+
+
+def _keys() -> Column:
+    """What a line is indexed by, each with its place ``i``.
 
-def _possible(x: str, y: str) -> Column:
-    """Whether two lines can still match, given sizes and places of what their prefixes share."""
-    n_x, n_y = F.col(f"{x}.n"), F.col(f"{y}.n")
-    most = 1 + F.least(n_x - F.col(f"{x}.i") - 1, n_y - F.col(f"{y}.i") - 1)
-    return (100 * F.least(n_x, n_y) >= MIN_SIMILARITY * F.greatest(n_x, n_y)) \
-        & ((100 + MIN_SIMILARITY) * most >= MIN_SIMILARITY * (n_x + n_y))
+    If the first of two shared words is rare, it is found alone; otherwise the
+    second one is common too, and the pair is found. Lines of one word have no pair.
+    """
+    prefix, alone = F.col("prefix"), F.greatest(F.col("rare"), (F.col("n") == 1).cast("int"))
+    last = F.greatest(F.size(prefix) - 1, F.lit(1))
+    singles = F.transform(F.slice(prefix, F.lit(1), F.least(alone, last)),
+                          lambda word, i: F.struct(i.alias("i"), word.cast("long").alias("key")))
+    often = F.slice(prefix, F.col("rare") + 1, F.size(prefix))
+    pairs = F.flatten(F.transform(often, lambda second, j: F.transform(
+        F.slice(often, F.lit(1), j), lambda first: F.struct(
+            (F.col("rare") + j - 1).alias("i"), F.xxhash64(first, second).alias("key")))))
+    return F.when(F.size(often) < 2, singles).otherwise(F.concat(singles, pairs))
+
+
+def _possible(x: str, y: str, placed: bool = True) -> Column:
+    """Whether two lines can still match, given sizes, signatures and the places of what they share."""
+    column = lambda line, name: F.col(f"{line}.{name}")
+    n_x, n_y = column(x, "n"), column(y, "n")
+    apart = lambda part: F.bit_count(column(x, part).bitwiseXOR(column(y, part)))
+    # Matching sets differ in so many words at most, and each changes one bit of either half.
+    different = lambda bits, halves: (100 + MIN_SIMILARITY) * bits <= halves * (100 - MIN_SIMILARITY) * (n_x + n_y)
+    fits = (100 * F.least(n_x, n_y) >= MIN_SIMILARITY * F.greatest(n_x, n_y)) & different(apart("s"), 1) & (
+        (F.least(n_x, n_y) <= HALF_SIGNED) | different(apart("s") + apart("t"), 2))
+    if placed:
+        most = F.least(n_x - column(x, "i"), n_y - column(y, "i"))
+        fits &= (100 + MIN_SIMILARITY) * most >= MIN_SIMILARITY * (n_x + n_y)
+    return fits
+
+
+def _needed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        needed = dict(zip(batch.column("doc_id").to_pylist(), map(set, batch.column("_needed").to_pylist())))
+        for ids, numbers, words, line in _line_sets(batch):
+            wanted = np.fromiter((number in needed[i] for i, number in zip(ids.tolist(), numbers.tolist())), bool, len(ids))
+            sizes = np.bincount(line)[wanted]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(ids[wanted], pa.int64()), pa.array(numbers[wanted]),
+                _lists(words[wanted[line]].view(np.int64), sizes)], names=["doc_id", "line_no", "set"])
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The places ``x`` of ``pairs(x, y)`` whose full sets reach the similarity."""
     pairs = common.saved(pairs.distinct())
-    needed = pairs.select("x.*").union(pairs.select("y.*")).distinct() \
-        .groupBy("doc_id").agg(F.collect_list("line_no").alias("_needed"))
+    needed = pairs.select("x.*").union(pairs.select("y.*")).groupBy("doc_id").agg(F.collect_set("line_no").alias("_needed"))
     holders = common.join_by_id(docs.select("doc_id", "text"), needed, F.size("_needed"), "inner")
-    sets = common.saved(
-        _lines(holders).join(pairs.select("x.*").union(pairs.select("y.*")).distinct(), ["doc_id", "line_no"])
-        .dropDuplicates(["doc_id", "line_no"])
-        .select(F.struct("doc_id", "line_no").alias("place"), _tokens("words").alias("set")))
+    sets = common.saved(holders.mapInArrow(_needed_sets, "doc_id long, line_no int, set array<long>")
+                        .dropDuplicates(["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), "set"))
     both = pairs.join(sets.toDF("x", "set_x"), "x").join(sets.toDF("y", "set_y"), "y")
     shared = F.size(F.array_intersect("set_x", "set_y"))
     return both.where(100 * shared >= MIN_SIMILARITY * (F.size("set_x") + F.size("set_y") - shared)) \
         .select("x.*").distinct()
 
 
-def _prefixes(lines: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, n, prefix)`` for the first of equal lines: its set's size and rarest words.
-
-    A word is written as its group's level, then 56 bits of its hash, so that numbers sort by rarity.
-    """
-    def prefix(levels: Column) -> Column:
-        ordered = F.sort_array(F.transform(F.col("set"), lambda s: F.shiftleft(F.get(levels, _group(s)).cast("long"), 56)
-                                           + s.bitwiseAND(F.lit((1 << 56) - 1))))
-        return F.slice(ordered, F.lit(1), F.size("set") - F.ceil(F.size("set") * MIN_SIMILARITY / 100).cast("int") + 2)
-
-    sized = lines.select("doc_id", "line_no", *_named("words"), _tokens("words").alias("set"))
-    short = sized.withColumn("_levels", _rarity(lines).scalar()).select(
-        "doc_id", "line_no", "a", "b", F.size("set").alias("n"), common.let(F.col("_levels"), prefix).alias("prefix"))
-    firsts = common.join_lookup(short, repeated, ["a", "b"], ["doc_id", "line_no"]) \
-        .where(F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "line_no")))
-    return common.written(firsts.select("doc_id", "line_no", "n", "prefix")).where("n > 0")
-
-
-def _keys(n: Column, prefix: Column) -> Column:
-    """What a line is indexed by, each with its place ``i``.
-
-    Lines that match have similar sizes, so both are indexed by pairs or both by single words.
-    """
-    # A pair's place is one before its second word: then as many words can still be shared as after a single one.
-    pairs = F.flatten(F.transform(prefix, lambda second, j: F.transform(
-        F.slice(prefix, F.lit(1), j), lambda first: F.struct((j - 1).alias("i"), F.xxhash64(first, second).alias("key")))))
-    singles = F.transform(F.slice(prefix, F.lit(1), F.greatest(F.lit(1), F.size(prefix) - 1)),
-                          lambda word, i: F.struct(i.alias("i"), word.alias("key")))
-    none = F.slice(singles, 1, 0)
-    return F.concat(F.when((n > 1) & (n <= PAIRED_WORDS), pairs).otherwise(none),
-                    F.when((n == 1) | (100 * n > MIN_SIMILARITY * PAIRED_WORDS), singles).otherwise(none))
+def _place(line: str = "") -> Column:
+    return F.struct(F.col(f"{line}doc_id").alias("doc_id"), F.col(f"{line}line_no").alias("line_no"))
 
 
-def near_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no)`` of each line that is similar to a different, earlier line.
 
-    Lines stand in order of document id and line number. ``repeated(a, b,
-    first)`` lists lines that occur more than once; only the first occurrence
-    is compared. The earlier line need not be kept itself.
+    Lines stand in order of document id and line number. ``firsts`` describes the
+    first of equal lines. The earlier line need not be kept itself.
     """
-    entries = _prefixes(_lines(docs), repeated).select(
-        "doc_id", "line_no", "n", F.inline(_keys(F.col("n"), F.col("prefix"))))
-    shared = entries.groupBy("key").count().where("count > 1").select("key")
-    index = common.written(common.join_lookup(entries, shared, ["key"], ["doc_id", "line_no"], "inner")) \
-        .select("key", F.struct("doc_id", "line_no", "n", "i").alias("line"))
-    earliest = index.groupBy("key").agg(F.min("line").alias("earliest"))
-    later = common.join_lookup(index, earliest, ["key"], ["line"]).where(F.col("line") > F.col("earliest"))
-    place = lambda line: F.struct(F.col(f"{line}.doc_id").alias("doc_id"), F.col(f"{line}.line_no").alias("line_no"))
-    found = common.saved(_confirmed(
-        later.where(_possible("line", "earliest")).select(place("line").alias("x"), place("earliest").alias("y")), docs))
-
-    others = later.select("key", F.col("line").alias("other"))
-    open_lines = later.select("key", "line", "line.doc_id", "line.line_no") \
-        .join(found, ["doc_id", "line_no"], "left_anti").select("key", "line")
-    rest = open_lines.join(others, "key").where(F.col("other") < F.col("line")).where(_possible("line", "other"))
-    return found.union(_confirmed(rest.select(place("line").alias("x"), place("other").alias("y")), docs))
+    line = F.struct("doc_id", "line_no", "n", "s", "t").alias("line")
+    met = firsts.select(line, F.posexplode("minima").alias("which", "minimum"))
+    earliest = met.groupBy("which", "minimum").agg(F.min("line").alias("earliest"), F.count(F.lit(1)).alias("lines")) \
+        .where("lines > 1").drop("lines")
+    grouped = common.join_lookup(met, earliest, ["which", "minimum"], ["line"], "inner") \
+        .where((_place("line.") > _place("earliest.")) & _possible("line", "earliest", placed=False))
+    copies = common.saved(_confirmed(grouped.select(_place("line.").alias("x"), _place("earliest.").alias("y")), docs))
+
+    marked = common.join_lookup(firsts, copies.withColumn("copy", F.lit(1)), ["doc_id", "line_no"], ["doc_id", "line_no"])
+    entries = marked.select(*[F.coalesce(c, F.lit(0)).alias(c) for c in ("doc_id", "line_no", "n", "s", "t", "copy")],
+                            F.inline(_keys()))
+    x, y = entries.alias("x"), entries.alias("y")
+    earlier = (F.col("y.doc_id") < F.col("x.doc_id")) | (
+        (F.col("y.doc_id") == F.col("x.doc_id")) & (F.col("y.line_no") < F.col("x.line_no")))
+    # Only lines that are no copies look for others. Said of both sides, so that both read the same shuffled rows.
+    looks = (2 * F.col("x.copy") + F.col("y.copy")) < 2
+    found = x.join(y, (F.col("x.key") == F.col("y.key")) & looks & earlier & _possible("x", "y"))
+    return copies.union(_confirmed(found.select(_place("x.").alias("x"), _place("y.").alias("y")), docs))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """All documents without the lines that repeat an earlier line; adds ``n_lines`` and ``n_removed_lines``.
 
-    Case and white space do not distinguish lines. Lines without
-    a word stay. Of equal lines the first one stays, in order of ``doc_id`` and
+    Case, white space, order and repetition of words do not distinguish lines. Lines
+    without a word stay. Of equal lines the first one stays, in order of ``doc_id`` and
     line number, unless it is similar to an earlier one. NULL texts stay NULL;
     a document that loses all lines keeps an empty text. Rows without a
     ``doc_id`` are neither changed nor compared; rows that repeat one count as
     one document. Columns with added names are replaced; other columns stay.
     """
     docs = docs.drop(*ADDED)
-    named = common.written(_lines(docs).select(
-        "doc_id", "line_no", F.size("words").alias("n_words"), *_named("words"))).where(F.col("n_words") > 0)
-    place = F.struct("doc_id", "line_no")
-    repeated = common.saved(named.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    lines = common.written(known.mapInArrow(_describe(_rarity(known)), _LINE_SCHEMA))
+    repeated = common.saved(lines.groupBy("a", "b").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("copies"))
                             .where("copies > 1").drop("copies"))
-    near = common.saved(near_repeats(docs, repeated))
-    rules = repeated.join(near.select(place.alias("first"), F.lit(True).alias("near")), "first", "left")
-    copies = common.join_lookup(named, rules, ["a", "b"], ["doc_id", "line_no"], "inner") \
-        .where(F.col("near").isNotNull() | (place > F.col("first")))
-    removed = copies.select("doc_id", "line_no").union(near) \
+    ruled = common.join_lookup(lines, repeated, ["a", "b"], ["doc_id", "line_no"])
+    is_first = F.col("first").isNull() | (F.col("first") == _place())
+    near = common.saved(near_repeats(ruled.where(is_first), known))
+    removed = ruled.where(~is_first).select("doc_id", "line_no").union(near) \
         .groupBy("doc_id").agg(F.collect_set("line_no").alias("_removed"))
     marked = common.join_by_id(docs, removed, F.size("_removed"))
 

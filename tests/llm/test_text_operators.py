@@ -114,7 +114,9 @@ def test_repeated_lines_go_whatever_their_length(spark, no_docs):
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
 
 
-def test_repeated_lines_match_by_their_words(spark):
+@pytest.mark.parametrize("common_words", [3, 100_000])
+def test_repeated_lines_match_by_their_words(spark, monkeypatch, common_words):
+    monkeypatch.setattr(line_dedup, "COMMON_WORDS", common_words)
     draw = random.Random(11)
     lines = [[f"w{int(draw.paretovariate(0.7)) % 300}" for _ in range(draw.choice((1, 2, 4, 8, 20, 33, 45, 70)))] for _ in range(150)]
     for _ in range(250):
