@@ -35,8 +35,8 @@ RARITY_GROUPS = 1 << 17
 COMMON_WORDS = 100_000
 #: Minimum hashes by which groups of near copies are found.
 MINIMA = 2
-#: Lines of up to this many words have the first half of the signature only.
-HALF_SIGNED = 56
+#: Lines of up to this many words have a signature of 64 places instead of 128.
+FOLDED_WORDS = 56
 ADDED = ("n_lines", "n_removed_lines")
 
 _LINE_SCHEMA = ("doc_id long, line_no int, a long, b long, n int, s long, t long, rare int, "
@@ -86,11 +86,16 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
 
 
-def _parities(bits: np.ndarray, line: np.ndarray, lines: int) -> np.ndarray:
-    """For each line, the parity of its words at each of 64 places."""
-    found = np.zeros(lines, dtype=np.uint64)
-    np.bitwise_xor.at(found, line, np.uint64(1) << (bits & np.uint64(63)))
-    return found
+def _signatures(words: np.ndarray, line: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each line's parities of its words at 128 places, as two numbers; short lines fold them into the first."""
+    place = words >> np.uint64(40)
+    halves = np.zeros((len(sizes), 2), dtype=np.uint64)
+    np.bitwise_xor.at(halves, (line, (place >> np.uint64(6) & np.uint64(1)).astype(np.intp)),
+                      np.uint64(1) << (place & np.uint64(63)))
+    short = sizes <= FOLDED_WORDS
+    halves[short, 0] ^= halves[short, 1]
+    halves[short, 1] = 0
+    return halves.view(np.int64).T
 
 
 def _describe(rarity: np.ndarray):
@@ -105,8 +110,6 @@ def _describe(rarity: np.ndarray):
                 starts = np.cumsum(sizes) - sizes
                 total = lambda values: np.add.reduceat(values, starts).view(np.int64)
                 names = [total(mix(words)), total(mix(words * np.uint64(3) + np.uint64(1)))]
-                s, t = (_parities(words >> np.uint64(shift), line, len(sizes)) for shift in (40, 50))
-                t[sizes <= HALF_SIGNED] = 0
                 minima = [np.minimum.reduceat(mix(words + np.uint64(seed)) >> np.uint64(33), starts) for seed in range(2, 2 + MINIMA)]
                 levels = level[words.astype(np.int64) & (RARITY_GROUPS - 1)]
                 order = np.lexsort((words, levels, line))
@@ -116,7 +119,7 @@ def _describe(rarity: np.ndarray):
                 rare = np.add.reduceat((levels[order] <= common_level) & kept, starts, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(ids, pa.int64()), pa.array(numbers), *map(pa.array, names), pa.array(sizes, pa.int32()),
-                    pa.array(s.view(np.int64)), pa.array(t.view(np.int64)), pa.array(rare), _lists(prefix, np.bincount(line[kept])),
+                    *map(pa.array, np.ascontiguousarray(_signatures(words, line, sizes))), pa.array(rare), _lists(prefix, np.bincount(line[kept])),
                     _lists(np.stack(minima, axis=1).astype(np.int32).ravel(), np.full(len(sizes), MINIMA)),
                 ], names=[field.split()[0] for field in _LINE_SCHEMA.split(", ")])
     return described
@@ -139,19 +142,20 @@ def _keys() -> Column:
     return F.when(F.size(often) < 2, singles).otherwise(F.concat(singles, pairs))
 
 
-def _possible(x: str, y: str, placed: bool = True) -> Column:
-    """Whether two lines can still match, given sizes, signatures and the places of what they share."""
-    column = lambda line, name: F.col(f"{line}.{name}")
-    n_x, n_y = column(x, "n"), column(y, "n")
-    apart = lambda part: F.bit_count(column(x, part).bitwiseXOR(column(y, part)))
-    # Matching sets differ in so many words at most, and each changes one bit of either half.
-    different = lambda bits, halves: (100 + MIN_SIMILARITY) * bits <= halves * (100 - MIN_SIMILARITY) * (n_x + n_y)
-    fits = (100 * F.least(n_x, n_y) >= MIN_SIMILARITY * F.greatest(n_x, n_y)) & different(apart("s"), 1) & (
-        (F.least(n_x, n_y) <= HALF_SIGNED) | different(apart("s") + apart("t"), 2))
-    if placed:
-        most = F.least(n_x - column(x, "i"), n_y - column(y, "i"))
-        fits &= (100 + MIN_SIMILARITY) * most >= MIN_SIMILARITY * (n_x + n_y)
-    return fits
+def _possible(x: str, y: str) -> Column:
+    """Whether two lines can match, given their sizes ``n`` and signatures."""
+    n_x, n_y, s_x, s_y, t_x, t_y = (F.col(f"{line}.{name}") for name in "nst" for line in (x, y))
+    # Matching sets differ in so many words at most, and each changes one place.
+    few = lambda places: (100 + MIN_SIMILARITY) * places <= (100 - MIN_SIMILARITY) * (n_x + n_y)
+    s, t = s_x.bitwiseXOR(s_y), t_x.bitwiseXOR(t_y)
+    return (100 * F.least(n_x, n_y) >= MIN_SIMILARITY * F.greatest(n_x, n_y)) & few(F.bit_count(s.bitwiseXOR(t))) & (
+        (F.least(n_x, n_y) <= FOLDED_WORDS) | few(F.bit_count(s) + F.bit_count(t)))
+
+
+def _enough_left(x: str, y: str) -> Column:
+    """Whether the words from the shared one on suffice for a match."""
+    n_x, n_y, i_x, i_y = (F.col(f"{line}.{name}") for name in "ni" for line in (x, y))
+    return (100 + MIN_SIMILARITY) * F.least(n_x - i_x, n_y - i_y) >= MIN_SIMILARITY * (n_x + n_y)
 
 
 def _needed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +197,7 @@ def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     earliest = met.groupBy("which", "minimum").agg(F.min("line").alias("earliest"), F.count(F.lit(1)).alias("lines")) \
         .where("lines > 1").drop("lines")
     grouped = common.join_lookup(met, earliest, ["which", "minimum"], ["line"], "inner") \
-        .where((_place("line.") > _place("earliest.")) & _possible("line", "earliest", placed=False))
+        .where((_place("line.") > _place("earliest.")) & _possible("line", "earliest"))
     copies = common.saved(_confirmed(grouped.select(_place("line.").alias("x"), _place("earliest.").alias("y")), docs))
 
     marked = common.join_lookup(firsts, copies.withColumn("copy", F.lit(1)), ["doc_id", "line_no"], ["doc_id", "line_no"])
@@ -204,7 +208,7 @@ def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
         (F.col("y.doc_id") == F.col("x.doc_id")) & (F.col("y.line_no") < F.col("x.line_no")))
     # Only lines that are no copies look for others. Said of both sides, so that both read the same shuffled rows.
     looks = (2 * F.col("x.copy") + F.col("y.copy")) < 2
-    found = x.join(y, (F.col("x.key") == F.col("y.key")) & looks & earlier & _possible("x", "y"))
+    found = x.join(y, (F.col("x.key") == F.col("y.key")) & looks & earlier & _enough_left("x", "y") & _possible("x", "y"))
     return copies.union(_confirmed(found.select(_place("x.").alias("x"), _place("y.").alias("y")), docs))
 
 
