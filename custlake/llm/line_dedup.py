@@ -134,28 +134,46 @@ def _keys() -> Column:
     prefix, alone = F.col("prefix"), F.greatest(F.col("rare"), (F.col("n") == 1).cast("int"))
     last = F.greatest(F.size(prefix) - 1, F.lit(1))
     singles = F.transform(F.slice(prefix, F.lit(1), F.least(alone, last)),
-                          lambda word, i: F.struct(i.alias("i"), word.cast("long").alias("key")))
+                          lambda word, i: F.struct(i.alias("i"), word.alias("key")))
     often = F.slice(prefix, F.col("rare") + 1, F.size(prefix))
     pairs = F.flatten(F.transform(often, lambda second, j: F.transform(
         F.slice(often, F.lit(1), j), lambda first: F.struct(
-            (F.col("rare") + j - 1).alias("i"), F.xxhash64(first, second).alias("key")))))
+            (F.col("rare") + j - 1).alias("i"), F.hash(first, second).alias("key")))))
     return F.when(F.size(often) < 2, singles).otherwise(F.concat(singles, pairs))
 
 
-def _possible(x: str, y: str) -> Column:
+def _packed() -> list[Column]:
+    """An index entry in few numbers, as there are many: the key goes with ``n``, ``line_no`` with ``i`` and ``copy``."""
+    wide = lambda column: F.shiftleft(F.col(column).cast("long"), 32)
+    low = 2 * F.col("i").cast("long") + F.col("copy")
+    return ["doc_id", wide("key").bitwiseOR(F.col("n").cast("long")).alias("a"), wide("line_no").bitwiseOR(low).alias("b"), "s", "t"]
+
+
+def _unpacked(side: str) -> dict[str, Column]:
+    a, b = F.col(f"{side}.a"), F.col(f"{side}.b")
+    low = lambda column: column.bitwiseAND(F.lit((1 << 32) - 1))
+    return {"key": F.shiftright(a, 32), "n": low(a), "doc_id": F.col(f"{side}.doc_id"), "s": F.col(f"{side}.s"),
+            "t": F.col(f"{side}.t"), "line_no": F.shiftright(b, 32).cast("int"), "i": F.shiftright(low(b), 1),
+            "copy": b.bitwiseAND(F.lit(1))}
+
+
+def _possible(x: dict[str, Column], y: dict[str, Column]) -> Column:
     """Whether two lines can match, given their sizes ``n`` and signatures."""
-    n_x, n_y, s_x, s_y, t_x, t_y = (F.col(f"{line}.{name}") for name in "nst" for line in (x, y))
     # Matching sets differ in so many words at most, and each changes one place.
-    few = lambda places: (100 + MIN_SIMILARITY) * places <= (100 - MIN_SIMILARITY) * (n_x + n_y)
-    s, t = s_x.bitwiseXOR(s_y), t_x.bitwiseXOR(t_y)
-    return (100 * F.least(n_x, n_y) >= MIN_SIMILARITY * F.greatest(n_x, n_y)) & few(F.bit_count(s.bitwiseXOR(t))) & (
-        (F.least(n_x, n_y) <= FOLDED_WORDS) | few(F.bit_count(s) + F.bit_count(t)))
+    few = lambda places: (100 + MIN_SIMILARITY) * places <= (100 - MIN_SIMILARITY) * (x["n"] + y["n"])
+    s, t = x["s"].bitwiseXOR(y["s"]), x["t"].bitwiseXOR(y["t"])
+    smaller = F.least(x["n"], y["n"])
+    return (100 * smaller >= MIN_SIMILARITY * F.greatest(x["n"], y["n"])) & few(F.bit_count(s.bitwiseXOR(t))) & (
+        (smaller <= FOLDED_WORDS) | few(F.bit_count(s) + F.bit_count(t)))
 
 
-def _enough_left(x: str, y: str) -> Column:
+def _enough_left(x: dict[str, Column], y: dict[str, Column]) -> Column:
     """Whether the words from the shared one on suffice for a match."""
-    n_x, n_y, i_x, i_y = (F.col(f"{line}.{name}") for name in "ni" for line in (x, y))
-    return (100 + MIN_SIMILARITY) * F.least(n_x - i_x, n_y - i_y) >= MIN_SIMILARITY * (n_x + n_y)
+    return (100 + MIN_SIMILARITY) * F.least(x["n"] - x["i"], y["n"] - y["i"]) >= MIN_SIMILARITY * (x["n"] + y["n"])
+
+
+def _earlier(y: dict[str, Column], x: dict[str, Column]) -> Column:
+    return (y["doc_id"] < x["doc_id"]) | ((y["doc_id"] == x["doc_id"]) & (y["line_no"] < x["line_no"]))
 
 
 def _needed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,8 +200,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         .select("x.*").distinct()
 
 
-def _place(line: str = "") -> Column:
-    return F.struct(F.col(f"{line}doc_id").alias("doc_id"), F.col(f"{line}line_no").alias("line_no"))
+def _place(line: dict[str, Column]) -> Column:
+    return F.struct(line["doc_id"].alias("doc_id"), line["line_no"].alias("line_no"))
 
 
 def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -192,24 +210,24 @@ def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     Lines stand in order of document id and line number. ``firsts`` describes the
     first of equal lines. The earlier line need not be kept itself.
     """
-    line = F.struct("doc_id", "line_no", "n", "s", "t").alias("line")
-    met = firsts.select(line, F.posexplode("minima").alias("which", "minimum"))
+    fields = ("doc_id", "line_no", "n", "s", "t")
+    met = firsts.select(F.struct(*fields).alias("line"), F.posexplode("minima").alias("which", "minimum"))
     earliest = met.groupBy("which", "minimum").agg(F.min("line").alias("earliest"), F.count(F.lit(1)).alias("lines")) \
         .where("lines > 1").drop("lines")
+    line, first = ({name: F.col(f"{side}.{name}") for name in fields} for side in ("line", "earliest"))
     grouped = common.join_lookup(met, earliest, ["which", "minimum"], ["line"], "inner") \
-        .where((_place("line.") > _place("earliest.")) & _possible("line", "earliest"))
-    copies = common.saved(_confirmed(grouped.select(_place("line.").alias("x"), _place("earliest.").alias("y")), docs))
+        .where(_earlier(first, line) & _possible(line, first))
+    copies = common.saved(_confirmed(grouped.select(_place(line).alias("x"), _place(first).alias("y")), docs))
 
     marked = common.join_lookup(firsts, copies.withColumn("copy", F.lit(1)), ["doc_id", "line_no"], ["doc_id", "line_no"])
-    entries = marked.select(*[F.coalesce(c, F.lit(0)).alias(c) for c in ("doc_id", "line_no", "n", "s", "t", "copy")],
-                            F.inline(_keys()))
-    x, y = entries.alias("x"), entries.alias("y")
-    earlier = (F.col("y.doc_id") < F.col("x.doc_id")) | (
-        (F.col("y.doc_id") == F.col("x.doc_id")) & (F.col("y.line_no") < F.col("x.line_no")))
+    entries = marked.select("doc_id", "line_no", "n", "s", "t", F.coalesce("copy", F.lit(0)).alias("copy"), F.inline(_keys())) \
+        .select(*_packed())
+    x, y = _unpacked("x"), _unpacked("y")
     # Only lines that are no copies look for others. Said of both sides, so that both read the same shuffled rows.
-    looks = (2 * F.col("x.copy") + F.col("y.copy")) < 2
-    found = x.join(y, (F.col("x.key") == F.col("y.key")) & looks & earlier & _enough_left("x", "y") & _possible("x", "y"))
-    return copies.union(_confirmed(found.select(_place("x.").alias("x"), _place("y.").alias("y")), docs))
+    looks = (2 * x["copy"] + y["copy"]) < 2
+    found = entries.alias("x").join(entries.alias("y"), (x["key"] == y["key"]) & looks & _earlier(y, x)
+                                    & _enough_left(x, y) & _possible(x, y))
+    return copies.union(_confirmed(found.select(_place(x).alias("x"), _place(y).alias("y")), docs))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -225,10 +243,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop(*ADDED)
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = common.written(known.mapInArrow(_describe(_rarity(known)), _LINE_SCHEMA))
-    repeated = common.saved(lines.groupBy("a", "b").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("copies"))
+    place = F.struct("doc_id", "line_no")
+    repeated = common.saved(lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
                             .where("copies > 1").drop("copies"))
     ruled = common.join_lookup(lines, repeated, ["a", "b"], ["doc_id", "line_no"])
-    is_first = F.col("first").isNull() | (F.col("first") == _place())
+    is_first = F.col("first").isNull() | (F.col("first") == place)
     near = common.saved(near_repeats(ruled.where(is_first), known))
     removed = ruled.where(~is_first).select("doc_id", "line_no").union(near) \
         .groupBy("doc_id").agg(F.collect_set("line_no").alias("_removed"))
