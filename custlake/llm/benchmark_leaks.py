@@ -6,8 +6,8 @@ diagonal (text position minus item position). Shared grams are counted in
 overlapping diagonal bands; bands that reach the bound are aligned with the
 item, and an alignment within ``k`` edits is a leak.
 
-Items go to the documents in blocks of bounded size, so no document moves and
-a benchmark may have any size.
+Items go to the documents in blocks of bounded size, so no document moves. A
+benchmark beyond ``MAX_BENCHMARK_CHARS`` is refused; search it in parts.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.llm import common
-from custlake.llm.word_hashes import mix
 from custlake.sources.inputs import read_input
 
 GRAM = 8
@@ -28,10 +27,13 @@ GRAM = 8
 EDIT_RATE = 0.08
 #: Characters of benchmark items sent to the executors at a time.
 BLOCK_CHARS = 2_000_000
+#: All blocks pass through the driver, so a benchmark may have so many characters.
+MAX_BENCHMARK_CHARS = 50_000_000
 #: Long texts are searched in pieces that overlap by more than the longest item.
 PIECE = 1 << 16
 LEAKS = "array<struct<item_id:long,start:int,edits:int>>"
-_FILTER_BITS = 22
+#: Bits of the filter for each gram of a block's items.
+_FILTER_BITS_EACH = 32
 
 
 def plain_characters(text: str | None) -> np.ndarray:
@@ -41,11 +43,17 @@ def plain_characters(text: str | None) -> np.ndarray:
 
 
 def _grams(characters: np.ndarray) -> np.ndarray:
-    count = max(0, len(characters) - GRAM + 1)
-    total = np.zeros(count, dtype=np.uint64)
-    for offset in range(GRAM):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + characters[offset:offset + count]
-    return mix(total)
+    """A hash for each run of ``GRAM`` characters, put together from runs of half the length."""
+    total, length, factor = characters.astype(np.uint64), 1, 0x9E3779B97F4A7C15
+    while length < GRAM:
+        if len(total) <= length:
+            return np.empty(0, dtype=np.uint64)
+        longer = total[:-length] * np.uint64(factor)
+        longer += total[length:]
+        total, length, factor = longer, 2 * length, factor * factor % (1 << 64)
+    total ^= total >> np.uint64(32)
+    total *= np.uint64(0xBF58476D1CE4E5B9)
+    return total
 
 
 class ItemIndex:
@@ -67,8 +75,10 @@ class ItemIndex:
         self.place = (np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts))[order]
         self.hashes, self.first = np.unique(hashes[order], return_index=True)
         self.count = np.diff(np.append(self.first, len(hashes)))
-        self.present = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self.present[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        bits = max(10, (_FILTER_BITS_EACH * len(hashes)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.present = np.zeros(1 << bits, dtype=bool)
+        self.present[hashes >> self.shift] = True
         self.longest = int(lengths.max(initial=0) + self.edits.max(initial=0))
 
     def search(self, text: str | None) -> list[dict]:
@@ -84,7 +94,7 @@ class ItemIndex:
 
     def _search_piece(self, characters: np.ndarray) -> Iterator[tuple[int, int, int]]:
         grams = _grams(characters)
-        at = np.flatnonzero(self.present[grams >> np.uint64(64 - _FILTER_BITS)])
+        at = np.flatnonzero(self.present[grams >> self.shift])
         if not len(at) or not len(self.hashes):
             return
         entry = np.minimum(np.searchsorted(self.hashes, grams[at]), len(self.hashes) - 1)
@@ -114,8 +124,12 @@ def align(item: np.ndarray, text: np.ndarray, low: int, most: int) -> tuple[int,
     """Start and edits of the item's best alignment near a band, or None beyond ``most`` edits.
 
     ``low`` is the band's first diagonal. Only diagonals from ``most`` below the
-    band to ``most`` above it are computed, one row for each item character.
+    band to ``most`` above it are computed, one row for each item character. An
+    unchanged quote needs no alignment.
     """
+    for start in range(max(0, low), max(0, low + 2 * most + 2)):
+        if np.array_equal(text[start:start + len(item)], item):
+            return start, 0
     offsets = np.arange(low - most, low + 3 * most + 3)
     padded = np.concatenate([text, np.zeros(1, dtype=text.dtype)])
     far = len(item) + 1
@@ -147,6 +161,8 @@ def leaks(text: Column, benchmark: DataFrame) -> Column:
     """
     items = benchmark.where("text is not null and item_id is not null").select("item_id", "text")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    if total > MAX_BENCHMARK_CHARS:
+        raise ValueError(f"the benchmark has {total} characters; search at most {MAX_BENCHMARK_CHARS} at a time")
     blocks = 1 + total // BLOCK_CHARS
     found = []
     for number in range(blocks):

@@ -79,12 +79,12 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _bands(classes: DataFrame) -> DataFrame:
-    """``(bucket, id)`` for each band of each class, with its size and last bits."""
+    """``(bucket, id)`` for each band of each class."""
     width = 2 * BAND_REGISTERS
     count = (2 << BUCKET_BITS) // width
     keys = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda n: F.xxhash64(
         n, F.substr("registers", n * width + 1, F.lit(width))))
-    return classes.select(F.explode(keys).alias("bucket"), "id", "n_shingles", "bits_a", "bits_b")
+    return classes.select(F.explode(keys).alias("bucket"), "id")
 
 
 def _may_match(x: str, y: str) -> Column:
@@ -139,18 +139,18 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     a ``doc_id`` are kept, with a NULL ``component_id``. Ids are expected to be
     unique; rows that repeat one are one document, seen with its first text.
     """
-    signed = common.saved(docs.select("doc_id", "text").mapInPandas(_signatures, SIGNATURE_SCHEMA))
+    signed = common.written(docs.select("doc_id", "text").mapInPandas(_signatures, SIGNATURE_SCHEMA))
     named = signed.where("doc_id is not null and n_shingles > 0")
     same_set = named.groupBy("set_a", "set_b", "n_shingles").agg(
         F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("_copies"))
-    classes = common.saved(
+    classes = common.written(
         named.join(common.saved(same_set).select("id", "set_a", "set_b"), ["set_a", "set_b"])
         .where("doc_id = id").select("id", "n_shingles", "registers", "bits_a", "bits_b").dropDuplicates(["id"]))
 
     bands = _bands(classes)
     hubs = bands.groupBy("bucket").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members")) \
         .where("members > 1")
-    met = common.saved(bands.join(hubs, "bucket"))
+    met = common.written(bands.join(hubs, "bucket"))
     links = common.saved(confirm(
         met.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")), classes, docs))
     groups = connected_components(links)
@@ -159,8 +159,9 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     large = met.where("members > 2").join(groups, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     hub_group = groups.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-    grouped = common.saved(large.join(hub_group, "hub", "left").where("id != hub").withColumn(
-        "apart", F.col("component") != F.coalesce("hub_component", "hub")).drop("hub", "members", "hub_component"))
+    grouped = common.written(large.join(hub_group, "hub", "left").where("id != hub").withColumn(
+        "apart", F.col("component") != F.coalesce("hub_component", "hub")).drop("hub", "members", "hub_component")
+        .join(classes.drop("registers"), "id"))
     x, y = grouped.alias("x"), grouped.where("apart").alias("y")
     rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
                   & (~F.col("x.apart") | (F.col("x.id") < F.col("y.id"))) & _may_match("x", "y")) \
