@@ -175,7 +175,8 @@ def _search(index: ItemIndex):
     @F.pandas_udf(LEAKS)
     def search(texts: pd.Series) -> pd.Series:
         return pd.Series([index.search(text) for text in texts], dtype=object)
-    return search
+    # Spark would search a text again for each use of the result.
+    return search.asNondeterministic()
 
 
 def remove_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
