@@ -9,120 +9,97 @@ sizes, the place of the shared word and a small bit signature of the set rule ou
 most other pairs of lines before the full sets are compared.
 
 Groups of near copies are settled first: a line is compared with the earliest of
-those that share a minimum hash with it. Only lines that this does not
+those that share its smallest or largest hash. Only lines that this does not
 remove look for other earlier lines, so groups do not cost all their pairs.
-
-Words are hashed and sorted with numpy, on Arrow batches; counting, joining and
-comparing are Spark's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.llm import common
-from custlake.llm.word_hashes import hashed_texts, mix
 
 MIN_SIMILARITY = 75
 #: Rarity is counted in this many groups of words, so the table of counts has a fixed size.
-RARITY_GROUPS = 1 << 17
+RARITY_GROUPS = 1 << 16
 #: Words of groups with more words than this are common: they are indexed in pairs.
 COMMON_WORDS = 100_000
-#: Minimum hashes by which groups of near copies are found.
-MINIMA = 2
 #: Lines of up to this many words have a signature of 64 places instead of 128.
 FOLDED_WORDS = 56
 ADDED = ("n_lines", "n_removed_lines")
 
-_LINE_SCHEMA = ("doc_id long, line_no int, a long, b long, n int, s long, t long, rare int, "
-                "prefix array<int>, minima array<int>")
+#: A word is a number: its group's level, then this many bits of its hash.
+_HASH_BITS = 56
+
+
+def _line_texts(text: str) -> Column:
+    """The lines of a text, in lower case and with spaces for all other white space."""
+    plain = F.lower(text)
+    for other in common.BREAKS.replace("\n", "")[1:]:
+        plain = F.replace(plain, F.lit(other), F.lit(" "))
+    return F.split(plain, "\n")
+
+
+def _words(line: Column) -> Column:
+    return F.array_remove(F.split(line, " "), "")
+
+
+def _tokens(line: Column) -> Column:
+    """The hashes of the line's distinct words, in order."""
+    return F.sort_array(F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word))))
+
 
+def _group(token: Column) -> Column:
+    return token.bitwiseAND(F.lit(RARITY_GROUPS - 1)).cast("int")
 
-def _line_sets(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids and numbers of the lines with words, a few at a time, with their distinct words.
 
-    Words come as hashes, sorted within each line, and with the place of their line.
+def _level(words: int) -> int:
+    """Four levels for each doubling."""
+    return min(127, round(4 * math.log2(1 + words)))
+
+
+def _rarity(docs: DataFrame) -> Column:
+    """The level of each group by its words in all documents: an array of fixed size."""
+    words = docs.select(F.explode(_line_texts("text")).alias("line")).select(F.explode(_words(F.col("line"))).alias("word"))
+    counts = dict(words.groupBy(_group(F.xxhash64("word")).alias("g")).count().collect())
+    levels = ",".join(str(_level(counts.get(group, 0))) for group in range(RARITY_GROUPS))
+    return F.split(F.lit(levels), ",").cast("array<tinyint>")
+
+
+def _described(docs: DataFrame) -> DataFrame:
+    """One row for each line with words: what names it (``a``, ``b``) and what finds its repeats.
+
+    ``n`` is the number of its distinct words, ``prefix`` the rarest of them, of which
+    the first ``rare`` are rare. ``s`` and ``t`` are the parities of its words at 128
+    places; short lines fold them into ``s``. ``low`` and ``high`` are the smallest and the
+    largest hash, which similar lines mostly share.
     """
-    texts = [(text or "").lower().split("\n") for text in batch.column("text").to_pylist()]
-    counts = [len(lines) for lines in texts]
-    ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), counts)
-    numbers = np.concatenate([np.arange(count, dtype=np.int32) for count in counts] or [np.empty(0, np.int32)])
-    start = 0
-    for words, firsts in hashed_texts(line for lines in texts for line in lines):
-        line = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-        order = np.lexsort((words, line))
-        words, line = words[order], line[order]
-        new = np.append(True, (words[1:] != words[:-1]) | (line[1:] != line[:-1]))[:len(words)]
-        filled, place = np.unique(line[new], return_inverse=True)
-        if len(filled):
-            yield ids[start + filled], numbers[start + filled], words[new], place
-        start += len(firsts) - 1
-
-
-def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(RARITY_GROUPS, dtype=np.int64)
-    for batch in batches:
-        for _, _, words, _ in _line_sets(batch):
-            counts += np.bincount(words.astype(np.int64) & (RARITY_GROUPS - 1), minlength=RARITY_GROUPS)
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["word_group", "words"])
-
-
-def _rarity(docs: DataFrame) -> np.ndarray:
-    """The number of words in each group, over all documents; a table of fixed size."""
-    counts = np.zeros(RARITY_GROUPS, dtype=np.int64)
-    for group, words in docs.mapInArrow(_count_groups, "word_group long, words long") \
-            .groupBy("word_group").agg(F.sum("words")).collect():
-        counts[group] = words
-    return counts
-
-
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
-
-
-def _signatures(words: np.ndarray, line: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each line's parities of its words at 128 places, as two numbers; short lines fold them into the first."""
-    place = words >> np.uint64(40)
-    halves = np.zeros((len(sizes), 2), dtype=np.uint64)
-    np.bitwise_xor.at(halves, (line, (place >> np.uint64(6) & np.uint64(1)).astype(np.intp)),
-                      np.uint64(1) << (place & np.uint64(63)))
-    short = sizes <= FOLDED_WORDS
-    halves[short, 0] ^= halves[short, 1]
-    halves[short, 1] = 0
-    return halves.view(np.int64).T
-
-
-def _describe(rarity: np.ndarray):
-    """A function that turns documents into one row for each line: what finds its repeats."""
-    level = np.minimum(255, np.round(4 * np.log2(1 + rarity))).astype(np.uint8)
-    common_level = round(4 * np.log2(1 + COMMON_WORDS))
-
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, numbers, words, line in _line_sets(batch):
-                sizes = np.bincount(line)
-                starts = np.cumsum(sizes) - sizes
-                total = lambda values: np.add.reduceat(values, starts).view(np.int64)
-                names = [total(mix(words)), total(mix(words * np.uint64(3) + np.uint64(1)))]
-                minima = [np.minimum.reduceat(mix(words + np.uint64(seed)) >> np.uint64(33), starts) for seed in range(2, 2 + MINIMA)]
-                levels = level[words.astype(np.int64) & (RARITY_GROUPS - 1)]
-                order = np.lexsort((words, levels, line))
-                # Sorted by line first, so lines stay where they are.
-                kept = np.arange(len(words)) - starts[line] < (sizes - -(-MIN_SIMILARITY * sizes // 100) + 2)[line]
-                prefix = words[order][kept].astype(np.uint32).view(np.int32)
-                rare = np.add.reduceat((levels[order] <= common_level) & kept, starts, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(ids, pa.int64()), pa.array(numbers), *map(pa.array, names), pa.array(sizes, pa.int32()),
-                    *map(pa.array, np.ascontiguousarray(_signatures(words, line, sizes))), pa.array(rare), _lists(prefix, np.bincount(line[kept])),
-                    _lists(np.stack(minima, axis=1).astype(np.int32).ravel(), np.full(len(sizes), MINIMA)),
-                ], names=[field.split()[0] for field in _LINE_SCHEMA.split(", ")])
-    return described
+    levels = _rarity(docs)
+    ranked = lambda token: F.shiftleft(F.get(levels, _group(token)).cast("long"), _HASH_BITS) \
+        + token.bitwiseAND(F.lit((1 << _HASH_BITS) - 1))
+    # Bit 6 of a shifted hash chooses the half, the six bits below it the place.
+    half = lambda token: F.shiftright(token, 46).bitwiseAND(F.lit(1))
+    place = lambda token: F.shiftright(token, 40).bitwiseAND(F.lit(63)).cast("int")
+    parities = lambda chosen: F.aggregate("set", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(
+        F.call_function("shiftleft", chosen(half(token)), place(token))))
+    sets = docs.select("doc_id", F.posexplode(_line_texts("text")).alias("line_no", "line")) \
+        .select("doc_id", "line_no", _tokens(F.col("line")).alias("set"))
+    sized = sets.where(F.size("set") > 0).select(
+        "doc_id", "line_no", F.xxhash64("set").alias("a"), F.xxhash64(F.lit(1), "set").alias("b"), F.size("set").alias("n"),
+        parities(lambda one: one.bitwiseXOR(F.lit(1).cast("long"))).alias("s"), parities(lambda one: one).alias("t"),
+        F.get("set", F.lit(0)).alias("low"), F.element_at("set", -1).alias("high"),
+        F.slice(F.sort_array(F.transform("set", ranked)), F.lit(1),
+                F.size("set") - F.ceil(F.size("set") * MIN_SIMILARITY / 100).cast("int") + 2).alias("_prefix"))
+    short = F.col("n") <= FOLDED_WORDS
+    common_from = (_level(COMMON_WORDS) + 1) << _HASH_BITS if _level(COMMON_WORDS) < 127 else (1 << 63) - 1
+    return sized.select(
+        "doc_id", "line_no", "a", "b", "n", F.when(short, F.col("s").bitwiseXOR(F.col("t"))).otherwise(F.col("s")).alias("s"),
+        F.when(short, F.lit(0).cast("long")).otherwise(F.col("t")).alias("t"), "low", "high",
+        F.size(F.filter("_prefix", lambda word: word < common_from)).alias("rare"),
+        F.transform("_prefix", lambda word: F.hash(word)).alias("prefix"))
 
 
 def _keys() -> Column:
@@ -176,24 +153,15 @@ def _earlier(y: dict[str, Column], x: dict[str, Column]) -> Column:
     return (y["doc_id"] < x["doc_id"]) | ((y["doc_id"] == x["doc_id"]) & (y["line_no"] < x["line_no"]))
 
 
-def _needed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        needed = dict(zip(batch.column("doc_id").to_pylist(), map(set, batch.column("_needed").to_pylist())))
-        for ids, numbers, words, line in _line_sets(batch):
-            wanted = np.fromiter((number in needed[i] for i, number in zip(ids.tolist(), numbers.tolist())), bool, len(ids))
-            sizes = np.bincount(line)[wanted]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(ids[wanted], pa.int64()), pa.array(numbers[wanted]),
-                _lists(words[wanted[line]].view(np.int64), sizes)], names=["doc_id", "line_no", "set"])
-
-
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The places ``x`` of ``pairs(x, y)`` whose full sets reach the similarity."""
     pairs = common.saved(pairs.distinct())
     needed = pairs.select("x.*").union(pairs.select("y.*")).groupBy("doc_id").agg(F.collect_set("line_no").alias("_needed"))
     holders = common.join_by_id(docs.select("doc_id", "text"), needed, F.size("_needed"), "inner")
-    sets = common.saved(holders.mapInArrow(_needed_sets, "doc_id long, line_no int, set array<long>")
-                        .dropDuplicates(["doc_id", "line_no"]).select(F.struct("doc_id", "line_no").alias("place"), "set"))
+    lines = common.let(_line_texts("text"), lambda texts: F.transform(
+        "_needed", lambda i: F.struct(i.alias("line_no"), F.get(texts, i).alias("line"))))
+    sets = common.saved(holders.select("doc_id", F.inline(lines)).dropDuplicates(["doc_id", "line_no"])
+                        .select(F.struct("doc_id", "line_no").alias("place"), _tokens(F.col("line")).alias("set")))
     both = pairs.join(sets.toDF("x", "set_x"), "x").join(sets.toDF("y", "set_y"), "y")
     shared = F.size(F.array_intersect("set_x", "set_y"))
     return both.where(100 * shared >= MIN_SIMILARITY * (F.size("set_x") + F.size("set_y") - shared)) \
@@ -211,11 +179,11 @@ def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     first of equal lines. The earlier line need not be kept itself.
     """
     fields = ("doc_id", "line_no", "n", "s", "t")
-    met = firsts.select(F.struct(*fields).alias("line"), F.posexplode("minima").alias("which", "minimum"))
-    earliest = met.groupBy("which", "minimum").agg(F.min("line").alias("earliest"), F.count(F.lit(1)).alias("lines")) \
+    met = firsts.select(F.struct(*fields).alias("line"), F.posexplode(F.array("low", "high")).alias("which", "end"))
+    earliest = met.groupBy("which", "end").agg(F.min("line").alias("earliest"), F.count(F.lit(1)).alias("lines")) \
         .where("lines > 1").drop("lines")
     line, first = ({name: F.col(f"{side}.{name}") for name in fields} for side in ("line", "earliest"))
-    grouped = common.join_lookup(met, earliest, ["which", "minimum"], ["line"], "inner") \
+    grouped = common.join_lookup(met, earliest, ["which", "end"], ["line"], "inner") \
         .where(_earlier(first, line) & _possible(line, first))
     copies = common.saved(_confirmed(grouped.select(_place(line).alias("x"), _place(first).alias("y")), docs))
 
@@ -242,7 +210,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop(*ADDED)
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = common.written(known.mapInArrow(_describe(_rarity(known)), _LINE_SCHEMA))
+    lines = common.written(_described(known))
     place = F.struct("doc_id", "line_no")
     repeated = common.saved(lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
                             .where("copies > 1").drop("copies"))
