@@ -47,15 +47,19 @@ CONTAINERS = frozenset("article blockquote body div main section table td".split
 PARTS = frozenset(("section", "blockquote"))
 #: Elements that never belong to the article.
 LEFT_OUT = frozenset(
-    "nav footer aside form button select dialog menu svg object canvas audio video fieldset head".split())
+    "nav footer aside button select dialog menu svg object canvas audio video fieldset head".split())
 LEFT_OUT_ROLES = frozenset(
     "navigation banner contentinfo complementary search form dialog alert alertdialog menu".split())
-#: Parts of class names and ids that mark menus, headers, footers, sidebars, notices, adverts and comments.
-LEFT_OUT_NAMES = frozenset(
-    "ad ads adv advert adverts advertisement advertising banner banners breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies disclaimer disqus footer gdpr header login masthead menu modal nav "
+#: Parts of class names and ids that mark reader comments.
+COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+#: Parts of names that mark the top of a page or, inside an article, its title.
+TITLE_NAMES = frozenset("header masthead".split())
+#: Parts of names that mark menus, footers, sidebars, notices and adverts, or just a page that has some.
+LEFT_OUT_NAMES = TITLE_NAMES | frozenset(
+    "ad ads adv advert adverts advertisement advertising banner banners breadcrumb breadcrumbs "
+    "consent cookie cookies disclaimer footer gdpr login menu modal nav "
     "navbar navigation newsletter notice notices pagination pager popup promo promoted promotion "
-    "recommendations recommended related replies reply respond share sharing sidebar signup social "
+    "recommendations recommended related share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
 _QUALIFIED = frozenset("has no with without".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
@@ -67,18 +71,32 @@ def _attributes(text: str) -> dict[str, str]:
     return {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(text)} if text else {}
 
 
-def _is_left_out(tag: str, attributes: dict[str, str], inside_article: bool) -> bool:
+#: Whether an element belongs to the article: it may, it does not, or only if it holds the article.
+SHOWN, LEFT, WRAPPER = range(3)
+
+
+def _standing(tag: str, attributes: dict[str, str], inside_article: bool) -> int:
+    """``SHOWN``, ``LEFT`` or ``WRAPPER`` by the element's tag, role and names."""
     if tag in LEFT_OUT or tag == "header" and not inside_article or "hidden" in attributes:
-        return True
+        return LEFT
     if tag in ("html", "body", "main"):
-        return False
+        return SHOWN
     if attributes.get("role", "").lower() in LEFT_OUT_ROLES:
-        return True
+        return LEFT
+    standing = WRAPPER if tag == "form" else SHOWN
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        parts = [part.lower() for part in _NAME_PARTS.findall(name)]
-        if not _QUALIFIED.intersection(parts) and LEFT_OUT_NAMES.intersection(parts):
-            return True
-    return False
+        parts = {part.lower() for part in _NAME_PARTS.findall(name)}
+        if _QUALIFIED & parts:
+            continue
+        if tag == "article":
+            # Its categories and settings are often written into its class.
+            if name.lower() in COMMENT_NAMES:
+                return LEFT
+        elif COMMENT_NAMES & parts:
+            return LEFT
+        elif (LEFT_OUT_NAMES - TITLE_NAMES if inside_article else LEFT_OUT_NAMES) & parts:
+            standing = WRAPPER
+    return standing
 
 
 def _label(tag: str, attributes: dict[str, str]) -> str:
@@ -89,34 +107,54 @@ def _label(tag: str, attributes: dict[str, str]) -> str:
 def blocks(page: str) -> Iterator[Block]:
     """Each text block outside left-out elements: its container paths, text and link characters.
 
+    An element with the name of a menu, sidebar or notice, and a form, is left out
+    unless it holds the article or, on a page without one, most of the text outside links.
+    """
+    kept: set[int] = set()
+    found = list(_marked_blocks(page, kept))
+    if not kept:
+        own = [max(0, len(text) - links) for _, text, links, _ in found]
+        held: dict[int, int] = {}
+        for size, (*_, wrappers) in zip(own, found):
+            for wrapper in wrappers:
+                held[wrapper] = held.get(wrapper, 0) + size
+        kept = {wrapper for wrapper, size in held.items() if 2 * size > sum(own)}
+    return ((paths, text, links) for paths, text, links, wrappers in found if kept.issuperset(wrappers))
+
+
+def _marked_blocks(page: str, holding: set[int]) -> Iterator[tuple]:
+    """Each block that may be shown, with the wrappers around it.
+
+    Fills ``holding`` with the wrappers that hold an article, and 0, which stands for the page.
+
     Paths run from the outermost container inwards. Broken markup is read as
     browsers do where it matters: open paragraphs, list items and cells end
     with the next one, and end tags without a start are ignored.
     """
-    # Open elements: tag, generalised path, whether left out.
-    stack: list[tuple[str, str, bool]] = []
+    # Open elements: tag, generalised path, whether left out, wrappers around and including it.
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
     parts: list[str] = []
     links = at = 0
     article_depth = 0
 
-    def flush() -> Iterator[Block]:
+    def flush() -> Iterator[tuple]:
         nonlocal links
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            yield tuple(path for tag, path, _ in stack if tag in CONTAINERS), text, links
+            yield tuple(path for tag, path, *_ in stack if tag in CONTAINERS), text, links, stack[-1][3] if stack else ()
         links = 0
 
     def close(depth: int) -> None:
         nonlocal article_depth
-        article_depth -= sum(tag in ("article", "main") for tag, _, _ in stack[depth:])
+        article_depth -= sum(tag in ("article", "main") for tag, *_ in stack[depth:])
         del stack[depth:]
 
     def add(text: str) -> None:
         nonlocal links
         if text and not (stack and stack[-1][2]):
             parts.append(html.unescape(text))
-            if any(tag == "a" for tag, _, _ in reversed(stack[-4:])):
+            if any(tag == "a" for tag, *_ in reversed(stack[-4:])):
                 links += len(text)
 
     while match := _MARKUP.search(page, at):
@@ -149,10 +187,14 @@ def blocks(page: str) -> Iterator[Block]:
             if stack[i][0] in SCOPES:
                 break
         attributes = _attributes(rest)
-        above = stack[-1] if stack else ("", "", False)
+        above = stack[-1] if stack else ("", "", False, ())
+        standing = _standing(tag, attributes, article_depth > 0)
+        is_article = tag in ("article", "main")
+        if is_article and not above[2] and standing == SHOWN:
+            holding.update((0, *above[3]))
         stack.append((tag, f"{above[1]}/{_label(tag, attributes)}" if tag in CONTAINERS else above[1],
-                      above[2] or _is_left_out(tag, attributes, article_depth > 0)))
-        article_depth += tag in ("article", "main")
+                      above[2] or standing == LEFT, (*above[3], at) if standing == WRAPPER else above[3]))
+        article_depth += is_article
     add(page[at:])
     yield from flush()
 

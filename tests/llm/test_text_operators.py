@@ -215,7 +215,21 @@ def test_only_the_hidden_attribute_hides():
                   'title="x class=menu"'):
         assert html_text.extract(page.format(shown), None) == "Some text"
     for left_out in ("hidden", 'id="a" HIDDEN=""', "class=menu", "data-x='1' role = 'navigation'"):
-        assert html_text.extract(page.format(left_out), None) == ""
+        around = f"<article>Other words</article>{page.format(left_out)}"
+        assert html_text.extract(around, None) == "Other words"
+
+
+def test_wrappers_that_hold_the_article_stay():
+    # Made-up pages in the manner of common blog software.
+    body = "<h1>Title</h1><p>Some text of the article</p><p>and some more</p>"
+    for page in (f'<article class="post category-social tag-cookies">{body}</article>',
+                 f"<div class=layout-sidebar-left><article>{body}</article><div class=sidebar>Side</div></div>",
+                 f"<form><nav><a>Menu</a></nav><article>{body}</article><input></form>",
+                 f"<form id=page-widget><div>{body}</div></form><div class=footer>End</div>",
+                 f"<article>{body.replace('<h1>', '<div class=entry-header><h1>').replace('</h1>', '</h1></div>')}</article>",
+                 f"<article>{body}</article><div class=comments><article class=comment>{'a long reply ' * 40}</article></div>",
+                 f"<div class=notice>{'all of our rules changed ' * 40}</div><article>{body}</article>"):
+        assert html_text.extract(f"<body>{page}</body>", None) == "Title\n\nSome text of the article\n\nand some more"
 
 
 def test_main_text_keeps_title_and_lead_outside_the_longest_part():
