@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def with_others_aside(rows: DataFrame, used: Sequence[str], added: Sequence[str],
+                      work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` on the ``used`` columns of ``rows``, with all other columns next to its ``added`` ones.
+
+    The others travel in one struct, so none can clash with a name that ``work`` uses inside.
+    """
+    others = [c for c in rows.columns if c not in (*used, *added)]
+    held = [F.struct(*[F.col(f"`{c}`") for c in others]).alias("_others")] if others else []
+    done = work(rows.select(*[c for c in rows.columns if c in used], *held))
+    return done.select(*[F.col("_others")[c].alias(c) if c in others else F.col(c)
+                         for c in rows.columns if c not in added], *added)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)

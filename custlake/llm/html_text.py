@@ -268,7 +268,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     text gives an empty text. A NULL URL has an empty host, and such pages
     vote together. Columns with these names are replaced; other columns stay.
     """
-    pages = pages.drop("text", "n_chars")
+    return common.with_others_aside(pages, ("page_id", "url", "html"), ("text", "n_chars"), _with_text)
+
+
+def _with_text(pages: DataFrame) -> DataFrame:
     hosted = pages.withColumn("_host", url_host("url"))
     placed = common.join_lookup(hosted, winning_paths(pages), ["_host"], ["page_id", "url"])
 

@@ -96,7 +96,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_passes: int = MAX_PASSE
     in_source = Window.partitionBy("_key").orderBy("_slice")
     offsets = slices.withColumn("_before", F.sum("_words").over(in_source) - F.col("_words")) \
         .drop("_words").join(targets, "_key")
-    in_slice = Window.partitionBy("_key", "_slice").orderBy("_order", "doc_id", "size")
+    # By rows, so that repeated rows follow each other instead of sharing a place.
+    in_slice = Window.partitionBy("_key", "_slice").orderBy("_order", "doc_id", "size") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = sized.join(offsets, ["_key", "_slice"]).withColumn(
         "_offset", F.col("_before") + F.sum("size").over(in_slice) - F.col("size"))
     goal = F.round("target").cast("long")

@@ -158,7 +158,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     a ``doc_id`` stay whole. Columns with these names are replaced; other
     columns stay.
     """
-    docs = docs.drop("n_words", "n_removed", "kept_text", "spans")
+    return common.with_others_aside(docs, ("doc_id", "text"), ("n_words", "n_removed", "kept_text"), _without_repeats)
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
     spanned = common.join_by_id(docs, repeated_spans(docs), F.size("spans"))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")

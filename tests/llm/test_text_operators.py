@@ -273,3 +273,22 @@ def test_every_value_in_a_word_is_a_candidate(spark):
     found = secret_scan.candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
                                    .withColumn("source", F.lit("s"))).collect()
     assert {i: {r.value for r in found if r.doc_id == i} for i in range(len(texts))} == dict(enumerate(texts.values()))
+
+
+def test_repeated_rows_are_drawn_one_by_one(spark):
+    # Made-up rows: fifty equal ones in a source of their own.
+    docs = spark.createDataFrame([(1, "a b c d", "x")] * 50 + [(i, "e f", "y") for i in range(2, 80)],
+                                 "doc_id long, text string, source string")
+    drawn = {r.source: r for r in mixing.mix_sources(docs, mixing.cycle_weights(docs)).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target"), F.max("taken").alias("most")).collect()}
+    assert all(r.taken == round(r.target) > 0 for r in drawn.values()) and drawn["x"].most <= 12
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    names = ["_host", "_path", "spans", "_cut", "_others", "a.b", "hits", "key"]
+    extra = [F.lit(name).alias(name) for name in names]
+    pages = spark.createDataFrame([(1, "http://h/1", "<p>Some text</p>")], "page_id long, url string, html string")
+    docs = spark.createDataFrame([(1, "p q " * 20), (2, "p q " * 20)], "doc_id long, text string")
+    for out in (html_text.extract_text(pages.select("*", *extra)).collect(),
+                repeated_passages.remove_repeats(docs.select("*", *extra)).collect()):
+        assert all(row[name] == name for row in out for name in names)
