@@ -24,6 +24,8 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from custlake.functions.dates import check_month
 from custlake.operators.profiles import (
+    TRANSFORM_CUSTOMERS_SQL,
+    TRANSFORM_ORDERS_SQL,
     customer_value,
     exact_total,
     kept_amount,
@@ -252,3 +254,13 @@ SELECT 'customers' AS source, COUNT(*) AS row_count, 10 AS column_count FROM crm
 UNION ALL SELECT 'orders', COUNT(*), 9 FROM shop_orders
 UNION ALL SELECT 'ad_clicks', COUNT(*), 10 FROM ad_clicks
 """
+
+# Every month of the segment report.
+SEGMENT_REPORT_SQL = f"""
+SELECT yyyymm, segment, count(*) AS order_count, CAST(coalesce(sum(amount) FILTER (
+  status NOT IN ('cancelled', 'refunded')), 0) AS DECIMAL(28,2)) AS total_value
+FROM ({TRANSFORM_ORDERS_SQL}) o LEFT JOIN ({TRANSFORM_CUSTOMERS_SQL}) c USING (customer_id)
+WHERE yyyymm IS NOT NULL GROUP BY yyyymm, segment
+"""
+
+PUBLISH_REPORT_SQL = f"SELECT * FROM ({SEGMENT_REPORT_SQL}) WHERE yyyymm = '{REPORT_MONTH}'"

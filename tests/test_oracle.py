@@ -32,7 +32,7 @@ CASES = [
     (summary_job, "sql_view"), (summary_job, "scoped_views"), (summary_job, "transform_view"),
     (summary_job, "bind_source"), (summary_job, "drop_views"),
     (summary_job, "job_lineage_audit"), (summary_job, "summary_job_modes"),
-    (daily, "extract_sources"),
+    (daily, "extract_sources"), (daily, "publish_report"),
     (sales, "sales_fact_table"), (journeys, "conversion_journeys"),
     (marketing, "campaign_overlap"), (products, "product_affinity"),
     (erasure, "erase_deleted_customers"),
