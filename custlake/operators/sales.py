@@ -1,4 +1,4 @@
-"""The sales fact table: order lines with their buyer as known when the order was placed.
+"""The sales fact table (order lines with their buyer as of the order), and whether lines and orders agree.
 
 The buyer's version is looked up as of the order's time, without pairing
 orders with versions: both form one time-ordered stream per customer, and a
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.functions.times import day_number
-from custlake.operators.current import CUSTOMER_HISTORY_SCD2_SQL, customer_history_scd2
+from custlake.operators.current import CUSTOMER_HISTORY_SCD2_SQL, customer_history_scd2, orders_current_state
 from custlake.operators.ordered import running_aggregate
-from custlake.operators.profiles import AMOUNT_TYPE, TRANSFORM_ORDERS_SQL, transform_orders
+from custlake.operators.profiles import AMOUNT_TYPE, TOTAL_TYPE, TRANSFORM_ORDERS_SQL, transform_orders
 from custlake.sources import inputs
 from custlake.sources.storage import new_workspace
 from custlake.sources.tables import read_path, table_path, write_path
@@ -54,6 +54,29 @@ def sales_fact_table(lines: DataFrame, orders: DataFrame, products: DataFrame, c
         F.col("amount").try_cast(AMOUNT_TYPE).alias("amount"), "version_no", "segment", "city")
 
 
+def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders whose current amount does not equal the exact sum of their lines, with the first issue that applies.
+
+    Issues, in order: ``unknown_order``, ``no_lines``, ``missing_amount`` and ``difference``.
+    """
+    cents = F.col("amount").try_cast(AMOUNT_TYPE)
+    totals = orders_current_state(orders.select("order_id", "updated_at", "amount")).select(
+        "order_id", cents.alias("order_amount"), F.lit(True).alias("_known"))
+    summed = lines.select("line_id", "order_id", "amount").dropDuplicates(["line_id"]).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(cents).cast(TOTAL_TYPE).alias("lines_amount"),
+        F.count_if(F.col("amount").isNull()).alias("_missing"))
+    issue = (F.when(F.col("_known").isNull(), "unknown_order").when(F.col("lines").isNull(), "no_lines")
+             .when(F.col("order_amount").isNull() | (F.col("_missing") > 0), "missing_amount")
+             .when(F.col("order_amount") != F.col("lines_amount"), "difference"))
+    return totals.join(summed, "order_id", "full_outer").select(
+        "order_id", issue.alias("issue"), F.coalesce("lines", F.lit(0)).alias("lines"), "order_amount", "lines_amount",
+        (F.col("lines_amount") - F.col("order_amount")).cast(TOTAL_TYPE).alias("difference")).where("issue is not null")
+
+
+def reconcile_order_totals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile_order_totals(inputs.orders(spark, tables_dir), inputs.order_lines(spark, tables_dir))
+
+
 def sales_fact_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the fact table and returns it read back."""
     facts = sales_fact_table(
@@ -76,3 +99,15 @@ LEFT JOIN current_orders o ON o.order_id = l.order_id LEFT JOIN placed d ON d.or
 LEFT JOIN history h ON h.customer_id = o.customer_id AND valid_from <= placed_at
                        AND (placed_at < valid_to OR valid_to IS NULL)
 """
+
+RECONCILE_ORDER_TOTALS_SQL = f"""
+WITH l AS (SELECT line_id, any_value(order_id) AS order_id, any_value(amount) AS amount FROM shop_order_lines GROUP BY line_id),
+s AS (SELECT order_id, count(*) AS lines, CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS lines_amount,
+             count(*) - count(amount) AS missing FROM l GROUP BY order_id),
+o AS (SELECT order_id, amount AS order_amount, true AS known FROM ({TRANSFORM_ORDERS_SQL}))
+SELECT order_id, issue, coalesce(lines, 0) AS lines, order_amount, lines_amount, lines_amount - order_amount AS difference
+FROM (SELECT *, CASE WHEN known IS NULL THEN 'unknown_order' WHEN lines IS NULL THEN 'no_lines'
+                     WHEN order_amount IS NULL OR missing > 0 THEN 'missing_amount'
+                     WHEN order_amount <> lines_amount THEN 'difference' END AS issue
+      FROM o FULL JOIN s USING (order_id)) WHERE issue IS NOT NULL
+"""

@@ -33,7 +33,7 @@ CASES = [
     (summary_job, "bind_source"), (summary_job, "drop_views"),
     (summary_job, "job_lineage_audit"), (summary_job, "summary_job_modes"),
     (daily, "extract_sources"), (daily, "publish_report"),
-    (sales, "sales_fact_table"), (journeys, "conversion_journeys"),
+    (sales, "sales_fact_table"), (sales, "reconcile_order_totals"), (journeys, "conversion_journeys"),
     (marketing, "campaign_overlap"), (products, "product_affinity"),
     (erasure, "erase_deleted_customers"),
     (incremental, "incremental_order_load"), (incremental, "archive_clicks_by_day"),
