@@ -123,3 +123,17 @@ def test_unpaid_orders_raise_one_alert_each_across_restarts(spark, scratch):
     log = spark.createDataFrame(sum(batches, []), SHOP_ORDERS_SCHEMA)
     _land(spark, orders.end_of_orders(log).collect(), SHOP_ORDERS_SCHEMA, landing, "end", 1_700_000_100)
     assert run() == [*seen[3], (6, 5, "2024-01-10 10:00:00")]
+
+
+def test_orders_of_many_batches_are_remembered(spark, scratch, monkeypatch):
+    monkeypatch.setattr(orders, "BATCHES_APART", 2)
+    landing, output = f"{scratch}/landing", f"{scratch}/alerts"
+    # Made-up order versions: order 0 comes again in every batch, three days apart, next to a new order.
+    for n in range(6):
+        at = _t("2024-01-01 10:00:00") + dt.timedelta(days=3 * n)
+        rows = [(order, 5, "2024-01-01", 9.5, "placed", "web", None, "a", at) for order in {0, n}]
+        _land(spark, rows, SHOP_ORDERS_SCHEMA, landing, f"b{n}", 1_700_000_000 + n)
+    orders.start_unpaid_order_alerts(orders.order_stream(spark, landing), output, f"{scratch}/cp").awaitTermination()
+    assert sorted(r.order_id for r in spark.read.parquet(output).collect()) == [0, 1, 2, 3, 4]
+    # The latest folders suffice to know every order.
+    assert {r.order_id for r in spark.read.parquet(f"{scratch}/cp/orders_seen/4").collect()} == {None, 0, 1, 2, 3, 4}
