@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from custlake.operators.marketing import attributable_orders
 from custlake.sources import inputs
+from custlake.sources.storage import checkpoint_root
 
 RECOMMENDATIONS = 10
 RECOMMENDATION_CUTOFF = "2025-04-01 00:00:00"
@@ -20,6 +21,8 @@ RECOMMENDATION_CUTOFF = "2025-04-01 00:00:00"
 NEIGHBOURS = 50
 #: Added to the buyers of each product, so that a few chance buyers do not make products similar.
 CHANCE_BUYERS = 5
+#: One task scores the offers of about so many purchases, which bounds its memory.
+PURCHASES_PER_TASK = 40_000
 
 
 def _pairs(products: str) -> Column:
@@ -74,10 +77,17 @@ def recommend_products(bought: DataFrame, count: int = RECOMMENDATIONS) -> DataF
 
     Where similar products do not suffice, the products with the most buyers
     follow. Only a customer who has bought nearly everything gets fewer.
+
+    Every purchase brings up to ``NEIGHBOURS`` offers, hardly any of them twice
+    for a customer. They go to as many tasks as the purchases ask for, all of a
+    customer to one, and are added up only there.
     """
+    checkpoint_root(bought.sparkSession)
+    bought = bought.select("customer_id", "product_id").checkpoint()
+    tasks = 1 + bought.count() // PURCHASES_PER_TASK
     owned = bought.select("customer_id", "product_id", F.lit(None).cast("bigint").alias("weight"))
     offers = bought.join(similar_products(bought), "product_id").select("customer_id", F.col("other").alias("product_id"), "weight")
-    scores = offers.unionAll(owned).groupBy("customer_id", "product_id").agg(
+    scores = offers.unionAll(owned).repartition(tasks, "customer_id").groupBy("customer_id", "product_id").agg(
         F.sum("weight").alias("score"), F.bool_or(F.col("weight").isNull()).alias("owned"))
     entry = F.when(~F.col("owned"), F.struct((-F.col("score")).alias("order"), "product_id"))
     ranked = scores.groupBy("customer_id").agg(
@@ -86,7 +96,9 @@ def recommend_products(bought: DataFrame, count: int = RECOMMENDATIONS) -> DataF
     # One array of products, at most the whole catalogue, the most bought first.
     popular = bought.groupBy("product_id").agg((-F.count(F.lit(1))).alias("order")).agg(
         F.sort_array(F.collect_list(F.struct("order", "product_id")))["product_id"].alias("popular"))
-    others = F.array_except("popular", F.concat("owned", "similar"))
+    # So many of them hold ``count`` that are neither owned nor offered already.
+    first = F.slice("popular", F.lit(1), F.size("owned") + F.size("similar") + count)
+    others = F.array_except(first, F.concat("owned", "similar"))
     return ranked.withColumn("popular", popular.scalar()).select(
         "customer_id", F.posexplode(F.slice(F.concat("similar", others), 1, count)).alias("_place", "product_id")) \
         .select("customer_id", (F.col("_place") + 1).alias("rank"), "product_id")

@@ -84,6 +84,14 @@ def test_a_buyer_of_nearly_everything_gets_what_is_left(spark):
     assert offered[1] == [20] and offered[2] == list(range(2, 12)) and offered[3] == list(range(10))
 
 
+def test_tasks_that_score_offers_grow_with_the_purchases(spark, monkeypatch):
+    monkeypatch.setattr(products, "PURCHASES_PER_TASK", 10)
+    rows = [(c, (c + k) % 30) for c in range(40) for k in range(3)]
+    got = products.recommend_products(spark.createDataFrame(rows, "customer_id long, product_id long"))
+    assert got.rdd.getNumPartitions() == 13
+    assert got.groupBy("customer_id").count().where("count = 10").count() == 40
+
+
 def test_only_stale_months_are_replaced(spark, scratch):
     schema = "segment string, order_count long, total_value decimal(28,2), yyyymm string"
     frame = lambda rows: spark.createDataFrame([(s, n, Decimal(v), m) for s, n, v, m in rows], schema)
