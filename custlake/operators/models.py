@@ -29,6 +29,7 @@ from custlake.operators.marketing import attributable_orders
 from custlake.operators.ordered import running_aggregate
 from custlake.operators.profiles import transform_orders
 from custlake.sources import inputs
+from custlake.sources.storage import checkpoint_root
 
 SEED = 42
 SEGMENTS = 4
@@ -224,7 +225,9 @@ def purchase_propensity(clicks: DataFrame, orders: DataFrame,
     placed = attributable_orders(orders)
     labelled = session_order_labels(sessions, placed).fillna({"ordered_within_7d": 0})
     history = prior_order_history(sessions, placed)
-    labelled = labelled.join(history, ["customer_id", "session_start", "session_end"], "left")
+    # Written once: the last session, the training and the scores all read it.
+    checkpoint_root(clicks.sparkSession)
+    labelled = labelled.join(history, ["customer_id", "session_start", "session_end"], "left").checkpoint()
     feats = labelled.withColumns({
         "_prior": F.log1p(F.col("prior_orders").cast("double")),
         "_since": F.log1p(F.coalesce(F.col("days_since_order"), F.lit(3650.0))),

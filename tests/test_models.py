@@ -22,6 +22,8 @@ def test_churn_probability_ranks_churners(spark, sf001):
 
 def test_purchase_propensity_on_held_out_sessions(spark, sf001):
     scored = models.purchase_propensity_from_tables(spark, sf001)
+    # Scores read the written features and do not compute them again.
+    assert "Window" not in scored._jdf.queryExecution().optimizedPlan().toString()
     held_out = scored.where(~F.col("in_training_period"))
     assert held_out.count() > 0
     assert _auc(held_out, "propensity", "ordered_within_7d") >= 0.6
