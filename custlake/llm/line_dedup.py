@@ -87,17 +87,17 @@ def _described(docs: DataFrame) -> DataFrame:
         F.call_function("shiftleft", chosen(half(token)), place(token))))
     sets = docs.select("doc_id", F.posexplode(_line_texts("text")).alias("line_no", "line")) \
         .select("doc_id", "line_no", _tokens(F.col("line")).alias("set"))
+    one, short = F.lit(1).cast("long"), F.size("set") <= FOLDED_WORDS
     sized = sets.where(F.size("set") > 0).select(
         "doc_id", "line_no", F.xxhash64("set").alias("a"), F.xxhash64(F.lit(1), "set").alias("b"), F.size("set").alias("n"),
-        parities(lambda one: one.bitwiseXOR(F.lit(1).cast("long"))).alias("s"), parities(lambda one: one).alias("t"),
+        F.when(short, parities(lambda upper: one)).otherwise(parities(lambda upper: upper.bitwiseXOR(one))).alias("s"),
+        F.when(short, F.lit(0).cast("long")).otherwise(parities(lambda upper: upper)).alias("t"),
         F.get("set", F.lit(0)).alias("low"), F.element_at("set", -1).alias("high"),
         F.slice(F.sort_array(F.transform("set", ranked)), F.lit(1),
                 F.size("set") - F.ceil(F.size("set") * MIN_SIMILARITY / 100).cast("int") + 2).alias("_prefix"))
-    short = F.col("n") <= FOLDED_WORDS
     common_from = (_level(COMMON_WORDS) + 1) << _HASH_BITS if _level(COMMON_WORDS) < 127 else (1 << 63) - 1
     return sized.select(
-        "doc_id", "line_no", "a", "b", "n", F.when(short, F.col("s").bitwiseXOR(F.col("t"))).otherwise(F.col("s")).alias("s"),
-        F.when(short, F.lit(0).cast("long")).otherwise(F.col("t")).alias("t"), "low", "high",
+        "doc_id", "line_no", "a", "b", "n", "s", "t", "low", "high",
         F.size(F.filter("_prefix", lambda word: word < common_from)).alias("rare"),
         F.transform("_prefix", lambda word: F.hash(word)).alias("prefix"))
 
@@ -153,19 +153,28 @@ def _earlier(y: dict[str, Column], x: dict[str, Column]) -> Column:
     return (y["doc_id"] < x["doc_id"]) | ((y["doc_id"] == x["doc_id"]) & (y["line_no"] < x["line_no"]))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The places ``x`` of ``pairs(x, y)`` whose full sets reach the similarity."""
-    pairs = common.saved(pairs.distinct())
-    needed = pairs.select("x.*").union(pairs.select("y.*")).groupBy("doc_id").agg(F.collect_set("line_no").alias("_needed"))
+def _sets(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(place, set)`` for each of the lines ``places(doc_id, line_no)``: all its words."""
+    needed = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("_needed"))
     holders = common.join_by_id(docs.select("doc_id", "text"), needed, F.size("_needed"), "inner")
     lines = common.let(_line_texts("text"), lambda texts: F.transform(
         "_needed", lambda i: F.struct(i.alias("line_no"), F.get(texts, i).alias("line"))))
-    sets = common.saved(holders.select("doc_id", F.inline(lines)).dropDuplicates(["doc_id", "line_no"])
+    return common.saved(holders.select("doc_id", F.inline(lines)).dropDuplicates(["doc_id", "line_no"])
                         .select(F.struct("doc_id", "line_no").alias("place"), _tokens(F.col("line")).alias("set")))
-    both = pairs.join(sets.toDF("x", "set_x"), "x").join(sets.toDF("y", "set_y"), "y")
-    shared = F.size(F.array_intersect("set_x", "set_y"))
-    return both.where(100 * shared >= MIN_SIMILARITY * (F.size("set_x") + F.size("set_y") - shared)) \
-        .select("x.*").distinct()
+
+
+def _similar(x: str, y: str) -> Column:
+    """Whether two full sets reach the similarity."""
+    shared = F.size(F.array_intersect(x, y))
+    return 100 * shared >= MIN_SIMILARITY * (F.size(x) + F.size(y) - shared)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The places ``x`` of ``pairs(x, y)`` whose full sets reach the similarity."""
+    pairs = common.saved(pairs.distinct())
+    sets = _sets(pairs.select("x.*").union(pairs.select("y.*")), docs)
+    return pairs.join(sets.toDF("x", "set_x"), "x").join(sets.toDF("y", "set_y"), "y") \
+        .where(_similar("set_x", "set_y")).select("x.*").distinct()
 
 
 def _place(line: dict[str, Column]) -> Column:
@@ -190,12 +199,37 @@ def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     marked = common.join_lookup(firsts, copies.withColumn("copy", F.lit(1)), ["doc_id", "line_no"], ["doc_id", "line_no"])
     entries = marked.select("doc_id", "line_no", "n", "s", "t", F.coalesce("copy", F.lit(0)).alias("copy"), F.inline(_keys())) \
         .select(*_packed())
+    return copies.union(_with_earlier(entries, docs))
+
+
+def _with_earlier(entries: DataFrame, docs: DataFrame) -> DataFrame:
+    """The places of lines that are no copies yet and similar to an earlier line that shares a key.
+
+    A line only asks whether there is such a line, so large groups of similar lines
+    are never listed as pairs. Sizes and signatures leave few entries on both sides.
+    Of those, a line is compared with the earliest one of each of its keys, and only
+    lines without success there with all others.
+    """
     x, y = _unpacked("x"), _unpacked("y")
-    # Only lines that are no copies look for others. Said of both sides, so that both read the same shuffled rows.
+    # Only lines that are no copies look for others. Said of both sides, so that all read the same shuffled rows.
     looks = (2 * x["copy"] + y["copy"]) < 2
-    found = entries.alias("x").join(entries.alias("y"), (x["key"] == y["key"]) & looks & _earlier(y, x)
-                                    & _enough_left(x, y) & _possible(x, y))
-    return copies.union(_confirmed(found.select(_place(x).alias("x"), _place(y).alias("y")), docs))
+    meets = (x["key"] == y["key"]) & looks & _earlier(y, x) & _enough_left(x, y) & _possible(x, y)
+    met = common.saved(entries.alias("x").join(entries.alias("y"), meets, "left_semi").withColumn("later", F.lit(True)).union(
+        entries.alias("y").join(entries.alias("x"), meets, "left_semi").withColumn("later", F.lit(False))))
+    line = _unpacked("line")
+    placed = met.alias("line").select("line.*", line["key"].alias("key"), _place(line).alias("place"))
+    later, earlier = placed.where("later"), placed.where("not later")
+
+    firsts = earlier.groupBy("key").agg(F.min("place").alias("first"))
+    tried = later.join(firsts, "key").where("first < place").select(F.col("place").alias("x"), F.col("first").alias("y"))
+    near = common.saved(_confirmed(tried, docs))
+
+    left = common.saved(later.join(near.select(F.struct("doc_id", "line_no").alias("place")), "place", "left_anti"))
+    others = common.saved(earlier.alias("y").join(left.alias("x"), meets, "left_semi"))
+    sets = _sets(left.select("place.*").union(others.select("place.*")), docs)
+    rest = left.join(sets, "place").alias("x").join(
+        others.join(sets, "place").alias("y"), meets & _similar("x.set", "y.set"), "left_semi")
+    return near.union(rest.select("place.*").distinct())
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -131,6 +131,23 @@ def test_repeated_lines_match_by_their_words(spark, monkeypatch, common_words):
     assert {r.doc_id for r in out if r.n_removed_lines} == repeats
 
 
+def test_groups_of_similar_lines_are_not_listed_as_pairs(spark, monkeypatch):
+    # Made-up lines: each word of the template first stands in a line that is not similar to it.
+    template = [f"t{n}" for n in range(20)]
+    first = [" ".join([word, *(f"{word}own{n}" for n in range(20))]) for word in template]
+    group = [" ".join([*template, f"only{n}"]) for n in range(60)]
+    compared, confirmed = [], line_dedup._confirmed
+
+    def counted(pairs, docs):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, docs)
+
+    monkeypatch.setattr(line_dedup, "_confirmed", counted)
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(first + group)), "doc_id long, text string"))
+    assert {r.doc_id for r in out.collect() if r.n_removed_lines} == set(range(21, 80))
+    assert sum(compared) <= 5 * len(group)
+
+
 def test_boilerplate_lines_need_different_documents(spark, no_docs):
     body = lambda n: " ".join(f"d{n}x{k}" for k in range(60)).translate(str.maketrans("0123456789", "abcdefghij"))
     menu = "home about contact"
