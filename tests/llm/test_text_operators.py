@@ -5,12 +5,15 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from custlake.llm import (
     benchmark_leaks,
+    common,
     html_text,
     line_dedup,
     mixing,
@@ -148,6 +151,22 @@ def test_groups_of_similar_lines_are_not_listed_as_pairs(spark, monkeypatch):
     assert sum(compared) <= 5 * len(group)
 
 
+@pytest.mark.parametrize("store", [common.saved, common.written])
+def test_stored_steps_leave_no_shuffle_files(spark, store):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = lambda: {path for folder in folders for path in Path(str(folder)).rglob("shuffle_*.data")}
+    before = files()
+    rows = spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count()
+    assert store(rows).count() == 100
+    # Counting the stored rows shuffles one number a task; the 100 groups take more.
+    large = lambda: {path for path in files() - before if path.stat().st_size > 300}
+    until = time.time() + 10
+    while large() and time.time() < until:
+        time.sleep(0.1)
+    assert not large()
+    assert spark.conf.get(common._FREE_SHUFFLES) == "false"
+
+
 def test_boilerplate_lines_need_different_documents(spark, no_docs):
     body = lambda n: " ".join(f"d{n}x{k}" for k in range(60)).translate(str.maketrans("0123456789", "abcdefghij"))
     menu = "home about contact"
