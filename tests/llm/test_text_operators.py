@@ -148,7 +148,7 @@ def test_groups_of_similar_lines_are_not_listed_as_pairs(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_confirmed", counted)
     out = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(first + group)), "doc_id long, text string"))
     assert {r.doc_id for r in out.collect() if r.n_removed_lines} == set(range(21, 80))
-    assert sum(compared) <= 5 * len(group)
+    assert sum(compared) <= 2 * len(group)
 
 
 @pytest.mark.parametrize("store", [common.saved, common.written])
