@@ -92,26 +92,26 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     sequences = common.saved(docs.mapInPandas(
         _sequences, "doc_id long, n_words int, words_a long, words_b long").where(F.col("n_words") >= WINDOW))
     firsts = sequences.groupBy("words_a", "words_b").agg(
-        F.min("doc_id").alias("source"), F.count(F.lit(1)).alias("_copies")).where("_copies > 1").drop("_copies")
+        F.min("doc_id").alias("source"), F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
     # A later copy of a whole document is one factor and needs no search.
     copies = common.saved(
-        common.join_lookup(sequences, firsts, ["words_a", "words_b"], ["doc_id"], "inner")
+        common.join_lookup(sequences, firsts, ["words_a", "words_b"], ["doc_id"], "inner", counted="_copies")
         .where("doc_id > source").groupBy("doc_id").agg(F.max("n_words").alias("length"), F.min("source").alias("source")))
-    originals = common.join_lookup(docs, copies.select("doc_id"), ["doc_id"], ["doc_id"], "left_anti")
+    originals = common.join_lookup(docs, copies.select("doc_id"), ["doc_id"], ["doc_id"], "left_anti", salts=1)
 
     anchors = originals.mapInPandas(_anchor_rows, "doc_id long, anchor long")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")) \
-        .where("low < high").select("anchor")
-    listed = common.join_lookup(anchors, shared, ["anchor"], ["doc_id"], "inner") \
+    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("places")) \
+        .where("low < high").select("anchor", "places")
+    listed = common.join_lookup(anchors, shared, ["anchor"], ["doc_id"], "inner", counted="places") \
         .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     listed = common.saved(listed)
     # Most documents share nothing; only the others are moved to their anchors.
-    searched = common.join_lookup(originals, listed.select("doc_id"), ["doc_id"], ["doc_id"], "left_semi") \
+    searched = common.join_lookup(originals, listed.select("doc_id"), ["doc_id"], ["doc_id"], "left_semi", salts=1) \
         .join(listed, "doc_id")
     windows = common.written(searched.mapInPandas(_window_rows, "doc_id long, start int, window long"))
-    index = windows.groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")) \
+    index = windows.groupBy("window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("places")) \
         .where("source < last").drop("last")
-    hits = common.join_lookup(windows, index, ["window"], ["doc_id"], "inner").where("source < doc_id")
+    hits = common.join_lookup(windows, index, ["window"], ["doc_id"], "inner", counted="places").where("source < doc_id")
 
     hit = F.struct("start", "source")
     places = hits.groupBy("doc_id").agg(F.array_sort(F.collect_set(hit)).alias("hits"))

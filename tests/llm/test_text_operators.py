@@ -91,6 +91,18 @@ def test_near_duplicates_join_all_linked_documents(docs, no_docs):
     assert near_duplicates.find_near_duplicates(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
+def test_only_frequent_keys_of_a_large_lookup_are_repeated(spark, monkeypatch, how):
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(["often"] * 9 + ["once", "other", None])], "k string, i int")
+    lookup = spark.createDataFrame([("often", 9, "a"), ("once", 1, "b"), ("absent", 1, "c")], "k string, n int, v string")
+    want = rows.join(lookup.drop("n"), "k", how)
+    monkeypatch.setattr(common, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(common, "FREQUENT_ROWS", 5)
+    got = common.join_lookup(rows, lookup, ["k"], ["i"], how, counted="n")
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_repeated_passages_leave_the_first_document_whole(docs, no_docs):
     got = {r.doc_id: r for r in repeated_passages.remove_repeats(docs).collect()}
     words = {i: _words(t) for i, t, *_ in _documents() if i is not None}
