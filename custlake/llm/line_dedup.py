@@ -190,13 +190,13 @@ def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     fields = ("doc_id", "line_no", "n", "s", "t")
     met = firsts.select(F.struct(*fields).alias("line"), F.posexplode(F.array("low", "high")).alias("which", "end"))
     earliest = met.groupBy("which", "end").agg(F.min("line").alias("earliest"), F.count(F.lit(1)).alias("lines")) \
-        .where("lines > 1").drop("lines")
+        .where("lines > 1")
     line, first = ({name: F.col(f"{side}.{name}") for name in fields} for side in ("line", "earliest"))
-    grouped = common.join_lookup(met, earliest, ["which", "end"], ["line"], "inner") \
+    grouped = common.join_lookup(met, earliest, ["which", "end"], ["line"], "inner", counted="lines") \
         .where(_earlier(first, line) & _possible(line, first))
     copies = common.saved(_confirmed(grouped.select(_place(line).alias("x"), _place(first).alias("y")), docs))
 
-    marked = common.join_lookup(firsts, copies.withColumn("copy", F.lit(1)), ["doc_id", "line_no"], ["doc_id", "line_no"])
+    marked = common.join_lookup(firsts, copies.withColumn("copy", F.lit(1)), ["doc_id", "line_no"], ["doc_id", "line_no"], salts=1)
     entries = marked.select("doc_id", "line_no", "n", "s", "t", F.coalesce("copy", F.lit(0)).alias("copy"), F.inline(_keys())) \
         .select(*_packed())
     return copies.union(_with_earlier(entries, docs))
@@ -247,8 +247,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = common.written(_described(known))
     place = F.struct("doc_id", "line_no")
     repeated = common.saved(lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
-                            .where("copies > 1").drop("copies"))
-    ruled = common.join_lookup(lines, repeated, ["a", "b"], ["doc_id", "line_no"])
+                            .where("copies > 1"))
+    ruled = common.join_lookup(lines, repeated, ["a", "b"], ["doc_id", "line_no"], counted="copies")
     is_first = F.col("first").isNull() | (F.col("first") == place)
     near = common.saved(near_repeats(ruled.where(is_first), known))
     removed = ruled.where(~is_first).select("doc_id", "line_no").union(near) \
