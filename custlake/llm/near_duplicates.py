@@ -10,8 +10,9 @@ that agree on four neighbouring registers meet in a bucket. Candidates come in
 two steps: first each member against the bucket's smallest id, which settles
 groups of copies with one comparison a member; then, in buckets that still
 hold several groups, the members outside the first one against the others.
-Signatures drop hopeless candidates and whole texts confirm the rest, so each
-pair of a bucket is either known to be connected or compared.
+There, similar documents must share one of their rarest shingles, so texts that
+merely have a common template do not meet in pairs. Signatures drop hopeless
+candidates and whole texts confirm the rest.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType
 
 from custlake.llm import common
 from custlake.llm.components import connected_components
@@ -39,12 +40,9 @@ BAND_REGISTERS = 4
 #: only if both sets have enough shingles for so many independent registers.
 SIGNATURE_MARGIN = 0.25
 ENOUGH_SHINGLES = 64
-#: Signatures at the minimum similarity differ in 16 of 128 last bits, seldom in over 35.
-MAX_DIFFERENT_BITS = 40
 
 _LENDING_ORDER = mix(np.arange(1, 1 + (1 << 2 * BUCKET_BITS), dtype=np.uint64)).reshape(1 << BUCKET_BITS, -1)
-SIGNATURE_SCHEMA = ("doc_id long, n_shingles long, set_a long, set_b long, registers binary, "
-                    "bits_a long, bits_b long")
+SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, registers binary"
 
 
 def hyper_min_hash(hashes: np.ndarray) -> np.ndarray:
@@ -72,10 +70,8 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc_id, hashes in zip(batch["doc_id"], shingle_sets(batch["text"], SHINGLE_WORDS)):
             registers = hyper_min_hash(hashes) if len(hashes) else np.zeros(1 << BUCKET_BITS, dtype=np.uint16)
-            last_bits = np.packbits(registers & np.uint16(1)).view(np.int64)
-            rows.append((doc_id, len(hashes), *sequence_key(hashes), registers.astype(">u2").tobytes(), *last_bits))
-        yield pd.DataFrame(rows, columns=[
-            "doc_id", "n_shingles", "set_a", "set_b", "registers", "bits_a", "bits_b"])
+            rows.append((doc_id, len(hashes), *sequence_key(hashes), registers.astype(">u2").tobytes()))
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "registers"])
 
 
 def _bands(classes: DataFrame) -> DataFrame:
@@ -87,13 +83,29 @@ def _bands(classes: DataFrame) -> DataFrame:
     return classes.select(F.explode(keys).alias("bucket"), "id")
 
 
-def _may_match(x: str, y: str) -> Column:
-    """Whether sizes and last bits leave it possible that two bucket members are similar."""
-    smaller = F.least(f"{x}.n_shingles", f"{y}.n_shingles")
-    larger = F.greatest(f"{x}.n_shingles", f"{y}.n_shingles")
-    different = sum(F.bit_count(F.col(f"{x}.{bits}").bitwiseXOR(F.col(f"{y}.{bits}"))) for bits in ("bits_a", "bits_b"))
-    return (100 * smaller >= MIN_SIMILARITY * larger) & (
-        (smaller < ENOUGH_SHINGLES) | (different <= MAX_DIFFERENT_BITS))
+@F.pandas_udf(ArrayType(LongType()))
+def shingle_hashes(texts: pd.Series) -> pd.Series:
+    """The hashes of each text's distinct shingles."""
+    return pd.Series([hashes.view(np.int64) for hashes in shingle_sets(texts, SHINGLE_WORDS)], dtype="object")
+
+
+def _rarest_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """``members(id, ...)`` once for each of their rarest shingles that another member has too.
+
+    ``n`` is the size of the full set and ``place`` the shingle's place in it, with
+    rare shingles first. Two sets whose first common shingle comes later than the
+    first quarter of either cannot reach the minimum similarity.
+    """
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id"), "id").dropDuplicates(["id"])
+    sets = common.written(texts.select("id", shingle_hashes("text").alias("set")).select(
+        "id", F.size("set").alias("n"), F.explode("set").alias("shingle")))
+    shared = sets.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1") \
+        .withColumn("rows", F.col("holders"))
+    ordered = common.join_lookup(sets, shared, ["shingle"], ["id"], "inner", counted="rows") \
+        .groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+    placed = ordered.select("id", "n", (F.col("n") - F.size("shared")).alias("unique"), F.posexplode("shared").alias("i", "entry")) \
+        .select("id", "n", (F.col("unique") + F.col("i")).alias("place"), "entry.shingle")
+    return placed.where(100 * (F.col("n") - F.col("place")) >= MIN_SIMILARITY * F.col("n")).join(members, "id")
 
 
 @F.pandas_udf(DoubleType())
@@ -145,7 +157,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("_copies"))
     classes = common.written(
         named.join(common.saved(same_set).select("id", "set_a", "set_b"), ["set_a", "set_b"])
-        .where("doc_id = id").select("id", "n_shingles", "registers", "bits_a", "bits_b").dropDuplicates(["id"]))
+        .where("doc_id = id").select("id", "n_shingles", "registers").dropDuplicates(["id"]))
 
     bands = _bands(classes)
     hubs = bands.groupBy("bucket").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members")) \
@@ -159,12 +171,16 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     large = met.where("members > 2").join(groups, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     hub_group = groups.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-    grouped = common.written(large.join(hub_group, "hub", "left").where("id != hub").withColumn(
-        "apart", F.col("component") != F.coalesce("hub_component", "hub")).drop("hub", "members", "hub_component")
-        .join(classes.drop("registers"), "id"))
-    x, y = grouped.alias("x"), grouped.where("apart").alias("y")
-    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
-                  & (~F.col("x.apart") | (F.col("x.id") < F.col("y.id"))) & _may_match("x", "y")) \
+    grouped = common.written(large.join(hub_group, "hub", "left").where("id != hub").select(
+        "bucket", "id", "component", (F.col("component") != F.coalesce("hub_component", "hub")).alias("apart")))
+    members = common.saved(grouped.join(grouped.where("apart").select("bucket").distinct(), "bucket")
+                           .groupBy("id", "component").agg(F.max("apart").alias("apart")))
+    entries = common.written(_rarest_shingles(members, docs))
+    x, y = entries.alias("x"), entries.where("apart").alias("y")
+    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                  & (~F.col("x.apart") | (F.col("x.id") < F.col("y.id")))
+                  & ((100 + MIN_SIMILARITY) * left >= MIN_SIMILARITY * (F.col("x.n") + F.col("y.n")))) \
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     more = confirm(rest, classes, docs)
     joined = connected_components(common.saved(links.union(more)))

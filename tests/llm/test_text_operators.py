@@ -91,6 +91,26 @@ def test_near_duplicates_join_all_linked_documents(docs, no_docs):
     assert near_duplicates.find_near_duplicates(no_docs).count() == 0
 
 
+def test_texts_with_a_common_template_are_not_compared_in_pairs(spark, monkeypatch):
+    draw = random.Random(5)
+    template = [f"word{n}" for n in range(150)]
+
+    def filled(changes: int) -> str:
+        words = list(template)
+        for place in draw.sample(range(150), changes):
+            words[place] = f"own{draw.random()}"
+        return " ".join(words)
+
+    texts = [" ".join(template)] + [filled(9) for _ in range(150)]
+    twins = [text + " end" for text in texts[-2:]]
+    compared, confirm = [], near_duplicates.confirm
+    monkeypatch.setattr(near_duplicates, "confirm", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    rows = spark.createDataFrame(list(enumerate(texts + twins)), "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in near_duplicates.find_near_duplicates(rows).collect()}
+    assert groups == {i: i for i in range(151)} | {151: 149, 152: 150}
+    assert compared[1] < len(groups)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
 def test_only_frequent_keys_of_a_large_lookup_are_repeated(spark, monkeypatch, how):
     rows = spark.createDataFrame([(k, i) for i, k in enumerate(["often"] * 9 + ["once", "other", None])], "k string, i int")
