@@ -1,12 +1,14 @@
 """Remove lines that repeat an earlier line, exactly or nearly.
 
 Lines are compared as sets of words; two lines match at a Jaccard similarity
-of 0.75. The search is an exact set-similarity join: with the words of every
-line in one order, rare ones first, two matching lines must share one within
-the first quarter of each, and two if the quarter is one word longer. Only
-those prefixes are indexed, rare words one by one and common words in pairs. Set
-sizes, the place of the shared word and a small bit signature of the set rule out
-most other pairs of lines before the full sets are compared.
+of 0.75. The search is an exact set-similarity join. The words of every line are
+put in one order, rare ones first. Matching lines differ in so few words that two
+words next to each other in one line are also next to each other in the other one,
+and the first such pair starts in the first half of both. Lines are indexed by the
+pairs of that half, which few other lines share even in a large corpus. Words that are
+rare enough alone are indexed one by one, from the first quarter only. Set sizes
+and a small bit signature of the set rule out most of those before the full sets
+are compared.
 
 Groups of near copies are settled first: a line is compared with the earliest of
 those that share its smallest or largest hash. Only lines that this does not
@@ -16,6 +18,7 @@ remove look for other earlier lines, so groups do not cost all their pairs.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,9 @@ MIN_SIMILARITY = 75
 #: Rarity is counted in this many groups of words, so the table of counts has a fixed size.
 RARITY_GROUPS = 1 << 16
 #: Words of groups with more words than this are common: they are indexed in pairs.
-COMMON_WORDS = 100_000
+COMMON_WORDS = 200
+#: The index is searched in this many parts, one after the other, as it takes more disk than the lines.
+INDEX_PARTS = 2
 #: Lines of up to this many words have a signature of 64 places instead of 128.
 FOLDED_WORDS = 56
 ADDED = ("n_lines", "n_removed_lines")
@@ -72,10 +77,10 @@ def _rarity(docs: DataFrame) -> Column:
 def _described(docs: DataFrame) -> DataFrame:
     """One row for each line with words: what names it (``a``, ``b``) and what finds its repeats.
 
-    ``n`` is the number of its distinct words, ``prefix`` the rarest of them, of which
-    the first ``rare`` are rare. ``s`` and ``t`` are the parities of its words at 128
-    places; short lines fold them into ``s``. ``low`` and ``high`` are the smallest and the
-    largest hash, which similar lines mostly share.
+    ``n`` is the number of its distinct words, ``keys`` what it is indexed by. ``s`` and
+    ``t`` are the parities of its words at 128 places; short lines fold them into ``s``.
+    ``low`` and ``high`` are the smallest and the largest hash, which similar lines mostly
+    share.
     """
     levels = _rarity(docs)
     ranked = lambda token: F.shiftleft(F.get(levels, _group(token)).cast("long"), _HASH_BITS) \
@@ -93,45 +98,33 @@ def _described(docs: DataFrame) -> DataFrame:
         F.when(short, parities(lambda upper: one)).otherwise(parities(lambda upper: upper.bitwiseXOR(one))).alias("s"),
         F.when(short, F.lit(0).cast("long")).otherwise(parities(lambda upper: upper)).alias("t"),
         F.get("set", F.lit(0)).alias("low"), F.element_at("set", -1).alias("high"),
-        F.slice(F.sort_array(F.transform("set", ranked)), F.lit(1),
-                F.size("set") - F.ceil(F.size("set") * MIN_SIMILARITY / 100).cast("int") + 2).alias("_prefix"))
+        # Of n and m words, s = n + m, matching lines share at least 3s/7. Those form at most s/7 + 1 runs, so at
+        # least 2s/7 - 1 of the n - 1 pairs are shared, and one of them is among the first n/2 + 1.
+        F.slice(F.sort_array(F.transform("set", ranked)), F.lit(1), F.floor(F.size("set") / 2).cast("int") + 2).alias("_rarer"))
     common_from = (_level(COMMON_WORDS) + 1) << _HASH_BITS if _level(COMMON_WORDS) < 127 else (1 << 63) - 1
-    return sized.select(
-        "doc_id", "line_no", "a", "b", "n", "s", "t", "low", "high",
-        F.size(F.filter("_prefix", lambda word: word < common_from)).alias("rare"),
-        F.transform("_prefix", lambda word: F.hash(word)).alias("prefix"))
+    return sized.withColumn("_rare", F.size(F.filter("_rarer", lambda word: word < common_from))).select(
+        "doc_id", "line_no", "a", "b", "n", "s", "t", "low", "high", _keys().alias("keys"))
 
 
 def _keys() -> Column:
-    """What a line is indexed by, each with its place ``i``.
-
-    If the first of two shared words is rare, it is found alone; otherwise the
-    second one is common too, and the pair is found. Lines of one word have no pair.
-    """
-    prefix, alone = F.col("prefix"), F.greatest(F.col("rare"), (F.col("n") == 1).cast("int"))
-    last = F.greatest(F.size(prefix) - 1, F.lit(1))
-    singles = F.transform(F.slice(prefix, F.lit(1), F.least(alone, last)),
-                          lambda word, i: F.struct(i.alias("i"), word.alias("key")))
-    often = F.slice(prefix, F.col("rare") + 1, F.size(prefix))
-    pairs = F.flatten(F.transform(often, lambda second, j: F.transform(
-        F.slice(often, F.lit(1), j), lambda first: F.struct(
-            (F.col("rare") + j - 1).alias("i"), F.hash(first, second).alias("key")))))
-    return F.when(F.size(often) < 2, singles).otherwise(F.concat(singles, pairs))
+    """If the first shared word of two lines is rare, it is found alone; otherwise all are common, and a pair is found."""
+    alone = F.slice("_rarer", F.lit(1), F.least(F.col("_rare"), F.floor(F.col("n") * (100 - MIN_SIMILARITY) / 100).cast("int") + 1))
+    pairs = F.greatest(F.size("_rarer") - F.col("_rare") - 1, F.lit(0))
+    return F.concat(F.transform(alone, lambda word: F.hash(word)), F.zip_with(
+        F.slice("_rarer", F.col("_rare") + 1, pairs), F.slice("_rarer", F.col("_rare") + 2, pairs), lambda one, other: F.hash(one, other)))
 
 
 def _packed() -> list[Column]:
-    """An index entry in few numbers, as there are many: the key goes with ``n``, ``line_no`` with ``i`` and ``copy``."""
+    """An index entry in few numbers, as there are many: the key goes with ``n``, ``line_no`` with ``copy``."""
     wide = lambda column: F.shiftleft(F.col(column).cast("long"), 32)
-    low = 2 * F.col("i").cast("long") + F.col("copy")
-    return ["doc_id", wide("key").bitwiseOR(F.col("n").cast("long")).alias("a"), wide("line_no").bitwiseOR(low).alias("b"), "s", "t"]
+    return ["doc_id", wide("key").bitwiseOR(F.col("n").cast("long")).alias("a"), wide("line_no").bitwiseOR(F.col("copy").cast("long")).alias("b"), "s", "t"]
 
 
 def _unpacked(side: str) -> dict[str, Column]:
     a, b = F.col(f"{side}.a"), F.col(f"{side}.b")
     low = lambda column: column.bitwiseAND(F.lit((1 << 32) - 1))
     return {"key": F.shiftright(a, 32), "n": low(a), "doc_id": F.col(f"{side}.doc_id"), "s": F.col(f"{side}.s"),
-            "t": F.col(f"{side}.t"), "line_no": F.shiftright(b, 32).cast("int"), "i": F.shiftright(low(b), 1),
-            "copy": b.bitwiseAND(F.lit(1))}
+            "t": F.col(f"{side}.t"), "line_no": F.shiftright(b, 32).cast("int"), "copy": low(b)}
 
 
 def _possible(x: dict[str, Column], y: dict[str, Column]) -> Column:
@@ -144,11 +137,6 @@ def _possible(x: dict[str, Column], y: dict[str, Column]) -> Column:
         (smaller <= FOLDED_WORDS) | few(F.bit_count(s) + F.bit_count(t)))
 
 
-def _enough_left(x: dict[str, Column], y: dict[str, Column]) -> Column:
-    """Whether the words from the shared one on suffice for a match."""
-    return (100 + MIN_SIMILARITY) * F.least(x["n"] - x["i"], y["n"] - y["i"]) >= MIN_SIMILARITY * (x["n"] + y["n"])
-
-
 def _earlier(y: dict[str, Column], x: dict[str, Column]) -> Column:
     return (y["doc_id"] < x["doc_id"]) | ((y["doc_id"] == x["doc_id"]) & (y["line_no"] < x["line_no"]))
 
@@ -197,9 +185,16 @@ def near_repeats(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     copies = common.saved(_confirmed(grouped.select(_place(line).alias("x"), _place(first).alias("y")), docs))
 
     marked = common.join_lookup(firsts, copies.withColumn("copy", F.lit(1)), ["doc_id", "line_no"], ["doc_id", "line_no"], salts=1)
-    entries = marked.select("doc_id", "line_no", "n", "s", "t", F.coalesce("copy", F.lit(0)).alias("copy"), F.inline(_keys())) \
-        .select(*_packed())
-    return copies.union(_with_earlier(entries, docs))
+    entries = marked.select("doc_id", "line_no", "n", "s", "t", F.coalesce("copy", F.lit(0)).alias("copy"), F.explode("keys").alias("key"))
+    parts = [_met(entries.where(F.pmod("key", F.lit(INDEX_PARTS)) == part).select(*_packed())) for part in range(INDEX_PARTS)]
+    return copies.union(_with_earlier(reduce(DataFrame.union, parts), docs))
+
+
+def _met(entries: DataFrame) -> DataFrame:
+    """The entries that can match another one with their key, of which the later line is no copy yet."""
+    x, y = _unpacked("x"), _unpacked("y")
+    other = (_earlier(y, x) & (x["copy"] == 0)) | (_earlier(x, y) & (y["copy"] == 0))
+    return common.saved(entries.alias("x").join(entries.alias("y"), (x["key"] == y["key"]) & _possible(x, y) & other, "left_semi"))
 
 
 def _with_earlier(entries: DataFrame, docs: DataFrame) -> DataFrame:
@@ -213,7 +208,7 @@ def _with_earlier(entries: DataFrame, docs: DataFrame) -> DataFrame:
     x, y = _unpacked("x"), _unpacked("y")
     # Only lines that are no copies look for others. Said of both sides, so that all read the same shuffled rows.
     looks = (2 * x["copy"] + y["copy"]) < 2
-    meets = (x["key"] == y["key"]) & looks & _earlier(y, x) & _enough_left(x, y) & _possible(x, y)
+    meets = (x["key"] == y["key"]) & looks & _earlier(y, x) & _possible(x, y)
     met = common.saved(entries.alias("x").join(entries.alias("y"), meets, "left_semi").withColumn("later", F.lit(True)).union(
         entries.alias("y").join(entries.alias("x"), meets, "left_semi").withColumn("later", F.lit(False))))
     line = _unpacked("line")

@@ -166,6 +166,16 @@ def test_repeated_lines_match_by_their_words(spark, monkeypatch, common_words):
     assert {r.doc_id for r in out if r.n_removed_lines} == repeats
 
 
+def test_lines_that_only_share_single_words_rarely_share_an_index_key(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "COMMON_WORDS", 0)
+    # Made-up lines of 30 words; each word stands in about 7 lines.
+    draw = random.Random(5)
+    lines = [(i, " ".join(f"w{n}" for n in draw.sample(range(4000), 30))) for i in range(1000)]
+    keys = line_dedup._described(spark.createDataFrame(lines, "doc_id long, text string")).select(F.explode("keys").alias("key"))
+    met = keys.groupBy("key").count().agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0]
+    assert met < len(lines)
+
+
 def test_groups_of_similar_lines_are_not_listed_as_pairs(spark, monkeypatch):
     # Made-up lines: each word of the template first stands in a line that is not similar to it.
     template = [f"t{n}" for n in range(20)]
