@@ -174,19 +174,23 @@ def write_checked(checked: DataFrame, clean_table: str, quarantine_table: str) -
     to ``quarantine_table``.
 
     The checked rows are kept (memory, then disk) for the two writes, so the
-    checks and their de-duplication run once; lost blocks are recomputed.
+    checks and their de-duplication run once; lost blocks are recomputed. Rows
+    that the caller has persisted stay so, for its later steps.
     """
     from pyspark import StorageLevel
 
     from custlake.sources.tables import write_path
 
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    callers = checked.is_cached
+    if not callers:
+        checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, rejected = split_valid(checked)
         write_path(valid, clean_table)
         write_path(rejected, quarantine_table)
     finally:
-        checked.unpersist()
+        if not callers:
+            checked.unpersist()
 
 
 def _checked_tables(spark: SparkSession, checked: DataFrame, name: str) -> tuple[str, str]:

@@ -189,31 +189,30 @@ def run_daily_job(spark: SparkSession, specs: Sequence[SourceSpec], root: str, r
     if stop_after == "extract":
         return _published(spark, paths["unified_customers"])
 
-    write_checked(clean_validate(frames["customers"]),
-                  paths["clean_customers"], paths["quarantine_customers"])
-    write_checked(validate_orders(frames["orders"], frames["customers"]),
-                  paths["clean_orders"], paths["quarantine_orders"])
-    if stop_after == "validate":
-        return _published(spark, paths["unified_customers"])
-
-    clean = read_path(spark, paths["clean_customers"]).withColumn(
-        "failed_rules", F.array().cast("array<string>"))
-    current_customers = transform_customers(clean)
-    # Current orders feed both the unified table and the report; they are kept
-    # (memory, then disk) between the two writes instead of being derived twice.
-    current_orders = transform_orders(frames["orders"]).persist(StorageLevel.MEMORY_AND_DISK)
+    # Customers and orders are read and checked once. The checked rows, and the current
+    # orders made of them, are kept (memory, then disk) for all writes that need them.
+    customers = clean_validate(frames["customers"]).persist(StorageLevel.MEMORY_AND_DISK)
+    orders = validate_orders(frames["orders"], customers).persist(StorageLevel.MEMORY_AND_DISK)
+    current_orders = transform_orders(orders)
     try:
-        unified = unified_customer_view(current_customers, customer_value(current_orders),
+        write_checked(customers, paths["clean_customers"], paths["quarantine_customers"])
+        write_checked(orders, paths["clean_orders"], paths["quarantine_orders"])
+        if stop_after == "validate":
+            return _published(spark, paths["unified_customers"])
+
+        current_orders.persist(StorageLevel.MEMORY_AND_DISK)
+        unified = unified_customer_view(transform_customers(customers), customer_value(current_orders),
                                         transform_ad_clicks(frames["ad_clicks"]))
         write_path(unified, paths["unified_customers"])
-        if stop_after == "publish_unified":
-            return read_path(spark, paths["unified_customers"])
-
-        report = monthly_segment_report(current_orders, current_customers, run_month)
-        replace_partition(report, paths["monthly_report"], "yyyymm", run_month)
+        published = read_path(spark, paths["unified_customers"])
+        if stop_after != "publish_unified":
+            # The unified table has every current customer with its segment.
+            report = monthly_segment_report(current_orders, published, run_month)
+            replace_partition(report, paths["monthly_report"], "yyyymm", run_month)
     finally:
-        current_orders.unpersist()
-    return read_path(spark, paths["unified_customers"])
+        for kept in (current_orders, orders, customers):
+            kept.unpersist()
+    return published
 
 
 # Runners over a folder of raw extracts -------------------------------------------------

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from custlake.plans import daily, incremental
-from custlake.sources.inputs import SHOP_ORDERS_SCHEMA
+from custlake.sources.inputs import AD_CLICKS_SCHEMA, CRM_CUSTOMERS_SCHEMA, SHOP_ORDERS_SCHEMA
 from custlake.sources.tables import read_path
 
 
@@ -80,3 +80,47 @@ def test_interrupted_daily_job_rerun_equals_one_clean_run(spark, scratch, tiny):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     rejected = read_path(spark, daily.warehouse_tables(clean_root)["quarantine_orders"])
     assert rejected.where(F.size("failed_rules") == 0).count() == 0
+
+
+def test_daily_job_reads_each_source_once(spark, scratch, tiny, monkeypatch):
+    taken = {}
+
+    def counted(name, rows):
+        taken[name] = spark.sparkContext.accumulator(0)
+
+        def count(batches, total=taken[name]):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+    extract = daily.extract
+    monkeypatch.setattr(daily, "extract", lambda *args: {
+        name: counted(name, rows) for name, rows in extract(*args).items()})
+    specs = daily.source_specs(tiny)
+    daily.run_daily_job(spark, specs, scratch, "202406")
+    assert {name: total.value for name, total in taken.items()} == {
+        spec.name: spark.read.parquet(spec.location).count() for spec in specs}
+
+
+def test_daily_job_on_repeated_and_missing_values(spark, scratch):
+    # Made-up extracts: copied rows, missing ids and texts, an order version that was overtaken.
+    at = dt.datetime.fromisoformat
+    customer = (7, " Ann ", "Oslo", "gold", 5.0, None, None, "2024-01-01", at("2024-01-01 00:00:00"), None)
+    customers = [customer, customer, (None, *customer[1:]), (8, None, *customer[2:]), (9, "Bo", None, None, *customer[4:])]
+    order = (1, 7, "2024-06-01", 10.0, "placed", "web", None, "addr", at("2024-06-01 10:00:00"))
+    orders = [order, order, (1, 7, "2024-06-01", 12.0, "paid", "web", None, "addr", at("2024-06-02 10:00:00")),
+              (2, None, "2024-06-03", 1.0, *order[4:]), (3, 8, "2024-06-03", 2.0, *order[4:]),
+              (4, 9, "2024-06-03", None, None, *order[5:]), (None, 7, "2024-06-04", 4.0, *order[4:]), (5, 7, None, 8.0, *order[4:])]
+    for rows, schema, name in ((customers, CRM_CUSTOMERS_SCHEMA, "crm_customers"), (orders, SHOP_ORDERS_SCHEMA, "shop_orders"),
+                               ([], AD_CLICKS_SCHEMA, "ad_clicks")):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in/{name}.parquet")
+    unified = daily.run_daily_job(spark, daily.source_specs(f"{scratch}/in"), f"{scratch}/out", "202406")
+    assert sorted((r.customer_id, r.name, r.order_count, float(r.total_value)) for r in unified.collect()) == [
+        (7, "Ann", 3, 24.0), (9, "Bo", 1, 0.0)]
+    paths = daily.warehouse_tables(f"{scratch}/out")
+    report = daily.read_report(spark, paths["monthly_report"]).collect()
+    assert sorted((r.segment or "", r.order_count, float(r.total_value)) for r in report) == [("", 3, 3.0), ("GOLD", 2, 16.0)]
+    assert {name: read_path(spark, path).count() for name, path in paths.items() if "clean" in name or "quarantine" in name} == {
+        "clean_customers": 2, "quarantine_customers": 2, "clean_orders": 4, "quarantine_orders": 3}
