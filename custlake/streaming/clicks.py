@@ -39,6 +39,17 @@ def read_clicks_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(_clicks_table_schema()).parquet(table)
 
 
+def not_stored(clicks: DataFrame, stored: DataFrame) -> DataFrame:
+    """The clicks whose id ``stored`` does not hold on the same date.
+
+    Only the id is a join key: a batch that was grouped by click id stays where
+    it is, and of the stored clicks two narrow columns are shuffled to it.
+    """
+    held = stored.select(F.col("click_id").alias("_id"), F.col(CLICK_DATE).alias("_date"))
+    same = (F.col("click_id") == F.col("_id")) & (F.date_diff(CLICK_DATE, "_date") == 0)
+    return clicks.join(held, same, "left_anti")
+
+
 def _append_new_clicks(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -55,8 +66,8 @@ def _append_new_clicks(table: str):
             fresh = first
             if stored:
                 seen = spark.read.schema(_clicks_table_schema()).option("basePath", table) \
-                    .parquet(*stored).select(CLICK_DATE, "click_id")
-                fresh = first.join(seen, [CLICK_DATE, "click_id"], "left_anti")
+                    .parquet(*stored)
+                fresh = not_stored(first, seen)
             # A few writers per date: one file set per date instead of one per task,
             # and the busiest date of a batch is still split.
             spread = F.pmod(F.xxhash64("click_id"), F.lit(WRITERS_PER_DATE))

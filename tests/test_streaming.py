@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from custlake.operators.current import pick_per_key
 from custlake.sources.inputs import AD_CLICKS_SCHEMA, CRM_CHANGES_SCHEMA, SHOP_ORDERS_SCHEMA
 from custlake.streaming import changes, clicks, orders
 
@@ -63,6 +64,28 @@ def test_click_ingest_and_hourly_counts_survive_a_restart(spark, scratch):
     assert got == [(0, 11, 1, None), (10, 10, 2, 2.0), (11, 12, 1, 1.0)]
 
 
+def test_a_batch_is_not_shuffled_again_to_find_stored_clicks(spark):
+    # Made-up clicks, some without an id or a time.
+    at = "2024-01-02 10:00:00"
+    rows = [_click(1, 10, at, at), _click(2, 10, at, at), _click(3, 10, "2024-01-03 10:00:00", at), _click(None, 10, at, at),
+            (5, 5, 10, None, _t(at), "search", "mobile", 1.0, "u", "a")]
+    dated = lambda df: df.withColumn(clicks.CLICK_DATE, F.to_date("clicked_at"))
+    batch = dated(pick_per_key(spark.createDataFrame(rows, AD_CLICKS_SCHEMA), "click_id", ["ingested_at"], latest=False)).persist()
+    batch.count()
+    # Stored: click 1 twice, click 3 on another date, and rows without an id or a date.
+    stored = dated(spark.createDataFrame([rows[0], rows[0], _click(3, 10, at, at), *rows[3:]], AD_CLICKS_SCHEMA))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = clicks.not_stored(batch, stored)
+        # The plan lists the persisted batch first: no shuffle stands between it and the join.
+        assert "Exchange" not in new._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        assert sorted(r.click_id or 0 for r in new.collect()) == [0, 2, 3, 5]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        batch.unpersist()
+
+
 def test_change_stream_upsert_handles_order_and_copies(spark, scratch):
     landing = f"{scratch}/changes"
 
