op11_hard_negative_mining: look for the few best scores instead of ordering whole lines

Symptom: Most Python time went into picking the best three or five scores of an anchor, not into comparing vectors.
Evidence: On a cell of 1,026 anchors and 3,200 rows, finding negatives took 349 ms, of which the comparison took 14; every one of five score ranges partially ordered all scores again. On 0.02 GB, op11_hard_negative_mining used 457 CPU seconds a GB.
Fix: Each answer is found by one look for the highest remaining score, and the score ranges are worked off from the top in the same array.
Effect: at 0.6 GB of input CPU 217 -> 190 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5751 -> 802 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 314 -> 24 s, peak JVM execution memory of a task 146 -> 146 MB; with hot keys, at 0.6 GB of input CPU 188 -> 172 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -65,18 +65,27 @@ def _scores(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.clip(whole(anchors) @ whole(rows).T, -2 ** 62, 2 ** 62).astype(np.int64)
 
 
-def _best(scores: np.ndarray, allowed: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of each line's ``count`` highest allowed scores, equal ones by place."""
-    lowest = np.iinfo(np.int64).min if scores.dtype == np.int64 else -np.inf
-    held = np.where(allowed, scores, lowest)
-    if held.shape[1] > count:
-        bar = np.partition(held, -count, axis=1)[:, -count, None]
-        allowed = allowed & (held >= bar)
-    line, place = np.nonzero(allowed)
-    order = np.lexsort((place, -held[line, place], line))
-    line, place = line[order], place[order]
-    rank = np.arange(len(line)) - np.searchsorted(line, line)
-    return line[rank < count], place[rank < count]
+def _lowest(scores: np.ndarray) -> float | int:
+    """A value below every score."""
+    return np.iinfo(np.int64).min if scores.dtype == np.int64 else -np.inf
+
+
+def _best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lines, places and values of each line's ``count`` highest scores, equal ones by place.
+
+    Places to leave out hold the lowest value. As ``count`` is small, one look for the
+    highest score per answer costs far less than putting whole lines in order.
+    """
+    lines, found = np.arange(len(scores)), []
+    for _ in range(count):
+        places = scores.argmax(axis=1)
+        found.append((lines, places, scores[lines, places]))
+        scores[lines, places] = _lowest(scores)
+    line, place, score = (np.concatenate(column) for column in zip(*found))
+    there = score > _lowest(scores)
+    line, place, score = line[there], place[there], score[there]
+    scores[line, place] = score  # as before the search
+    return line, place, score
 
 
 def _tiles(anchors: pa.Table, rows: pa.Table) -> Iterator[tuple]:
@@ -102,8 +111,9 @@ def _cell_positives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
     parts = []
     if anchors.num_rows and rows.num_rows:
         for anchor_ids, ids, same, scores in _tiles(anchors, rows):
-            line, place = _best(scores, same & (anchor_ids[:, None] != ids[None, :]), POSITIVES)
-            parts.append((anchor_ids[line], np.zeros(len(line)), ids[place], scores[line, place]))
+            others = same & (anchor_ids[:, None] != ids[None, :])
+            line, place, score = _best(np.where(others, scores, _lowest(scores)), POSITIVES)
+            parts.append((anchor_ids[line], np.zeros(len(line)), ids[place], score))
     return _found(parts)
 
 
@@ -116,10 +126,14 @@ def _cell_negatives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
             tops = np.full((len(anchor_ids), POSITIVES + 1), -2 ** 63, dtype=np.int64)
             for line, anchor_id in enumerate(anchor_ids.tolist()):
                 tops[line, :len(limits[anchor_id])] = limits[anchor_id]
+            np.putmask(scores, same, _lowest(scores))
             for slot in range(POSITIVES):
-                inside = ~same & (scores <= tops[:, slot, None]) & (scores > tops[:, slot + 1, None])
-                line, place = _best(scores, inside, NEGATIVES)
-                parts.append((anchor_ids[line], np.full(len(line), slot), ids[place], scores[line, place]))
+                # Slots come from the highest down, so scores above this one are done with.
+                np.putmask(scores, scores > tops[:, slot, None], _lowest(scores))
+                line, place, score = _best(scores, NEGATIVES)
+                inside = score > tops[line, slot + 1]
+                line, place, score = line[inside], place[inside], score[inside]
+                parts.append((anchor_ids[line], np.full(len(line), slot), ids[place], score))
     return _found(parts)
 
 

@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +136,28 @@ def test_disguised_words_match_their_plain_form():
     marks = toxicity._Marks({"idio*": True})
     strong = {w for w in ("1diot", "i.d.i.o.t", "IDIOT!!", "idiots,", "video", "4711") if marks[w] & marks.strong}
     assert strong == {"1diot", "i.d.i.o.t", "IDIOT!!", "idiots,"}
+
+
+@pytest.mark.parametrize("lowest, kind", [(-np.inf, np.float64), (np.iinfo(np.int64).min, np.int64)])
+def test_best_scores_are_found_by_place_and_left_as_they_were(lowest, kind):
+    scores = np.array([[5, 7, 7, 5, 7], [lowest, -3, lowest, lowest, -4], [lowest] * 5], dtype=kind)
+    before = scores.copy()
+    found = sorted(zip(*(column.tolist() for column in hard_negatives._best(scores, 4))))
+    assert found == [(0, 0, 5), (0, 1, 7), (0, 2, 7), (0, 4, 7), (1, 1, -3), (1, 4, -4)]
+    assert (scores == before).all()
+
+
+@pytest.mark.parametrize("size", [1, 2 ** 27])  # the larger one needs whole-number scores beyond doubles
+def test_negatives_of_every_slot_match_a_plain_search(size):
+    rng = np.random.default_rng(5)
+    vectors, labels = rng.integers(-3, 4, (60, 3)) * size, rng.integers(0, 3, 60)
+    table = pa.table({"vec_id": range(60), "label": labels, "vector": pa.array((vectors * 1.0).tolist())})
+    limits = [sorted((rng.integers(-9, 20, n) * size ** 2).tolist(), reverse=True) for n in rng.integers(0, 6, 60)]
+    found = hard_negatives._cell_negatives(table.append_column("limits", pa.array(limits, pa.list_(pa.int64()))), table)
+    expected = []
+    for anchor, tops in enumerate(limits):
+        scores = [int(sum(int(a) * int(b) for a, b in zip(vectors[anchor], row))) for row in vectors]
+        for slot, (top, below) in enumerate(zip(tops, [*tops[1:], -2 ** 63])):
+            inside = [(-score, row) for row, score in enumerate(scores) if labels[row] != labels[anchor] and below < score <= top]
+            expected += [(anchor, slot, row, -rest) for rest, row in sorted(inside)[:hard_negatives.NEGATIVES]]
+    assert sorted(zip(*found.to_pydict().values())) == sorted(expected)
